@@ -12,7 +12,11 @@ from socialmart.functions.columns import changed
 from socialmart.schemas import TRACKED
 
 _VALUES = ("username", "display_name", "created_at")
-_FAR_FUTURE = F.lit("9999-12-31 00:00:00").cast("timestamp")
+
+
+def _far_future():
+    """Stands in for the open end of a version's interval."""
+    return F.lit("9999-12-31 00:00:00").cast("timestamp")
 
 
 def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "author_id",
@@ -56,7 +60,7 @@ def scd2_integrity_check(dim: DataFrame) -> DataFrame:
     version overlaps an earlier one when some earlier version ends after it starts, and a
     later one when some later non-empty version starts before it ends.
     """
-    end = F.coalesce(F.col("to_date"), _FAR_FUTURE)
+    end = F.coalesce(F.col("to_date"), _far_future())
     nonempty = end > F.col("from_date")
     by_user = Window.partitionBy("user_id")
     ordered = by_user.orderBy("from_date", "id")

@@ -8,33 +8,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-USER_SNAPSHOTS = T.StructType.fromDDL(
+_TYPES = {"BIGINT": T.LongType(), "STRING": T.StringType(), "TIMESTAMP": T.TimestampType(),
+          "BOOLEAN": T.BooleanType()}
+
+
+def _schema(ddl: str) -> T.StructType:
+    """A nullable StructType from ``"name TYPE, ..."`` (no Spark session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, typ = part.split()
+        fields.append(T.StructField(name, _TYPES[typ.upper()], True))
+    return T.StructType(fields)
+
+
+USER_SNAPSHOTS = _schema(
     "as_of TIMESTAMP, id BIGINT, username STRING, display_name STRING, created_at TIMESTAMP"
 )
-USERS = T.StructType.fromDDL(
+USERS = _schema(
     "id BIGINT, username STRING, display_name STRING, created_at TIMESTAMP"
 )
-STG_USERS = T.StructType.fromDDL(
+STG_USERS = _schema(
     "user_id BIGINT, username STRING, display_name STRING, created_at TIMESTAMP"
 )
-DIM_USERS = T.StructType.fromDDL(
+DIM_USERS = _schema(
     "id BIGINT, user_id BIGINT, username STRING, display_name STRING, created_at TIMESTAMP, "
     "from_date TIMESTAMP, to_date TIMESTAMP, is_current BOOLEAN"
 )
-POSTS = T.StructType.fromDDL(
+POSTS = _schema(
     "id BIGINT, content STRING, author_id BIGINT, created_at TIMESTAMP"
 )
-COMMENTS = T.StructType.fromDDL(
+COMMENTS = _schema(
     "id BIGINT, content STRING, author_id BIGINT, post_id BIGINT, created_at TIMESTAMP"
 )
-LIKES = T.StructType.fromDDL(
+LIKES = _schema(
     "id BIGINT, user_id BIGINT, post_id BIGINT, created_at TIMESTAMP"
 )
-APP_EVENTS = T.StructType.fromDDL(
+APP_EVENTS = _schema(
     "id BIGINT, event_type STRING, user_id BIGINT, target_id BIGINT, metadata STRING, "
     "created_at TIMESTAMP"
 )
-USER_ENGAGEMENT = T.StructType.fromDDL(
+USER_ENGAGEMENT = _schema(
     "user_id BIGINT, username STRING, display_name STRING, total_posts BIGINT, "
     "total_comments BIGINT, total_likes BIGINT, engagement_score BIGINT, calculated_at TIMESTAMP"
 )
