@@ -53,20 +53,24 @@ def standard_activities(posts: DataFrame, comments: DataFrame, likes: DataFrame)
 
 
 def activity_keys(activities: Sequence[Activity]) -> DataFrame:
-    """Distinct ``(activity, actor, id)`` triples with non-NULL actor and id."""
-    return _activity_rows(activities).distinct()
+    """Distinct ``(activity, actor, id)`` with non-NULL actor and id; ``activity`` is the
+    table's position in ``activities`` as a one-byte code, to keep shuffled rows small."""
+    return _activity_rows(activities, coded=True).distinct()
 
 
 def distinct_activity_counts(activities: Sequence[Activity]) -> DataFrame:
     """Long form: one row per (activity, actor) with ``n`` distinct ids given."""
-    return activity_keys(activities).groupBy("activity", "actor").agg(F.count("*").alias("n"))
+    names = F.element_at(F.array(*[F.lit(a.name) for a in activities]),
+                         F.col("activity").cast("int") + 1)
+    return (activity_keys(activities).groupBy("activity", "actor").agg(F.count("*").alias("n"))
+            .select(names.alias("activity"), "actor", "n"))
 
 
 def activity_counts(activities: Sequence[Activity]) -> DataFrame:
     """Wide form: one row per actor with one ``total_<name>`` column per activity."""
     keys = activity_keys(activities)
-    aggs = [F.count_if(F.col("activity") == F.lit(a.name)).cast("bigint").alias(a.total_column)
-            for a in activities]
+    aggs = [F.count_if(F.col("activity") == F.lit(i).cast("tinyint")).cast("bigint")
+            .alias(a.total_column) for i, a in enumerate(activities)]
     return keys.groupBy("actor").agg(*aggs).withColumnRenamed("actor", "user_id")
 
 
@@ -149,13 +153,13 @@ def engagement_top_k(scored: DataFrame, k: int) -> DataFrame:
     return scored.orderBy(*engagement_order()).limit(k)
 
 
-def _activity_rows(activities: Sequence[Activity]) -> DataFrame:
+def _activity_rows(activities: Sequence[Activity], coded: bool = False) -> DataFrame:
     parts = [
-        a.df.select(F.lit(a.name).alias("activity"),
+        a.df.select((F.lit(i).cast("tinyint") if coded else F.lit(a.name)).alias("activity"),
                     F.col(a.actor).cast("bigint").alias("actor"),
                     F.col(a.id).cast("bigint").alias("id"))
         .where(F.col("actor").isNotNull() & F.col("id").isNotNull())
-        for a in activities
+        for i, a in enumerate(activities)
     ]
     return reduce(DataFrame.unionByName, parts)
 

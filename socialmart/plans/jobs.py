@@ -9,7 +9,7 @@ run.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +145,13 @@ def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
 
 
 def extract_days(snapshots: DataFrame) -> list[datetime]:
-    """Distinct load times of the user extracts, ascending (one value per day)."""
-    return [r[0] for r in snapshots.select("as_of").distinct().orderBy("as_of").collect()]
+    """Distinct load times of the user extracts, ascending, as UTC instants.
+
+    One value per extract day, so what reaches the driver is bounded by the calendar.
+    """
+    micros = snapshots.select(F.unix_micros("as_of").alias("t")).distinct().orderBy("t")
+    return [datetime.fromtimestamp(r[0] / 1_000_000, tz=timezone.utc)
+            for r in micros.collect() if r[0] is not None]
 
 
 def scd2_replay(spark: SparkSession, source_root: str, wh: Warehouse,

@@ -399,3 +399,55 @@ def replicate_table(spark: SparkSession, source_root: str, table: str = "user_sn
     use_utc(spark)
     wh = _warehouse(spark, "replicate_table")
     return jobs.replicate_table(spark, source_root, wh, table, target)
+
+
+# -- streaming -------------------------------------------------------------------------
+def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from socialmart.streaming.sources import read_stream
+
+    use_utc(spark)
+    return read_stream(spark, root, table, _SCHEMAS[table])
+
+
+def streaming_fact_load(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream the likes into the warehouse, each distinct source row once; returns the
+    stored table."""
+    from socialmart.streaming.facts import append_once
+
+    wh = _warehouse(spark, "streaming_fact_load")
+    append_once(_stream(spark, source_root, "likes"), wh, "likes", f"{wh.root}/_checkpoints/likes")
+    return wh.read("likes")
+
+
+def streaming_engagement(spark: SparkSession, source_root: str,
+                         as_of: Instant = LAST_LOAD) -> DataFrame:
+    """Scores kept current from streamed posts, comments and likes; returns the stored
+    table after all available input."""
+    from socialmart.streaming.engagement import streaming_engagement as run
+
+    wh = _warehouse(spark, "streaming_engagement")
+    acts = eng.standard_activities(_stream(spark, source_root, "posts"),
+                                   _stream(spark, source_root, "comments"),
+                                   _stream(spark, source_root, "likes"))
+    return run(acts, _read(spark, source_root, "dim_users"), wh, as_of,
+               f"{wh.root}/_checkpoints/engagement")
+
+
+def streaming_scd2_merge(spark: SparkSession, source_root: str) -> DataFrame:
+    """Apply the streamed daily user extracts to the history; returns it."""
+    from socialmart.streaming.history import streaming_scd2_merge as run
+
+    wh = _warehouse(spark, "streaming_scd2_merge")
+    jobs.seed_table(spark, source_root, wh, "dim_users")
+    return run(_stream(spark, source_root, "user_snapshots"), wh, f"{wh.root}/_checkpoints/users")
+
+
+def streaming_refresh(spark: SparkSession, source_root: str) -> DataFrame:
+    """The refresh driven by streams of every source; returns the stored scores."""
+    from socialmart.streaming.refresh import streaming_refresh as run
+
+    wh = _warehouse(spark, "streaming_refresh")
+    jobs.seed_table(spark, source_root, wh, "dim_users")
+    streams = {t: _stream(spark, source_root, t)
+               for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
+    return run(streams, wh, f"{wh.root}/_checkpoints/refresh")

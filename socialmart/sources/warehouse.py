@@ -73,7 +73,8 @@ class Warehouse:
         cur = self.current(name)
         if cur is None:
             raise TableNotFound(name)
-        return self.spark.read.parquet(cur[2])
+        # Streamed tables keep one sub-folder per micro-batch; read every file below.
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(cur[2])
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -107,6 +108,20 @@ class Warehouse:
         conform(df, target).write.mode("append").parquet(path)
         return path
 
+    def write_batch(self, df: DataFrame, name: str, key: str) -> str:
+        """Add ``df``'s rows to ``name`` as the rows of one micro-batch ``key``.
+
+        The rows go to their own sub-folder of the current snapshot and replace whatever
+        an earlier attempt of the same batch wrote there, so replaying a batch after a
+        failure never stores its rows twice.
+        """
+        if not self.exists(name):
+            self.create(name, self.declared.get(name, df.schema))
+        target = self.schema(name)
+        path = f"{self.current(name)[2]}/batch-{key}"
+        conform(df, target).write.mode("overwrite").parquet(path)
+        return path
+
     def overwrite(self, df: DataFrame, name: str, label: str = "") -> str:
         """Replace the rows of ``name`` and keep its schema (declared, else stored).
 
