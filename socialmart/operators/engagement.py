@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, engagement_order, weighted_score
 from socialmart.operators.scd2 import current_rows
+from socialmart.session import checkpoint_root
 
 USER_KEY = ("user_id", "username", "display_name")
 
@@ -132,6 +133,7 @@ def order_by_score(scored: DataFrame) -> DataFrame:
     which bounds what is broadcast, and no step runs in a single task. Rows come back in
     rank order because the sorted partitions are kept as they are.
     """
+    checkpoint_root(scored.sparkSession)
     ordered = (scored.orderBy(*engagement_order())
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))

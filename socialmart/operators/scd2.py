@@ -246,10 +246,21 @@ def scd2_expire(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
                 tracked: Sequence[str] = TRACKED, null_safe: bool = False) -> DataFrame:
     """All dimension rows, with each current version that a staged row of its user
     changes closed at ``as_of`` (``to_date = as_of``, ``is_current`` false)."""
-    closing = matched_rows(staged, dim, tracked, null_safe).select(
-        F.col("id").alias("_close_id")).distinct()
-    flagged = dim.join(closing, dim["id"] == closing["_close_id"], "left")
-    return _apply_close(flagged, F.col("_close_id").isNotNull(), as_of).select(*DIM_COLUMNS)
+    cur = current_rows(dim)
+    settled = dim.where(~F.coalesce(F.col("is_current"), F.lit(False)))
+    s = staged.select(F.col("user_id").alias("_s_user_id"),
+                      *[F.col(c).alias(f"_s_{c}") for c in tracked]).where(
+        F.col("_s_user_id").isNotNull()).distinct()
+    old = {c: cur[c] for c in tracked}
+    new = {c: s[f"_s_{c}"] for c in tracked}
+    cond = (cur["user_id"] == s["_s_user_id"]) & F.coalesce(
+        changed(old, new, tracked, null_safe), F.lit(False))
+    # Semi and anti join on the same keys: each version once, however many staged rows
+    # change it, and the two joins share their shuffles.
+    closing = _apply_close(cur.join(s, cond, "left_semi"), F.lit(True), as_of)
+    staying = cur.join(s, cond, "left_anti")
+    return (settled.select(*DIM_COLUMNS).unionByName(closing.select(*DIM_COLUMNS))
+            .unionByName(staying.select(*DIM_COLUMNS)))
 
 
 def _apply_close(df: DataFrame, close: Column, as_of: datetime | date | str) -> DataFrame:
@@ -315,8 +326,11 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
     per_user = staged_by_user(staged)
     s = per_user.select(F.col("user_id").alias("_s_user_id"),
                         *[F.col(c).alias(f"_s_{c}") for c in VALUE_COLUMNS], "_conflict")
+    # Closed versions and rows with a NULL flag never change: they pass through without a
+    # shuffle, and only the current versions are joined to the extract.
     is_cur = F.coalesce(F.col("is_current"), F.lit(False))
-    joined = dim.join(s, (dim["user_id"] == s["_s_user_id"]) & is_cur, "left")
+    settled = dim.where(~is_cur).select(*DIM_COLUMNS)
+    joined = current_rows(dim).join(s, F.col("user_id") == s["_s_user_id"], "left")
 
     applied = F.col("_s_user_id").isNotNull() & ~F.col("_conflict")
     old = {c: F.col(c) for c in tracked}
@@ -324,10 +338,11 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
     differs = applied & F.coalesce(changed(old, new, tracked, null_safe), F.lit(False))
     close = differs
     if close_missing:
-        close = close | (is_cur & F.col("user_id").isNotNull() & F.col("_s_user_id").isNull())
+        close = close | (F.col("user_id").isNotNull() & F.col("_s_user_id").isNull())
     marked = joined.withColumn("_close", differs).withColumn("_close_any", close)
 
-    kept = _apply_close(marked, F.col("_close_any"), as_of).select(*DIM_COLUMNS)
+    kept = settled.unionByName(
+        _apply_close(marked, F.col("_close_any"), as_of).select(*DIM_COLUMNS))
 
     # Users with a current version, and whether any of those versions changes; computed
     # from the join above, which is already partitioned by user_id.

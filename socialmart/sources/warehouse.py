@@ -1,8 +1,8 @@
 """The warehouse: named Parquet tables stored as immutable snapshots under one root.
 
-Layout: ``<root>/<table>/v000001[-label]/part-*.parquet``. A snapshot counts once Spark has
-committed it (its ``_SUCCESS`` file exists); the current version of a table is its latest
-committed snapshot. Consequences:
+Layout: ``<root>/<table>/v000001[-label]/part-*.parquet``. A snapshot counts once its
+write has finished and its ``_COMMITTED`` marker is written; the current version of a
+table is its latest committed snapshot. Consequences:
 
 * Overwriting a table writes a new snapshot and never touches the one being read, so a
   table can be rebuilt from a read of itself, and a failed write leaves the previous
@@ -24,6 +24,7 @@ from socialmart.schemas import TABLES, conform
 from socialmart.sources import storage
 
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-(.*))?$")
+_COMMITTED = "_COMMITTED"
 
 
 class TableNotFound(LookupError):
@@ -49,7 +50,7 @@ class Warehouse:
         base = self.table_path(name)
         for d in storage.list_dirs(self.spark, base):
             m = _SNAPSHOT.match(d)
-            if m and storage.exists(self.spark, f"{base}/{d}/_SUCCESS"):
+            if m and storage.exists(self.spark, f"{base}/{d}/{_COMMITTED}"):
                 out.append((int(m.group(1)), m.group(2) or "", f"{base}/{d}"))
         return sorted(out)
 
@@ -93,6 +94,7 @@ class Warehouse:
     def _write_snapshot(self, df: DataFrame, name: str, label: str) -> str:
         path = self._next_path(name, label)
         df.write.mode("errorifexists").parquet(path)
+        storage.write_text(self.spark, f"{path}/{_COMMITTED}", "")
         return path
 
     def append(self, df: DataFrame, name: str) -> str:
