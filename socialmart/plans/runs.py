@@ -388,9 +388,13 @@ def replace_table_as(spark: SparkSession, source_root: str,
 
 def preview(spark: SparkSession, source_root: str, table: str = "user_snapshots",
             n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a table in (as_of, id) order, NULL ids last."""
+    """The first ``n`` rows of a table in (as_of, id) order, NULL ids last; the remaining
+    columns break ties so the same rows come back every time. Spark keeps a bounded top-n
+    per task, so no task holds more than ``n`` rows per partition."""
     df = _read(spark, source_root, table)
-    return df.orderBy(F.col("as_of").asc_nulls_last(), F.col("id").asc_nulls_last()).limit(n)
+    first = [F.col("as_of").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("as_of", "id")]
+    return df.orderBy(*first, *rest).limit(n)
 
 
 def replicate_table(spark: SparkSession, source_root: str, table: str = "user_snapshots",

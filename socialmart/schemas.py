@@ -63,6 +63,7 @@ FACT_TABLES: dict[str, T.StructType] = {
 # Every table the warehouse declares, by name.
 TABLES: dict[str, T.StructType] = {
     **FACT_TABLES,
+    "users_raw": USERS,
     "users": USERS,
     "stg_users": STG_USERS,
     "dim_users": DIM_USERS,

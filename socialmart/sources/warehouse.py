@@ -91,6 +91,23 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         return self._write_snapshot(empty, name, "created")
 
+    def create_tables(self, names: list[str] | None = None, replace: bool = False) -> list[str]:
+        """Create every declared table (or ``names``) empty with its declared schema.
+
+        Existing tables, the user history above all, are kept unless ``replace``: running
+        the setup again never erases data by accident.
+        """
+        return [self.create(n, replace=replace) for n in (names or list(self.declared))]
+
+    def register_views(self, names: list[str] | None = None) -> list[str]:
+        """Expose the current snapshot of each table as a temporary view of the same name,
+        so the tables can be queried with ``spark.sql``."""
+        done = []
+        for n in names or [n for n in self.declared if self.exists(n)]:
+            self.read(n).createOrReplaceTempView(n)
+            done.append(n)
+        return done
+
     def _write_snapshot(self, df: DataFrame, name: str, label: str) -> str:
         path = self._next_path(name, label)
         df.write.mode("errorifexists").parquet(path)

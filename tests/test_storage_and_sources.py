@@ -104,3 +104,17 @@ def test_conform_refuses_values_that_do_not_fit(spark):
     with pytest.raises(Exception):
         conform(df, target).collect()
     assert conform(df.where("id = '12'"), target).collect()[0][0] == 12
+
+
+def test_create_tables_keeps_history_unless_replaced(spark, sf0001, warehouse):
+    made = warehouse.create_tables()
+    assert len(made) == len(warehouse.declared)
+    assert warehouse.read("dim_users").count() == 0
+    jobs.seed_table(spark, sf0001, warehouse, "dim_users")
+    n = warehouse.read("dim_users").count()
+    warehouse.create_tables()
+    assert warehouse.read("dim_users").count() == n > 0
+    warehouse.create_tables(["dim_users"], replace=True)
+    assert warehouse.read("dim_users").count() == 0
+    warehouse.register_views(["dim_users"])
+    assert spark.sql("SELECT count(*) FROM dim_users").first()[0] == 0
