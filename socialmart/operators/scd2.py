@@ -53,6 +53,18 @@ def current_rows(dim: DataFrame) -> DataFrame:
     return dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
 
 
+def one_current_version(dim: DataFrame) -> DataFrame:
+    """One open version per non-NULL user: where a dirty history holds several current
+    rows for a key, the latest ``from_date`` wins, then the highest id.
+
+    A window per user key; each key has few versions, so no task holds a large group.
+    """
+    w = Window.partitionBy("user_id").orderBy(F.col("from_date").desc_nulls_last(),
+                                              F.col("id").desc_nulls_last())
+    return (current_rows(dim).where(F.col("user_id").isNotNull())
+            .withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank"))
+
+
 def point_in_time(dim: DataFrame, t: datetime | date | str) -> DataFrame:
     """Versions valid at instant ``t``: ``from_date <= t < to_date`` (open if NULL).
 

@@ -141,6 +141,18 @@ def dim_point_in_time(spark: SparkSession, source_root: str,
     return scd2.point_in_time(_read(spark, source_root, "dim_users"), t)
 
 
+def dim_current_view(spark: SparkSession, source_root: str) -> DataFrame:
+    """One current version per user, resolving keys with several open versions."""
+    return scd2.one_current_version(_read(spark, source_root, "dim_users"))
+
+
+def app_events_daily_activity(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per UTC day and folded event type, distinct events and distinct users."""
+    from socialmart.operators.events import daily_activity
+
+    return daily_activity(_read(spark, source_root, "app_events"))
+
+
 def activity_as_of_version(spark: SparkSession, source_root: str) -> DataFrame:
     """Each post with the author version valid when it was created."""
     return history.activity_as_of_version(_read(spark, source_root, "dim_users"),

@@ -120,12 +120,12 @@ class Warehouse:
         Columns are matched by name to the table's schema (declared order and types); a
         table that does not exist yet is created with its declared schema first.
         """
-        if not self.exists(name):
-            self.create(name, self.declared.get(name, df.schema))
-        target = self.schema(name)
-        path = self.current(name)[2]
-        conform(df, target).write.mode("append").parquet(path)
-        return path
+        cur = self.current(name)
+        if cur is None:
+            return self._write_snapshot(conform(df, self.declared.get(name, df.schema)), name,
+                                        "created")
+        conform(df, self.schema(name)).write.mode("append").parquet(cur[2])
+        return cur[2]
 
     def write_batch(self, df: DataFrame, name: str, key: str) -> str:
         """Add ``df``'s rows to ``name`` as the rows of one micro-batch ``key``.
