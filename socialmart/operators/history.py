@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialmart.functions.columns import changed
+from socialmart.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from socialmart.schemas import TRACKED
 
 _VALUES = ("username", "display_name", "created_at")
@@ -20,7 +21,8 @@ def _far_future():
 
 
 def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "author_id",
-                           id_col: str = "id", time_col: str = "created_at") -> DataFrame:
+                           id_col: str = "id", time_col: str = "created_at",
+                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Attribute each activity row to the user version valid when it was created.
 
     One row per distinct (id, actor, time) with all three non-NULL. The version is the
@@ -29,7 +31,9 @@ def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "au
     version (before the first one, or an unknown user) get NULLs.
 
     This is a range join expressed as an equi-join on the user key with the interval as
-    a residual condition, so each row meets only its own user's few versions.
+    a residual condition, so each row meets only its own user's few versions. A prolific
+    author (at least ``hot_rows`` rows) is spread over many tasks by salting; the pick
+    of the best version groups by the salt too, so it needs no further shuffle.
     """
     keys = (activity.select(F.col(id_col).alias("post_id"), F.col(actor).alias("author_id"),
                             F.col(time_col).alias("created_at"))
@@ -39,14 +43,20 @@ def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "au
     v = dim.select(F.col("user_id").alias("_uid"), F.col("id").alias("_vid"),
                    F.col("username").alias("_un"), F.col("display_name").alias("_dn"),
                    F.col("from_date").alias("_from"), F.col("to_date").alias("_to"))
-    cond = ((keys["author_id"] == v["_uid"]) & (v["_from"] <= keys["created_at"])
-            & (v["_to"].isNull() | (keys["created_at"] < v["_to"])))
-    joined = keys.join(v, cond, "left")
+
+    def valid(k, ver):
+        return ((ver["_from"] <= k["created_at"])
+                & (ver["_to"].isNull() | (k["created_at"] < ver["_to"])))
+
+    joined = salted_join(keys, v, "author_id", "_uid", how="left",
+                         salt_by=("post_id", "created_at"), min_rows=hot_rows,
+                         extra_condition=valid)
     # Preference: latest from_date, then smallest id; a missing version sorts last.
     pick = F.struct(F.col("_from").alias("f"), (-F.col("_vid")).alias("nid"),
                     F.col("_vid").alias("vid"), F.col("_un").alias("un"),
                     F.col("_dn").alias("dn"))
-    best = joined.groupBy("post_id", "author_id", "created_at").agg(F.max(pick).alias("b"))
+    best = (joined.groupBy("post_id", "author_id", "created_at", "_salt")
+            .agg(F.max(pick).alias("b")))
     return best.select("post_id", "author_id", "created_at",
                        F.col("b.vid").alias("version_id"), F.col("b.un").alias("username"),
                        F.col("b.dn").alias("display_name"))
@@ -66,13 +76,20 @@ def scd2_integrity_check(dim: DataFrame) -> DataFrame:
     ordered = by_user.orderBy("from_date", "id")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     after = ordered.rowsBetween(1, Window.unboundedFollowing)
-    w = dim.withColumns({
+    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
+    # Keyless rows take part in no per-user rule, so they skip the window (a window puts
+    # every NULL key in one task).
+    keyed = dim.where(F.col("user_id").isNotNull()).withColumns({
         "_end": end,
-        "_currents": F.count_if(F.coalesce(F.col("is_current"), F.lit(False))).over(by_user),
+        "_currents": F.count_if(is_cur).over(by_user),
         "_prev_end": F.max(end).over(before),
         "_next_start": F.min(F.when(nonempty, F.col("from_date"))).over(after),
     })
-    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
+    keyless = dim.where(F.col("user_id").isNull()).withColumns({
+        "_end": end, "_currents": F.lit(0).cast("bigint"),
+        "_prev_end": F.lit(None).cast("timestamp"), "_next_start": F.lit(None).cast("timestamp"),
+    })
+    w = keyed.unionByName(keyless)
     overlap = (F.col("user_id").isNotNull() & (F.col("_end") > F.col("from_date"))
                & (F.coalesce(F.col("_prev_end") > F.col("from_date"), F.lit(False))
                   | F.coalesce(F.col("_next_start") < F.col("_end"), F.lit(False))))
@@ -85,7 +102,7 @@ def scd2_integrity_check(dim: DataFrame) -> DataFrame:
         F.when(F.col("to_date") <= F.col("from_date"), F.lit("empty_interval")),
         F.when(overlap, F.lit("overlap")),
     ))
-    return (w.select(F.explode(checks).alias("check"), "id", "user_id"))
+    return w.select(F.explode(checks).alias("check"), "id", "user_id")
 
 
 CHANGE_CATEGORIES = ("new", "deleted", "changed", "null_only", "unchanged", "conflict")

@@ -86,3 +86,18 @@ def test_top_k_is_a_prefix_of_the_full_order(spark):
     ranked = eng.order_by_score(full).collect()
     assert [r["user_id"] for r in top] == [r["user_id"] for r in ranked[:3]]
     assert [r["rank"] for r in ranked] == list(range(1, 11))
+
+
+def test_approximate_engagement_on_the_tables(spark, sf001):
+    from socialmart.plans import runs
+
+    exact = {(r["user_id"], r["username"], r["display_name"]): r
+             for r in runs.user_engagement(spark, sf001).collect()}
+    approx = {(r["user_id"], r["username"], r["display_name"]): r
+              for r in runs.engagement_approx(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    for col in ("total_posts", "total_comments", "total_likes"):
+        big = [k for k, r in exact.items() if r[col] >= 100]
+        close = [k for k in big if abs(approx[k][col] - exact[k][col]) <= 0.05 * exact[k][col]]
+        assert len(close) >= 0.95 * len(big)
+        assert all(approx[k][col] == r[col] for k, r in exact.items() if r[col] < 100)

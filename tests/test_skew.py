@@ -1,0 +1,34 @@
+"""Hot keys: salted paths give the same answers as the plain ones."""
+
+from pyspark.sql import functions as F
+
+from socialmart.operators import history
+from socialmart.operators.skew import hot_keys, salted_join
+from socialmart.plans import runs
+from socialmart.plans.sql import statement
+from tests.compare import bag_diff, duck, duck_rows, spark_rows
+
+
+def test_as_of_attribution_with_salted_hot_authors(spark, odd):
+    dim = runs._read(spark, odd, "dim_users")
+    posts = runs._read(spark, odd, "posts")
+    assert hot_keys(posts, "author_id", min_rows=20).count() > 0
+    df = history.activity_as_of_version(dim, posts, hot_rows=20)
+    want = duck_rows(duck(odd), statement("activity_as_of_version"), df.columns)
+    assert bag_diff(spark_rows(df), want) == ""
+
+
+def test_salted_join_keeps_every_pair_once(spark):
+    # One key holds most rows of the large side.
+    big = spark.range(0, 5000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 50).alias("k"),
+        F.col("id").alias("v"))
+    small = spark.range(0, 50).select(F.col("id").alias("k2"), (F.col("id") * 100).alias("w"))
+    small = small.unionAll(small.where("k2 = 1"))
+    plain = big.join(small, big["k"] == small["k2"], "left").select("v", "w")
+    salted = salted_join(big, small, "k", "k2", how="left", salt_by=("v",), salts=8,
+                         min_rows=100).select("v", "w")
+    assert sorted(plain.collect(), key=str) == sorted(salted.collect(), key=str)
+    parts = (salted_join(big, small, "k", "k2", how="left", salt_by=("v",), salts=8,
+                         min_rows=100).where("k = 1").select("_salt").distinct().count())
+    assert parts == 8
