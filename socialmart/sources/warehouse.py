@@ -55,8 +55,16 @@ class Warehouse:
         return sorted(out)
 
     def current(self, name: str) -> tuple[int, str, str] | None:
-        snaps = self.snapshots(name)
-        return snaps[-1] if snaps else None
+        """The latest committed snapshot; markers are checked newest first, so a long
+        history of daily snapshots costs one listing and usually one lookup."""
+        base = self.table_path(name)
+        found = sorted(((int(m.group(1)), m.group(2) or "", d)
+                        for d in storage.list_dirs(self.spark, base)
+                        if (m := _SNAPSHOT.match(d))), reverse=True)
+        for num, label, d in found:
+            if storage.exists(self.spark, f"{base}/{d}/{_COMMITTED}"):
+                return num, label, f"{base}/{d}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
