@@ -54,3 +54,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run's stored tables."""
     return f"{checkpoint_root(spark)}/socialmart/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Settings for large inputs. Adaptive execution sizes and coalesces shuffle partitions at
+# run time and splits skewed join partitions; larger scan splits mean fewer, fuller tasks;
+# RocksDB keeps large streaming deduplication state off the JVM heap.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Apply ``SCALE_SETTINGS`` to a session; ``shuffle_partitions`` is the starting
+    partition count that adaptive execution coalesces (about total shuffle bytes / 200 MB
+    for the largest stage)."""
+    for k, v in SCALE_SETTINGS.items():
+        spark.conf.set(k, v)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
