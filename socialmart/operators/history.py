@@ -122,14 +122,16 @@ def snapshot_change_summary(snapshots: DataFrame, tracked: Sequence[str] = TRACK
                 .select("as_of", "id", "_lo", (~F.col("_lo").eqNullSafe(F.col("_hi")))
                         .alias("_conflict")))
     days = snapshots.select("as_of").distinct()
-    # One row per extract; the window runs over the handful of extract days only.
-    step = days.withColumn("_prev", F.lag("as_of").over(Window.orderBy("as_of")))
-    today = (per_user.join(step.where(F.col("_prev").isNotNull()), "as_of")
+    # One row per extract day: the window runs over the days only, and the day table is
+    # broadcast (its size is bounded by the calendar), so joining it to the per-user rows
+    # moves none of them; a shuffle on the day would put each day's users in one task.
+    step = F.broadcast(days.withColumn("_prev", F.lag("as_of").over(Window.orderBy("as_of")))
+                       .where(F.col("_prev").isNotNull()))
+    today = (per_user.join(step, "as_of")
              .select(F.col("as_of").alias("day"), "id", F.col("_lo").alias("t"),
                      F.col("_conflict").alias("tc")))
-    yesterday = (per_user.join(step.where(F.col("_prev").isNotNull())
-                               .select(F.col("as_of").alias("day"), F.col("_prev").alias("as_of")),
-                               "as_of")
+    yesterday = (per_user.join(step.select(F.col("as_of").alias("day"),
+                                           F.col("_prev").alias("as_of")), "as_of")
                  .select("day", "id", F.col("_lo").alias("y"), F.col("_conflict").alias("yc")))
     both = today.join(yesterday, ["day", "id"], "full_outer")
     old = {c: F.col(f"y.{c}") for c in tracked}
@@ -142,8 +144,7 @@ def snapshot_change_summary(snapshots: DataFrame, tracked: Sequence[str] = TRACK
                 .when(changed(old, new, tracked, null_safe=True), F.lit("null_only"))
                 .otherwise(F.lit("unchanged")))
     counts = both.groupBy("day", category.alias("category")).agg(F.count("*").alias("users"))
-    grid = (step.where(F.col("_prev").isNotNull())
-            .select(F.col("as_of").alias("day"),
+    grid = (step.select(F.col("as_of").alias("day"),
                     F.explode(F.array(*[F.lit(c) for c in CHANGE_CATEGORIES])).alias("category")))
     return (grid.join(counts, ["day", "category"], "left")
             .select(F.col("day").alias("as_of"), "category",
