@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from socialmart.functions.columns import engagement_order
 from socialmart.operators import engagement as eng
 from socialmart.operators import scd2
-from socialmart.operators.facts import fact_dedup, new_rows
+from socialmart.operators.facts import fact_dedup, high_water_mark, incremental_rows, new_rows
 from socialmart.schemas import DIM_USERS, FACT_TABLES, STG_USERS, USER_SNAPSHOTS, conform
 from socialmart.session import stamp, utc_instant
 from socialmart.sources.files import read_source_table
@@ -67,6 +67,27 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
     return done
 
 
+def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
+                   key: str = "id", initial_mark: int | None = None) -> tuple[DataFrame, int]:
+    """Append only the source rows whose ``key`` is above the stored high-water mark.
+
+    The mark is read from the warehouse (``initial_mark`` the first time; without either,
+    everything with a non-NULL key is new). The new mark, the largest key appended, is
+    stored only after the append has committed, so a failed run is simply repeated.
+    Returns the rows extracted by this run and the new mark.
+    """
+    stored = wh.get_value(f"{table}.{key}.mark")
+    mark = int(stored) if stored is not None else initial_mark
+    src = read_source_table(spark, source_root, table, wh.declared.get(table))
+    if mark is None:
+        mark = (src.agg(F.min(key)).first()[0] or 0) - 1
+    fresh = incremental_rows(src, mark, key)
+    new_mark = high_water_mark(fresh, mark, key)
+    wh.append(fresh, table)
+    wh.set_value(f"{table}.{key}.mark", str(new_mark))
+    return fresh, new_mark
+
+
 # -- users -----------------------------------------------------------------------------
 def extract_at(spark: SparkSession, source_root: str, as_of: datetime | date | str) -> DataFrame:
     """The user extract taken at ``as_of``, renamed to staging columns."""

@@ -28,7 +28,7 @@ from socialmart.sources.warehouse import Warehouse
 
 Instant = datetime | date | str
 
-# Default load times: the first extract of the test period, and the last.
+# Default load times: the daily user extracts of 2024-05-01 to 2024-05-04, at midnight UTC.
 FIRST_LOAD = "2024-05-01T00:00:00Z"
 SECOND_LOAD = "2024-05-02T00:00:00Z"
 THIRD_LOAD = "2024-05-03T00:00:00Z"
@@ -336,14 +336,11 @@ def orphan_activity(spark: SparkSession, source_root: str) -> DataFrame:
 def incremental_extract(spark: SparkSession, source_root: str, mark: int | None = None) -> DataFrame:
     """Append the likes above a high-water mark (default: the median id), store the new
     mark only after the append, and return the appended rows with ``new_mark``."""
-    likes = _read(spark, source_root, "likes")
+    use_utc(spark)
     if mark is None:
-        mark = facts.lower_median(likes)
+        mark = facts.lower_median(_read(spark, source_root, "likes"))
     wh = _warehouse(spark, "incremental_extract")
-    fresh = facts.incremental_rows(likes, mark)
-    new_mark = facts.high_water_mark(fresh, mark)
-    wh.append(fresh, "likes")
-    wh.set_value("likes_high_water_mark", str(new_mark))
+    _, new_mark = jobs.load_increment(spark, source_root, wh, "likes", initial_mark=mark)
     return wh.read("likes").withColumn("new_mark", F.lit(new_mark).cast("bigint"))
 
 

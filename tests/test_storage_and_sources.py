@@ -118,3 +118,13 @@ def test_create_tables_keeps_history_unless_replaced(spark, sf0001, warehouse):
     assert warehouse.read("dim_users").count() == 0
     warehouse.register_views(["dim_users"])
     assert spark.sql("SELECT count(*) FROM dim_users").first()[0] == 0
+
+
+def test_increment_moves_the_mark_and_then_adds_nothing(spark, sf0001, warehouse):
+    likes = read_source_table(spark, sf0001, "likes")
+    first, mark = jobs.load_increment(spark, sf0001, warehouse, "likes")
+    assert first.count() == likes.where("id IS NOT NULL").count()
+    assert mark == likes.agg(F.max("id")).first()[0]
+    again, mark2 = jobs.load_increment(spark, sf0001, warehouse, "likes")
+    assert again.count() == 0 and mark2 == mark
+    assert warehouse.read("likes").count() == first.count()
