@@ -34,21 +34,33 @@ def seed_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str)
 
 
 # -- fact load -------------------------------------------------------------------------
+LOAD_MODES = ("append", "once", "increment")
+
+
 def load_fact_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
-                    once: bool = False) -> str:
-    """Append the whole source ``table`` to its stored copy, conformed to the declared
-    schema. With ``once`` only rows without an equal stored row are appended (exact
-    repeats inside the source once), which makes a rerun add nothing."""
+                    mode: str = "append") -> str:
+    """Load the source ``table`` into its stored copy, conformed to the declared schema.
+
+    ``append`` adds the whole source, keeping every row and duplicate (a full daily copy).
+    ``once`` adds only rows without an equal stored row (exact repeats inside the source
+    once), so a retry or rerun adds nothing. ``increment`` adds only rows above the
+    stored high-water mark on ``id`` (see ``load_increment``).
+    """
+    if mode not in LOAD_MODES:
+        raise ValueError(f"load mode must be one of {LOAD_MODES}")
+    if mode == "increment":
+        load_increment(spark, source_root, wh, table)
+        return wh.current(table)[2]
     schema = wh.declared[table]
     src = read_source_table(spark, source_root, table, schema)
-    if once:
+    if mode == "once":
         stored = wh.read(table) if wh.exists(table) else spark.createDataFrame([], schema)
         src = new_rows(src, conform(stored, schema))
     return wh.append(src, table)
 
 
 def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
-               tables: Sequence[str] = tuple(FACT_TABLES), once: bool = False,
+               tables: Sequence[str] = tuple(FACT_TABLES), mode: str = "append",
                run: str | None = None) -> list[str]:
     """Load every activity table in order; a failure stops before the next table.
 
@@ -60,7 +72,7 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
         stage = f"load_{table}"
         if run is not None and wh.stage_done(run, stage):
             continue
-        load_fact_table(spark, source_root, wh, table, once=once)
+        load_fact_table(spark, source_root, wh, table, mode=mode)
         if run is not None:
             wh.mark_done(run, stage)
         done.append(table)
@@ -140,18 +152,19 @@ DAILY_STAGES = ("load_facts", "stage_users", "merge_users", "engagement")
 
 
 def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
-                  as_of: datetime | date | str, once: bool = False) -> DataFrame:
+                  as_of: datetime | date | str, load: str = "append") -> DataFrame:
     """One daily run: append the activity tables, stage the day's user extract, merge it
     into the history, rebuild the scores; every stage uses the same ``as_of``.
 
     Stages run in order and the run stops at the first failure: stored tables written by
     earlier stages stay readable, later ones are untouched. Each finished stage is
     recorded for ``as_of``, so starting the run again resumes after the last finished
-    stage. Returns the stored engagement table, in score order.
+    stage. ``load`` is the fact load mode (``append``, ``once`` or ``increment``, see
+    ``load_fact_table``). Returns the stored engagement table, in score order.
     """
     run = stamp(as_of)
     if not wh.stage_done(run, "load_facts"):
-        load_facts(spark, source_root, wh, once=once, run=run)
+        load_facts(spark, source_root, wh, mode=load, run=run)
         wh.mark_done(run, "load_facts")
     if not wh.stage_done(run, "stage_users"):
         stage_users(spark, source_root, wh, as_of)

@@ -302,8 +302,8 @@ def load_facts_once(spark: SparkSession, source_root: str) -> DataFrame:
     """Load the activity tables rerun-safely twice; return the stored likes."""
     use_utc(spark)
     wh = _warehouse(spark, "load_facts_once")
-    jobs.load_facts(spark, source_root, wh, once=True)
-    jobs.load_facts(spark, source_root, wh, once=True)
+    jobs.load_facts(spark, source_root, wh, mode="once")
+    jobs.load_facts(spark, source_root, wh, mode="once")
     return wh.read("likes")
 
 

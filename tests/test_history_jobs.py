@@ -97,3 +97,10 @@ def test_daily_refresh_stores_every_stage(spark, sf0001, warehouse):
 def test_validate_reports_every_day(spark, odd):
     out = runs.validate_staged_users(spark, odd)
     assert out.where("reason NOT IN ('null_id', 'conflicting_values')").count() == 0
+
+
+def test_incremental_daily_refresh_scores_like_the_full_load(spark, sf0001, warehouse):
+    jobs.seed_table(spark, sf0001, warehouse, "dim_users")
+    inc = jobs.daily_refresh(spark, sf0001, warehouse, runs.FIRST_LOAD, load="increment")
+    full = runs.daily_refresh(spark, sf0001)
+    assert sorted(inc.collect(), key=str) == sorted(full.collect(), key=str)

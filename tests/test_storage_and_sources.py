@@ -58,9 +58,9 @@ def test_load_twice_doubles_and_once_adds_nothing(spark, sf0001, warehouse):
     from socialmart.session import new_run_dir
 
     wh2 = Warehouse(spark, new_run_dir(spark, "test-once"))
-    jobs.load_facts(spark, sf0001, wh2, tables=("likes",), once=True)
+    jobs.load_facts(spark, sf0001, wh2, tables=("likes",), mode="once")
     n = wh2.read("likes").count()
-    jobs.load_facts(spark, sf0001, wh2, tables=("likes",), once=True)
+    jobs.load_facts(spark, sf0001, wh2, tables=("likes",), mode="once")
     assert wh2.read("likes").count() == n == src.distinct().count()
 
 
