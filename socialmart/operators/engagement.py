@@ -214,3 +214,100 @@ def engagement_approx(dim: DataFrame, activities: Sequence[Activity],
                                     for t in totals])
                .distinct())
     return derive_columns(summary, as_of, weights)
+
+
+def post_engagement(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
+    """Engagement each post received: distinct likes and distinct comments on it.
+
+    One row per distinct non-NULL post id of ``posts``, with ``author_id`` and
+    ``created_at`` of its earliest stored copy (a post moved to another author keeps its
+    first author here); likes and comments on posts that do not exist
+    are left out, and repeated rows count once. The repeat removal shuffles on (kind,
+    post, id), so a viral post's likes spread over every task, and the counts per post
+    are combined map-side before the single join to the posts.
+    """
+    received = (likes.select(F.lit(0).cast("tinyint").alias("kind"), "post_id", "id")
+                .unionByName(comments.select(F.lit(1).cast("tinyint").alias("kind"),
+                                             "post_id", "id"))
+                .where(F.col("post_id").isNotNull() & F.col("id").isNotNull())
+                .distinct()
+                .groupBy("post_id").agg(
+                    F.count_if(F.col("kind") == 0).cast("bigint").alias("likes"),
+                    F.count_if(F.col("kind") == 1).cast("bigint").alias("comments")))
+    # The earliest copy by time, NULL times last, then the smallest author, NULLs last.
+    first = F.min(F.struct(F.col("created_at").isNull().alias("tn"), F.col("created_at").alias("t"),
+                           F.col("author_id").isNull().alias("an"), F.col("author_id").alias("a")))
+    known = (posts.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("post_id"))
+             .agg(first.alias("_first")))
+    return (known.join(received, "post_id", "left")
+            .select("post_id", F.col("_first.a").alias("author_id"),
+                    F.col("_first.t").alias("created_at"),
+                    F.coalesce("likes", F.lit(0)).cast("bigint").alias("likes"),
+                    F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments")))
+
+
+def engagement_history(history: DataFrame, activities: Sequence[Activity],
+                       days: Sequence[datetime], weights: Mapping[str, int] = DEFAULT_WEIGHTS
+                       ) -> DataFrame:
+    """Engagement as it stood at each of ``days`` (e.g. every daily load).
+
+    For day ``d``: one row per distinct (user_id, username, display_name) of the history's
+    versions valid at ``d`` (``from_date <= d < to_date``), counting the distinct ids each
+    user gave that were created before ``d`` (an id counts from its earliest time; rows
+    without a time never count). ``as_of`` is ``d``.
+
+    ``days`` is a short list (bounded by the calendar) used as a literal array. Each id is
+    placed on the first day it counts for (one repeat-removal shuffle on the activity key,
+    spread across tasks for a hot actor); per actor, cumulative counts are expanded only
+    over the days from its first activity on, and each version over the days it is valid,
+    so the work is linear in users × days and nothing is broadcast.
+    """
+    day_list = sorted(days)
+    n_days = len(day_list)
+    arr = F.array(*[at(d) for d in day_list])
+
+    def days_before(c):
+        return F.size(F.filter(arr, lambda x: x < c))
+
+    def days_at_or_before(c):
+        return F.size(F.filter(arr, lambda x: x <= c))
+
+    parts = [
+        a.df.select(F.lit(i).cast("tinyint").alias("activity"),
+                    F.col(a.actor).cast("bigint").alias("actor"),
+                    F.col(a.id).cast("bigint").alias("id"), F.col("created_at"))
+        .where(F.col("actor").isNotNull() & F.col("id").isNotNull()
+               & F.col("created_at").isNotNull())
+        for i, a in enumerate(activities)
+    ]
+    first_seen = (reduce(DataFrame.unionByName, parts)
+                  .groupBy("activity", "actor", "id").agg(F.min("created_at").alias("t")))
+    # Index of the first day strictly after the id's time; n_days means "never".
+    placed = first_seen.withColumn("d0", days_at_or_before(F.col("t"))).where(
+        F.col("d0") < n_days)
+    totals = [a.total_column for a in activities]
+    new_per_day = placed.groupBy("actor", "d0").agg(*[
+        F.count_if(F.col("activity") == F.lit(i).cast("tinyint")).cast("bigint").alias(t)
+        for i, t in enumerate(totals)])
+    per_actor = Window.partitionBy("actor").orderBy("d0")
+    running = per_actor.rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = new_per_day.select(
+        "actor", "d0",
+        F.lead("d0", 1, n_days).over(per_actor).alias("d1"),
+        *[F.sum(t).over(running).alias(t) for t in totals])
+    counts = cumulative.select(
+        F.col("actor").alias("user_id"),
+        F.explode(F.sequence(F.col("d0"), F.col("d1") - 1)).alias("day"),
+        *totals)
+    lo = days_before(F.col("from_date"))
+    hi = F.when(F.col("to_date").isNull(), F.lit(n_days)).otherwise(days_before(F.col("to_date")))
+    users = (history.where(F.col("from_date").isNotNull())
+             .select(*USER_KEY, lo.alias("_lo"), hi.alias("_hi"))
+             .where(F.col("_lo") < F.col("_hi"))
+             .select(*USER_KEY, F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("day"))
+             .distinct())
+    joined = users.join(counts, ["user_id", "day"], "left")
+    summary = joined.select(
+        F.element_at(arr, F.col("day") + 1).alias("as_of"), *USER_KEY,
+        *[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in totals])
+    return summary.withColumn("engagement_score", weighted_score(weights))

@@ -85,6 +85,13 @@ def distinct_activity_counts(spark: SparkSession, source_root: str) -> DataFrame
     return eng.distinct_activity_counts(_activities(spark, source_root))
 
 
+def post_engagement(spark: SparkSession, source_root: str) -> DataFrame:
+    """Distinct likes and comments each existing post received."""
+    return eng.post_engagement(_read(spark, source_root, "posts"),
+                               _read(spark, source_root, "comments"),
+                               _read(spark, source_root, "likes"))
+
+
 def weighted_score_report(spark: SparkSession, source_root: str,
                           weights: dict[str, int] | None = None) -> DataFrame:
     """Each distinct current user's weighted score (default weights 10, 5, 2)."""
@@ -274,6 +281,16 @@ def close_deleted_users(spark: SparkSession, source_root: str,
     return _merge_job(spark, source_root, as_of, "close_deleted_users", close_missing=True)
 
 
+def engagement_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """Scores at every daily load: the history is rebuilt from all extracts, and each day
+    counts the users valid that day and the activity created before it."""
+    wh = _warehouse(spark, "engagement_history")
+    jobs.seed_table(spark, source_root, wh, "dim_users")
+    history = jobs.scd2_replay(spark, source_root, wh)
+    days = jobs.extract_days(_read(spark, source_root, "user_snapshots"))
+    return eng.engagement_history(history, _activities(spark, source_root), days)
+
+
 def scd2_replay(spark: SparkSession, source_root: str) -> DataFrame:
     """Rebuild the history by applying every daily extract in order."""
     wh = _warehouse(spark, "scd2_replay")

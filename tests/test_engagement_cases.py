@@ -101,3 +101,40 @@ def test_approximate_engagement_on_the_tables(spark, sf001):
         close = [k for k in big if abs(approx[k][col] - exact[k][col]) <= 0.05 * exact[k][col]]
         assert len(close) >= 0.95 * len(big)
         assert all(approx[k][col] == r[col] for k, r in exact.items() if r[col] < 100)
+
+
+def test_engagement_history_matches_a_plain_count(spark, odd):
+    from collections import defaultdict
+
+    from socialmart.plans import jobs, runs
+
+    hist = runs.scd2_replay(spark, odd)
+    days = jobs.extract_days(runs._read(spark, odd, "user_snapshots"))
+    acts = runs._activities(spark, odd)
+    got = eng.engagement_history(hist, acts, days)
+    micros = lambda c: F.unix_micros(F.col(c))
+    h = hist.select("user_id", "username", "display_name", micros("from_date").alias("f"),
+                    micros("to_date").alias("t")).collect()
+    first = {}
+    for a in acts:
+        for r in a.df.select(F.col(a.actor).alias("u"), "id", micros("created_at").alias("c")).collect():
+            if r["u"] is None or r["id"] is None or r["c"] is None:
+                continue
+            k = (a.name, r["u"], r["id"])
+            first[k] = min(first.get(k, r["c"]), r["c"])
+    want = set()
+    for d in days:
+        dm = int(d.timestamp() * 1_000_000)
+        users = {(r["user_id"], r["username"], r["display_name"]) for r in h
+                 if r["f"] <= dm and (r["t"] is None or dm < r["t"])}
+        n = defaultdict(int)
+        for (name, u, _), c in first.items():
+            if c < dm:
+                n[(name, u)] += 1
+        for u in users:
+            p, c, l = n[("posts", u[0])], n[("comments", u[0])], n[("likes", u[0])]
+            want.add((dm, *u, p, c, l, 10 * p + 5 * c + 2 * l))
+    rows = got.select(micros("as_of").alias("d"), "user_id", "username", "display_name",
+                      "total_posts", "total_comments", "total_likes", "engagement_score").collect()
+    assert len(rows) == len(want)
+    assert {tuple(r) for r in rows} == want
