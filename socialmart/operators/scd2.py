@@ -18,8 +18,10 @@ Applying a daily extract (``scd2_merge``):
 
 Plan shape: the extract is reduced to one row per user by a single map-side-combined
 aggregate (min and max of the value struct tell a clean key from a conflicting one and
-give its row), the dimension is left-joined to it once on ``user_id``, and new versions
-come from the same join's output, which is already partitioned by ``user_id``.
+give its row). Closed versions pass through without a shuffle; only current versions
+are joined to the extract on ``user_id``. Whether a user gets a new version comes from
+a second, narrow join of the current keys and tracked values; the extract's aggregate
+is shared by both joins. New ids are numbered within hash buckets of the user key.
 """
 
 from __future__ import annotations
