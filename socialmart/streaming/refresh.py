@@ -4,8 +4,9 @@ All sources are read as streams and combined into one stream of tagged rows (``_
 names the source; columns of the same name have the same type in every table). Exact
 repeats are dropped in the state store, so each micro-batch carries only rows never
 seen before. Per batch: each activity table's new rows are appended under the batch id
-(replaced if the batch is replayed), the batch's complete user extracts are merged in
-``as_of`` order, and the score table is rebuilt for the last merged day.
+(replaced if the batch is replayed), the user extracts the batch completes are merged
+in ``as_of`` order, and the score table is rebuilt for the last merged day. Once the
+available input is processed, the last buffered extract is merged and scores rebuilt.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from socialmart.plans import jobs
 from socialmart.schemas import FACT_TABLES, USER_SNAPSHOTS
 from socialmart.sources.warehouse import Warehouse
-from socialmart.streaming.history import applied_days, apply_extract_batch
+from socialmart.streaming.history import applied_days, apply_extract_batch, flush
 from socialmart.streaming.sources import run_available
 
 EXTRACTS = "user_snapshots"
@@ -61,4 +62,7 @@ def streaming_refresh(streams: Mapping[str, DataFrame], wh: Warehouse,
         refresh_batch(wh, batch, batch_id)
 
     run_available(tagged_stream(streams).writeStream.foreachBatch(on_batch), checkpoint)
+    # The input is drained: the latest buffered extract is complete too.
+    if flush(wh):
+        jobs.rebuild_engagement(wh, applied_days(wh)[-1])
     return jobs.read_engagement(wh)

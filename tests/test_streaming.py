@@ -106,3 +106,23 @@ def test_streaming_refresh_equals_batch_refresh_over_replay(spark, request, whic
     acts = runs._activities(spark, root)
     want = eng.user_engagement(replay, acts, runs.LAST_LOAD, ordered=False)
     assert _pdf(got) == _pdf(want)
+
+
+def test_a_day_split_over_batches_is_merged_once_complete(spark, odd):
+    snaps = read_source_table(spark, odd, "user_snapshots", USER_SNAPSHOTS)
+    days = jobs.extract_days(snaps)
+    tmp = tempfile.mkdtemp(prefix="stream-split-")
+    src = os.path.join(tmp, "user_snapshots.parquet")
+    for i, day in enumerate(days):
+        rows = snaps.where(F.col("as_of") == F.lit(day))
+        half = F.coalesce(F.pmod(F.col("id"), F.lit(2)), F.lit(0))
+        _write_file(rows.where(half == 0), os.path.join(src, f"d{i}a.parquet"))
+        _write_file(rows.where(half == 1), os.path.join(src, f"d{i}b.parquet"))
+    wh = Warehouse(spark, new_run_dir(spark, "test-stream-split"))
+    jobs.seed_table(spark, odd, wh, "dim_users")
+    stream = read_stream(spark, tmp, "user_snapshots", USER_SNAPSHOTS, max_files_per_trigger=1)
+    got = streaming_scd2_merge(stream, wh, f"{wh.root}/_ckpt")
+    replay = runs.scd2_replay(spark, odd)
+    cols = [c for c in DIM_USERS.fieldNames() if c != "id"]
+    assert _pdf(got.select(cols)) == _pdf(replay.select(cols))
+    assert not wh.exists(REJECTED)
