@@ -126,3 +126,27 @@ def test_a_day_split_over_batches_is_merged_once_complete(spark, odd):
     cols = [c for c in DIM_USERS.fieldNames() if c != "id"]
     assert _pdf(got.select(cols)) == _pdf(replay.select(cols))
     assert not wh.exists(REJECTED)
+
+
+def test_streaming_refresh_over_many_batches(spark, sf0001):
+    from socialmart.streaming.refresh import streaming_refresh
+
+    tmp = tempfile.mkdtemp(prefix="stream-refresh-")
+    snaps = read_source_table(spark, sf0001, "user_snapshots", USER_SNAPSHOTS)
+    for i, day in enumerate(jobs.extract_days(snaps)):
+        _write_file(snaps.where(F.col("as_of") == F.lit(day)),
+                    os.path.join(tmp, "user_snapshots.parquet", f"d{i}.parquet"))
+    for t in ("posts", "comments", "likes", "app_events"):
+        _split(read_source_table(spark, sf0001, t, runs._SCHEMAS[t]),
+               os.path.join(tmp, f"{t}.parquet"), 3)
+    streams = {t: read_stream(spark, tmp, t, runs._SCHEMAS[t], max_files_per_trigger=1)
+               for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
+    wh = Warehouse(spark, new_run_dir(spark, "test-stream-refresh"))
+    jobs.seed_table(spark, sf0001, wh, "dim_users")
+    got = streaming_refresh(streams, wh, f"{wh.root}/_ckpt")
+    replay = runs.scd2_replay(spark, sf0001)
+    want = eng.user_engagement(replay, runs._activities(spark, sf0001), runs.LAST_LOAD,
+                               ordered=False)
+    assert _pdf(got) == _pdf(want)
+    src = read_source_table(spark, sf0001, "likes", LIKES)
+    assert _pdf(wh.read("likes")) == _pdf(src.distinct())
