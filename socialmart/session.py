@@ -36,16 +36,24 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+class CheckpointDirMissing(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``."""
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a fresh local folder is made and set
-    as the session's checkpoint directory; on a cluster the setting is always present.
+    Written tables and checkpoints must survive the loss of any executor, so on a cluster
+    the setting is required. Only a local-mode session without it (a developer's machine
+    or a test) gets a fresh local folder, set as its checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise CheckpointDirMissing(
+                "set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="socialmart-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
