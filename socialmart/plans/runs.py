@@ -36,22 +36,26 @@ LAST_LOAD = "2024-05-04T00:00:00Z"
 # Default instant for point-in-time reads of the history.
 HISTORY_INSTANT = "2024-03-15T00:00:00Z"
 
-_SCHEMAS = {"user_snapshots": USER_SNAPSHOTS, "dim_users": DIM_USERS, "posts": POSTS,
+# Declared schema of each source table.
+SOURCE_SCHEMAS = {"user_snapshots": USER_SNAPSHOTS, "dim_users": DIM_USERS, "posts": POSTS,
             "comments": COMMENTS, "likes": LIKES, "app_events": APP_EVENTS}
 
 
-def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
+def source_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One source table, conformed to its declared schema; SQL time functions run in UTC."""
     use_utc(spark)
-    return read_source_table(spark, root, table, _SCHEMAS[table])
+    return read_source_table(spark, root, table, SOURCE_SCHEMAS[table])
 
 
-def _staged(spark: SparkSession, root: str, as_of: Instant) -> DataFrame:
-    return scd2.staged_extract(_read(spark, root, "user_snapshots"), as_of)
+def staged_at(spark: SparkSession, root: str, as_of: Instant) -> DataFrame:
+    """The user extract loaded at ``as_of``, as staged rows."""
+    return scd2.staged_extract(source_table(spark, root, "user_snapshots"), as_of)
 
 
-def _activities(spark: SparkSession, root: str) -> list[eng.Activity]:
-    return eng.standard_activities(_read(spark, root, "posts"), _read(spark, root, "comments"),
-                                   _read(spark, root, "likes"))
+def source_activities(spark: SparkSession, root: str) -> list[eng.Activity]:
+    """Posts, comments and likes of the source as scored activities."""
+    return eng.standard_activities(source_table(spark, root, "posts"), source_table(spark, root, "comments"),
+                                   source_table(spark, root, "likes"))
 
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -63,33 +67,33 @@ def user_engagement(spark: SparkSession, source_root: str, as_of: Instant = LAST
     """Score every current user (10 per post, 5 per comment, 2 per like given), store the
     engagement table (replacing it, schema included) and return it in score order."""
     wh = _warehouse(spark, "user_engagement")
-    scores = eng.user_engagement(_read(spark, source_root, "dim_users"),
-                                 _activities(spark, source_root), as_of, ordered=False)
+    scores = eng.user_engagement(source_table(spark, source_root, "dim_users"),
+                                 source_activities(spark, source_root), as_of, ordered=False)
     wh.replace(scores, jobs.ENGAGEMENT_TABLE)
     return jobs.read_engagement(wh)
 
 
 def activity_left_join(spark: SparkSession, source_root: str) -> DataFrame:
     """Each distinct current user with its post, comment and like counts (0 when none)."""
-    return eng.activity_left_join(_read(spark, source_root, "dim_users"),
-                                  _activities(spark, source_root))
+    return eng.activity_left_join(source_table(spark, source_root, "dim_users"),
+                                  source_activities(spark, source_root))
 
 
 def group_by_user(spark: SparkSession, source_root: str) -> DataFrame:
     """Distinct current user triples with the number of current rows of each."""
-    return eng.group_by_user(_read(spark, source_root, "dim_users"))
+    return eng.group_by_user(source_table(spark, source_root, "dim_users"))
 
 
 def distinct_activity_counts(spark: SparkSession, source_root: str) -> DataFrame:
     """Distinct activity ids per (activity table, actor)."""
-    return eng.distinct_activity_counts(_activities(spark, source_root))
+    return eng.distinct_activity_counts(source_activities(spark, source_root))
 
 
 def post_engagement(spark: SparkSession, source_root: str) -> DataFrame:
     """Distinct likes and comments each existing post received."""
-    return eng.post_engagement(_read(spark, source_root, "posts"),
-                               _read(spark, source_root, "comments"),
-                               _read(spark, source_root, "likes"))
+    return eng.post_engagement(source_table(spark, source_root, "posts"),
+                               source_table(spark, source_root, "comments"),
+                               source_table(spark, source_root, "likes"))
 
 
 def weighted_score_report(spark: SparkSession, source_root: str,
@@ -107,30 +111,30 @@ def derive_columns(spark: SparkSession, source_root: str, as_of: Instant = LAST_
 
 def order_by_score(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD) -> DataFrame:
     """All scored users ranked by score, highest first, with a total tie-break."""
-    scored = eng.user_engagement(_read(spark, source_root, "dim_users"),
-                                 _activities(spark, source_root), as_of, ordered=False)
+    scored = eng.user_engagement(source_table(spark, source_root, "dim_users"),
+                                 source_activities(spark, source_root), as_of, ordered=False)
     return eng.order_by_score(scored)
 
 
 def engagement_top_k(spark: SparkSession, source_root: str, k: int = 100,
                      as_of: Instant = LAST_LOAD) -> DataFrame:
     """The ``k`` most engaged current users."""
-    scored = eng.user_engagement(_read(spark, source_root, "dim_users"),
-                                 _activities(spark, source_root), as_of, ordered=False)
+    scored = eng.user_engagement(source_table(spark, source_root, "dim_users"),
+                                 source_activities(spark, source_root), as_of, ordered=False)
     return eng.engagement_top_k(scored, k)
 
 
 def engagement_approx(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD,
                       error: float = 0.05) -> DataFrame:
     """Engagement scores from sketched distinct counts (exact below 100 per user)."""
-    return eng.engagement_approx(_read(spark, source_root, "dim_users"),
-                                 _activities(spark, source_root), as_of, error)
+    return eng.engagement_approx(source_table(spark, source_root, "dim_users"),
+                                 source_activities(spark, source_root), as_of, error)
 
 
 def run_timestamp(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD) -> DataFrame:
     """Every current version's id stamped with the run's single load time; a load time
     earlier than the history's latest ``from_date`` is rejected."""
-    dim = _read(spark, source_root, "dim_users")
+    dim = source_table(spark, source_root, "dim_users")
     _, latest = scd2.history_bounds(dim)
     scd2.check_as_of(as_of, latest)
     return scd2.current_rows(dim).select("id", at(as_of).alias("stamped_at"))
@@ -139,117 +143,117 @@ def run_timestamp(spark: SparkSession, source_root: str, as_of: Instant = LAST_L
 # -- history reads ---------------------------------------------------------------------
 def current_rows(spark: SparkSession, source_root: str) -> DataFrame:
     """Open versions of the user history."""
-    return scd2.current_rows(_read(spark, source_root, "dim_users"))
+    return scd2.current_rows(source_table(spark, source_root, "dim_users"))
 
 
 def dim_point_in_time(spark: SparkSession, source_root: str,
                       t: Instant = HISTORY_INSTANT) -> DataFrame:
     """The history as it stood at instant ``t``."""
-    return scd2.point_in_time(_read(spark, source_root, "dim_users"), t)
+    return scd2.point_in_time(source_table(spark, source_root, "dim_users"), t)
 
 
 def dim_current_view(spark: SparkSession, source_root: str) -> DataFrame:
     """One current version per user, resolving keys with several open versions."""
-    return scd2.one_current_version(_read(spark, source_root, "dim_users"))
+    return scd2.one_current_version(source_table(spark, source_root, "dim_users"))
 
 
 def app_events_daily_activity(spark: SparkSession, source_root: str) -> DataFrame:
     """Per UTC day and folded event type, distinct events and distinct users."""
     from socialmart.operators.events import daily_activity
 
-    return daily_activity(_read(spark, source_root, "app_events"))
+    return daily_activity(source_table(spark, source_root, "app_events"))
 
 
 def activity_as_of_version(spark: SparkSession, source_root: str) -> DataFrame:
     """Each post with the author version valid when it was created."""
-    return history.activity_as_of_version(_read(spark, source_root, "dim_users"),
-                                          _read(spark, source_root, "posts"))
+    return history.activity_as_of_version(source_table(spark, source_root, "dim_users"),
+                                          source_table(spark, source_root, "posts"))
 
 
 def scd2_integrity_check(spark: SparkSession, source_root: str) -> DataFrame:
     """History rows that break its rules, one row per (check, id)."""
-    return history.scd2_integrity_check(_read(spark, source_root, "dim_users"))
+    return history.scd2_integrity_check(source_table(spark, source_root, "dim_users"))
 
 
 def snapshot_change_summary(spark: SparkSession, source_root: str) -> DataFrame:
     """Per daily extract, users new, deleted, changed, changed only through NULL,
     unchanged or in conflict against the day before."""
-    return history.snapshot_change_summary(_read(spark, source_root, "user_snapshots"))
+    return history.snapshot_change_summary(source_table(spark, source_root, "user_snapshots"))
 
 
 # -- merge building blocks ---------------------------------------------------------------
 def rename_key(spark: SparkSession, source_root: str) -> DataFrame:
     """The user extracts with ``id`` renamed to the business key ``user_id``."""
-    return scd2.rename_key(_read(spark, source_root, "user_snapshots"))
+    return scd2.rename_key(source_table(spark, source_root, "user_snapshots"))
 
 
 def change_predicate(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Per staged row and current version of the same user: changed, in 3-valued logic."""
-    return scd2.change_predicate(_staged(spark, source_root, as_of),
-                                 _read(spark, source_root, "dim_users"))
+    return scd2.change_predicate(staged_at(spark, source_root, as_of),
+                                 source_table(spark, source_root, "dim_users"))
 
 
 def changed_rows(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Staged rows that differ from a current version of their user."""
-    return scd2.changed_rows(_staged(spark, source_root, as_of),
-                             _read(spark, source_root, "dim_users"))
+    return scd2.changed_rows(staged_at(spark, source_root, as_of),
+                             source_table(spark, source_root, "dim_users"))
 
 
 def matched_rows(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Current versions that the extract changes (the versions a merge closes)."""
-    return scd2.matched_rows(_staged(spark, source_root, as_of),
-                             _read(spark, source_root, "dim_users"))
+    return scd2.matched_rows(staged_at(spark, source_root, as_of),
+                             source_table(spark, source_root, "dim_users"))
 
 
 def unmatched_rows(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Staged rows with no current version of their user (the new users)."""
-    return scd2.unmatched_rows(_staged(spark, source_root, as_of),
-                               _read(spark, source_root, "dim_users"))
+    return scd2.unmatched_rows(staged_at(spark, source_root, as_of),
+                               source_table(spark, source_root, "dim_users"))
 
 
 def project_merge_key(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Staged rows keyed for a single-statement merge, plus NULL-keyed inserts."""
-    return scd2.project_merge_key(_staged(spark, source_root, as_of),
-                                  _read(spark, source_root, "dim_users"))
+    return scd2.project_merge_key(staged_at(spark, source_root, as_of),
+                                  source_table(spark, source_root, "dim_users"))
 
 
 def merge_source_union(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Bag union of the staged rows and the NULL-keyed copies of changed rows."""
-    return scd2.merge_source_union(_staged(spark, source_root, as_of),
-                                   _read(spark, source_root, "dim_users"))
+    return scd2.merge_source_union(staged_at(spark, source_root, as_of),
+                                   source_table(spark, source_root, "dim_users"))
 
 
 def scd2_expire(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """The history with every changed current version closed at ``as_of``."""
-    return scd2.scd2_expire(_read(spark, source_root, "dim_users"),
-                            _staged(spark, source_root, as_of), as_of)
+    return scd2.scd2_expire(source_table(spark, source_root, "dim_users"),
+                            staged_at(spark, source_root, as_of), as_of)
 
 
 def scd2_insert(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """New open versions for new and changed users of the extract."""
-    return scd2.scd2_insert(_read(spark, source_root, "dim_users"),
-                            _staged(spark, source_root, as_of), as_of)
+    return scd2.scd2_insert(source_table(spark, source_root, "dim_users"),
+                            staged_at(spark, source_root, as_of), as_of)
 
 
 def surrogate_keys(spark: SparkSession, source_root: str, as_of: Instant = FIRST_LOAD) -> DataFrame:
     """Fresh, repeatable ids for the distinct keyed staged rows, above every history id."""
-    dim = _read(spark, source_root, "dim_users")
+    dim = source_table(spark, source_root, "dim_users")
     base, _ = scd2.history_bounds(dim)
-    rows = _staged(spark, source_root, as_of).where(F.col("user_id").isNotNull()).distinct()
+    rows = staged_at(spark, source_root, as_of).where(F.col("user_id").isNotNull()).distinct()
     return scd2.assign_keys(rows, base, order=scd2.STAGED_COLUMNS).select(
         "id", *scd2.STAGED_COLUMNS)
 
 
 def column_defaults(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD) -> DataFrame:
     """Extract rows as history rows with omitted columns filled by their defaults."""
-    staged = conform(_staged(spark, source_root, as_of), STG_USERS)
+    staged = conform(staged_at(spark, source_root, as_of), STG_USERS)
     return scd2.column_defaults(staged, as_of)
 
 
 def validate_staged_users(spark: SparkSession, source_root: str) -> DataFrame:
     """Store and return the staged rows of every extract that a merge must not apply."""
     wh = _warehouse(spark, "validate_staged_users")
-    bad = scd2.validate_staged_users(_read(spark, source_root, "user_snapshots"))
+    bad = scd2.validate_staged_users(source_table(spark, source_root, "user_snapshots"))
     wh.overwrite(bad, jobs.QUARANTINE_USERS)
     return wh.read(jobs.QUARANTINE_USERS)
 
@@ -287,8 +291,8 @@ def engagement_history(spark: SparkSession, source_root: str) -> DataFrame:
     wh = _warehouse(spark, "engagement_history")
     jobs.seed_table(spark, source_root, wh, "dim_users")
     history = jobs.scd2_replay(spark, source_root, wh)
-    days = jobs.extract_days(_read(spark, source_root, "user_snapshots"))
-    return eng.engagement_history(history, _activities(spark, source_root), days)
+    days = jobs.extract_days(source_table(spark, source_root, "user_snapshots"))
+    return eng.engagement_history(history, source_activities(spark, source_root), days)
 
 
 def scd2_replay(spark: SparkSession, source_root: str) -> DataFrame:
@@ -344,8 +348,8 @@ def fact_dedup(spark: SparkSession, source_root: str) -> DataFrame:
 def orphan_activity(spark: SparkSession, source_root: str) -> DataFrame:
     """Store and return activity rows that no current or past user can own."""
     wh = _warehouse(spark, "orphan_activity")
-    tables = {t: _read(spark, source_root, t) for t in ("posts", "comments", "likes")}
-    bad = facts.orphan_activity(tables, _read(spark, source_root, "dim_users"))
+    tables = {t: source_table(spark, source_root, t) for t in ("posts", "comments", "likes")}
+    bad = facts.orphan_activity(tables, source_table(spark, source_root, "dim_users"))
     wh.overwrite(bad, "quarantine_activity")
     return wh.read("quarantine_activity")
 
@@ -355,7 +359,7 @@ def incremental_extract(spark: SparkSession, source_root: str, mark: int | None
     mark only after the append, and return the appended rows with ``new_mark``."""
     use_utc(spark)
     if mark is None:
-        mark = facts.lower_median(_read(spark, source_root, "likes"))
+        mark = facts.lower_median(source_table(spark, source_root, "likes"))
     wh = _warehouse(spark, "incremental_extract")
     _, new_mark = jobs.load_increment(spark, source_root, wh, "likes", initial_mark=mark)
     return wh.read("likes").withColumn("new_mark", F.lit(new_mark).cast("bigint"))
@@ -363,7 +367,7 @@ def incremental_extract(spark: SparkSession, source_root: str, mark: int | None
 
 def jdbc_scan(spark: SparkSession, source_root: str, table: str = "comments") -> DataFrame:
     """Read one source table whole, with its declared columns and types."""
-    return _read(spark, source_root, table)
+    return source_table(spark, source_root, table)
 
 
 def jdbc_partitioned_scan(spark: SparkSession, source_root: str, table: str = "likes",
@@ -373,13 +377,13 @@ def jdbc_partitioned_scan(spark: SparkSession, source_root: str, table: str = "l
     The bounds here are deliberately narrower than the data (the middle half of the id
     range by default), showing that rows outside them and NULLs are still read.
     """
-    df = _read(spark, source_root, table)
+    df = source_table(spark, source_root, table)
     lo, hi = df.agg(F.min(column), F.max(column)).first()
     lo, hi = int(lo or 0), int(hi or 0)
     quarter = (hi - lo) // 4
     split = RangeSplit(column, lo + quarter, max(lo + quarter, hi - quarter), num_ranges)
     use_utc(spark)
-    return read_source_table(spark, source_root, table, _SCHEMAS[table], split=split)
+    return read_source_table(spark, source_root, table, SOURCE_SCHEMAS[table], split=split)
 
 
 def table_scan(spark: SparkSession, source_root: str, table: str = "dim_users") -> DataFrame:
@@ -393,7 +397,7 @@ def table_scan(spark: SparkSession, source_root: str, table: str = "dim_users")
 def sink_append(spark: SparkSession, source_root: str) -> DataFrame:
     """Append the posts to an empty stored table twice and read it back."""
     wh = _warehouse(spark, "sink_append")
-    posts = _read(spark, source_root, "posts")
+    posts = source_table(spark, source_root, "posts")
     wh.create("posts")
     wh.append(posts, "posts")
     wh.append(posts, "posts")
@@ -406,7 +410,7 @@ def replace_table_as(spark: SparkSession, source_root: str,
     """Store the app events of one month (UTC) as a table created from the query
     result, replacing any earlier table and schema, and read it back."""
     wh = _warehouse(spark, "replace_table_as")
-    events = _read(spark, source_root, "app_events")
+    events = source_table(spark, source_root, "app_events")
     month = events.where((F.col("created_at") >= at(start)) & (F.col("created_at") < at(end)))
     wh.replace(month, "app_events_month")
     return wh.read("app_events_month")
@@ -417,7 +421,7 @@ def preview(spark: SparkSession, source_root: str, table: str = "user_snapshots"
     """The first ``n`` rows of a table in (as_of, id) order, NULL ids last; the remaining
     columns break ties so the same rows come back every time. Spark keeps a bounded top-n
     per task, so no task holds more than ``n`` rows per partition."""
-    df = _read(spark, source_root, table)
+    df = source_table(spark, source_root, table)
     first = [F.col("as_of").asc_nulls_last(), F.col("id").asc_nulls_last()]
     rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in ("as_of", "id")]
     return df.orderBy(*first, *rest).limit(n)
@@ -436,7 +440,7 @@ def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     from socialmart.streaming.sources import read_stream
 
     use_utc(spark)
-    return read_stream(spark, root, table, _SCHEMAS[table])
+    return read_stream(spark, root, table, SOURCE_SCHEMAS[table])
 
 
 def streaming_fact_load(spark: SparkSession, source_root: str) -> DataFrame:
@@ -459,7 +463,7 @@ def streaming_engagement(spark: SparkSession, source_root: str,
     acts = eng.standard_activities(_stream(spark, source_root, "posts"),
                                    _stream(spark, source_root, "comments"),
                                    _stream(spark, source_root, "likes"))
-    return run(acts, _read(spark, source_root, "dim_users"), wh, as_of,
+    return run(acts, source_table(spark, source_root, "dim_users"), wh, as_of,
                f"{wh.root}/_checkpoints/engagement")
 
 

@@ -109,8 +109,8 @@ def test_engagement_history_matches_a_plain_count(spark, odd):
     from socialmart.plans import jobs, runs
 
     hist = runs.scd2_replay(spark, odd)
-    days = jobs.extract_days(runs._read(spark, odd, "user_snapshots"))
-    acts = runs._activities(spark, odd)
+    days = jobs.extract_days(runs.source_table(spark, odd, "user_snapshots"))
+    acts = runs.source_activities(spark, odd)
     got = eng.engagement_history(hist, acts, days)
     micros = lambda c: F.unix_micros(F.col(c))
     h = hist.select("user_id", "username", "display_name", micros("from_date").alias("f"),

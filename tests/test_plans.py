@@ -10,7 +10,7 @@ def plan(df) -> str:
 
 
 def test_scoring_has_no_expand_cartesian_or_python(spark, sf001):
-    df = eng.user_engagement(runs._read(spark, sf001, "dim_users"), runs._activities(spark, sf001),
+    df = eng.user_engagement(runs.source_table(spark, sf001, "dim_users"), runs.source_activities(spark, sf001),
                              runs.LAST_LOAD, ordered=False)
     p = plan(df)
     for bad in ("Expand", "CartesianProduct", "BroadcastNestedLoopJoin", "PythonUDF",
@@ -19,7 +19,7 @@ def test_scoring_has_no_expand_cartesian_or_python(spark, sf001):
 
 
 def test_scoring_never_reads_text(spark, sf001):
-    df = eng.user_engagement(runs._read(spark, sf001, "dim_users"), runs._activities(spark, sf001),
+    df = eng.user_engagement(runs.source_table(spark, sf001, "dim_users"), runs.source_activities(spark, sf001),
                              runs.LAST_LOAD, ordered=False)
     p = plan(df)
     assert "content" not in p
@@ -28,14 +28,14 @@ def test_scoring_never_reads_text(spark, sf001):
 
 
 def test_extract_filter_reaches_the_scan(spark, sf001):
-    df = runs._staged(spark, sf001, runs.FIRST_LOAD)
+    df = runs.staged_at(spark, sf001, runs.FIRST_LOAD)
     p = plan(df)
     assert "PushedFilters: [IsNotNull(as_of), EqualTo(as_of," in p
 
 
 def test_key_assignment_has_no_single_partition_step(spark, sf001):
-    dim = runs._read(spark, sf001, "dim_users")
-    staged = runs._staged(spark, sf001, runs.FIRST_LOAD)
+    dim = runs.source_table(spark, sf001, "dim_users")
+    staged = runs.staged_at(spark, sf001, runs.FIRST_LOAD)
     df = scd2.scd2_merge(dim, staged, runs.FIRST_LOAD).dimension
     p = plan(df)
     assert "SinglePartition" not in p

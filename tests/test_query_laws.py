@@ -35,13 +35,13 @@ def test_surrogate_keys_laws(spark, request, which):
     dim_ids = {r[0] for r in read_source_table(spark, root, "dim_users").select("id").collect()}
     assert None not in ids and len(set(ids)) == len(ids) and not set(ids) & dim_ids
     assert sorted(rows, key=str) == sorted(b.collect(), key=str)
-    staged = runs._staged(spark, root, runs.FIRST_LOAD).where("user_id IS NOT NULL").distinct()
+    staged = runs.staged_at(spark, root, runs.FIRST_LOAD).where("user_id IS NOT NULL").distinct()
     assert len(rows) == staged.count()
 
 
 def test_column_defaults_on_the_tables(spark, odd):
     out = runs.column_defaults(spark, odd)
-    src = runs._staged(spark, odd, runs.LAST_LOAD)
+    src = runs.staged_at(spark, odd, runs.LAST_LOAD)
     assert out.count() == src.count()
     assert out.select("id").distinct().count() == out.count()
     assert out.where("to_date IS NOT NULL OR NOT is_current").count() == 0

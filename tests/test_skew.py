@@ -10,8 +10,8 @@ from tests.compare import bag_diff, duck, duck_rows, spark_rows
 
 
 def test_as_of_attribution_with_salted_hot_authors(spark, odd):
-    dim = runs._read(spark, odd, "dim_users")
-    posts = runs._read(spark, odd, "posts")
+    dim = runs.source_table(spark, odd, "dim_users")
+    posts = runs.source_table(spark, odd, "posts")
     assert hot_keys(posts, "author_id", min_rows=20).count() > 0
     df = history.activity_as_of_version(dim, posts, hot_rows=20)
     want = duck_rows(duck(odd), statement("activity_as_of_version"), df.columns)

@@ -61,12 +61,12 @@ def test_streaming_engagement_equals_batch(spark, sf0001):
     tmp = tempfile.mkdtemp(prefix="stream-eng-")
     tables = {}
     for t in ("posts", "comments", "likes"):
-        df = read_source_table(spark, sf0001, t, runs._SCHEMAS[t])
+        df = read_source_table(spark, sf0001, t, runs.SOURCE_SCHEMAS[t])
         _split(df, os.path.join(tmp, f"{t}.parquet"), 3)
         tables[t] = df
     dim = read_source_table(spark, sf0001, "dim_users", DIM_USERS)
     wh = Warehouse(spark, new_run_dir(spark, "test-stream-eng"))
-    acts = eng.standard_activities(*[read_stream(spark, tmp, t, runs._SCHEMAS[t], 1)
+    acts = eng.standard_activities(*[read_stream(spark, tmp, t, runs.SOURCE_SCHEMAS[t], 1)
                                      for t in ("posts", "comments", "likes")])
     got = seng.streaming_engagement(acts, dim, wh, runs.LAST_LOAD, f"{wh.root}/_ckpt")
     want = eng.user_engagement(dim, eng.standard_activities(*tables.values()), runs.LAST_LOAD,
@@ -103,7 +103,7 @@ def test_streaming_refresh_equals_batch_refresh_over_replay(spark, request, whic
     root = request.getfixturevalue(which)
     got = runs.streaming_refresh(spark, root)
     replay = runs.scd2_replay(spark, root)
-    acts = runs._activities(spark, root)
+    acts = runs.source_activities(spark, root)
     want = eng.user_engagement(replay, acts, runs.LAST_LOAD, ordered=False)
     assert _pdf(got) == _pdf(want)
 
@@ -137,15 +137,15 @@ def test_streaming_refresh_over_many_batches(spark, sf0001):
         _write_file(snaps.where(F.col("as_of") == F.lit(day)),
                     os.path.join(tmp, "user_snapshots.parquet", f"d{i}.parquet"))
     for t in ("posts", "comments", "likes", "app_events"):
-        _split(read_source_table(spark, sf0001, t, runs._SCHEMAS[t]),
+        _split(read_source_table(spark, sf0001, t, runs.SOURCE_SCHEMAS[t]),
                os.path.join(tmp, f"{t}.parquet"), 3)
-    streams = {t: read_stream(spark, tmp, t, runs._SCHEMAS[t], max_files_per_trigger=1)
+    streams = {t: read_stream(spark, tmp, t, runs.SOURCE_SCHEMAS[t], max_files_per_trigger=1)
                for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
     wh = Warehouse(spark, new_run_dir(spark, "test-stream-refresh"))
     jobs.seed_table(spark, sf0001, wh, "dim_users")
     got = streaming_refresh(streams, wh, f"{wh.root}/_ckpt")
     replay = runs.scd2_replay(spark, sf0001)
-    want = eng.user_engagement(replay, runs._activities(spark, sf0001), runs.LAST_LOAD,
+    want = eng.user_engagement(replay, runs.source_activities(spark, sf0001), runs.LAST_LOAD,
                                ordered=False)
     assert _pdf(got) == _pdf(want)
     src = read_source_table(spark, sf0001, "likes", LIKES)
