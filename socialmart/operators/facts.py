@@ -47,15 +47,47 @@ def high_water_mark(rows: DataFrame, mark: int, key: str = "id") -> int:
     return int(mark) if top is None else max(int(top), int(mark))
 
 
-def lower_median(df: DataFrame, key: str = "id", accuracy: int = 1_000_000) -> int | None:
-    """The lower median of the non-NULL values of ``key``.
-
-    ``percentile_approx`` returns the smallest value with at least half of the values at
-    or below it; with this accuracy its rank error is below one row up to about a million
-    rows. As a high-water mark it selects exactly the values above the true median.
+def kth_smallest(df: DataFrame, key: str, k: int, accuracy: int = 100_000,
+                 small: int = 50_000) -> int | None:
+    """The ``k``-th smallest (1-based) non-NULL value of ``key``, exactly, at any size.
+
+    Approximate percentiles bracket the wanted rank, one pass counts the values below and
+    inside the bracket, and the search continues inside it; each round shrinks the
+    candidates by about ``accuracy / 20``. Once at most ``small`` candidates remain they
+    are sorted and the exact one is taken. No step holds more than a bounded number of
+    values, however large the table.
+    """
+    v = F.col("_v")
+    rest = df.select(F.col(key).alias("_v")).where(v.isNotNull())
+    below, remaining = 0, rest.count()
+    if k < 1 or k > remaining:
+        return None
+    while remaining > small:
+        want = (k - below) / remaining
+        eps = 10 / accuracy
+        while True:
+            lo, hi = rest.agg(F.percentile_approx(
+                v, [max(want - eps, 0.0), min(want + eps, 1.0)], accuracy)).first()[0]
+            c = rest.agg(F.count_if(v < lo).alias("lt"),
+                         F.count_if((v >= lo) & (v <= hi)).alias("inside")).first()
+            if c["lt"] < k - below <= c["lt"] + c["inside"]:
+                break
+            eps *= 4
+        if c["inside"] >= remaining:
+            break
+        below += c["lt"]
+        remaining = c["inside"]
+        rest = rest.where((v >= lo) & (v <= hi))
+    return rest.orderBy(v).offset(k - below - 1).limit(1).first()[0]
+
+
+def lower_median(df: DataFrame, key: str = "id") -> int | None:
+    """The lower median of the non-NULL values of ``key`` (the ``ceil(n / 2)``-th smallest).
+
+    As a high-water mark it selects exactly the values above the true median.
     """
-    v = df.agg(F.percentile_approx(F.col(key), 0.5, accuracy)).first()[0]
-    return None if v is None else int(v)
+    n = df.where(F.col(key).isNotNull()).count()
+    return kth_smallest(df, key, (n + 1) // 2) if n else None
 
 
 def orphan_activity(tables: Mapping[str, DataFrame], dim: DataFrame,

@@ -128,3 +128,14 @@ def test_increment_moves_the_mark_and_then_adds_nothing(spark, sf0001, warehouse
     again, mark2 = jobs.load_increment(spark, sf0001, warehouse, "likes")
     assert again.count() == 0 and mark2 == mark
     assert warehouse.read("likes").count() == first.count()
+
+
+@pytest.mark.parametrize("n,k", [(1, 1), (10, 3), (120_001, 1), (120_001, 60_001), (120_001, 120_001)])
+def test_kth_smallest_is_exact(spark, n, k):
+    # Repeated values and NULLs in the column, in a scrambled order.
+    df = spark.range(n).select(
+        F.when(F.col("id") % 97 == 5, None).otherwise(F.floor(((F.col("id") * 7919) % n) / 3)).alias("x"))
+    vals = sorted(r[0] for r in df.where("x IS NOT NULL").collect())
+    if k <= len(vals):
+        assert facts.kth_smallest(df, "x", k, small=1_000) == vals[k - 1]
+    assert facts.lower_median(df, "x") == vals[(len(vals) + 1) // 2 - 1]
