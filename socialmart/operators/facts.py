@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialmart.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from socialmart.schemas import ACTOR_COLUMN
 
 
@@ -91,13 +92,14 @@ def lower_median(df: DataFrame, key: str = "id") -> int | None:
 
 
 def orphan_activity(tables: Mapping[str, DataFrame], dim: DataFrame,
-                    actors: Mapping[str, str] = ACTOR_COLUMN) -> DataFrame:
+                    actors: Mapping[str, str] = ACTOR_COLUMN,
+                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Activity rows no current or past user can own, with the first reason that applies.
 
     ``null_id`` (id NULL), ``null_actor`` (actor NULL), ``unknown_actor`` (actor equal to no
     ``user_id`` of any dimension version). Repeats are kept. The check is one left join
-    from the activity rows to the distinct known user ids; a hot actor's partition is
-    split by adaptive execution's skew handling.
+    from the activity rows to the distinct known user ids; the rows of actors with at
+    least ``hot_rows`` rows are salted over many tasks (``skew.salted_join``).
     """
     tagged = None
     for name, df in tables.items():
@@ -107,7 +109,8 @@ def orphan_activity(tables: Mapping[str, DataFrame], dim: DataFrame,
         tagged = part if tagged is None else tagged.unionByName(part)
     known = (dim.select(F.col("user_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
              .distinct())
-    joined = tagged.join(known, tagged["actor"] == known["_known_id"], "left")
+    joined = salted_join(tagged, known, "actor", "_known_id", how="left",
+                         salt_by=("source", "id", "created_at"), min_rows=hot_rows)
     reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
               .when(F.col("actor").isNull(), F.lit("null_actor"))
               .when(F.col("_known_id").isNull(), F.lit("unknown_actor")))

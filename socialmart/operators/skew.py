@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot from this many rows on; below it one task handles a key easily.
-DEFAULT_HOT_ROWS = 1_000_000
+# A key counts as hot from this many rows on. Salting a key only copies its few rows on
+# the small side, so the bar can be low; the hottest keys are capped in number below.
+DEFAULT_HOT_ROWS = 100_000
 DEFAULT_MAX_HOT = 1_000
 DEFAULT_SALTS = 64
 

@@ -32,3 +32,12 @@ def test_salted_join_keeps_every_pair_once(spark):
     parts = (salted_join(big, small, "k", "k2", how="left", salt_by=("v",), salts=8,
                          min_rows=100).where("k = 1").select("_salt").distinct().count())
     assert parts == 8
+
+
+def test_orphan_check_with_salted_hot_actors(spark, odd):
+    from socialmart.operators import facts
+
+    tables = {t: runs.source_table(spark, odd, t) for t in ("posts", "comments", "likes")}
+    df = facts.orphan_activity(tables, runs.source_table(spark, odd, "dim_users"), hot_rows=50)
+    want = duck_rows(duck(odd), statement("orphan_activity"), df.columns)
+    assert bag_diff(spark_rows(df), want) == ""
