@@ -104,3 +104,25 @@ def test_incremental_daily_refresh_scores_like_the_full_load(spark, sf0001, ware
     inc = jobs.daily_refresh(spark, sf0001, warehouse, runs.FIRST_LOAD, load="increment")
     full = runs.daily_refresh(spark, sf0001)
     assert sorted(inc.collect(), key=str) == sorted(full.collect(), key=str)
+
+
+def test_replay_resumes_after_a_stop(spark, sf0001, warehouse, monkeypatch):
+    jobs.seed_table(spark, sf0001, warehouse, "dim_users")
+    days = jobs.extract_days(runs.source_table(spark, sf0001, "user_snapshots"))
+    real = jobs.merge_staged_users
+
+    def stop_on_third(wh, as_of, **kw):
+        if jobs.stamp(as_of) == jobs.stamp(days[2]):
+            raise RuntimeError("stopped")
+        return real(wh, as_of, **kw)
+
+    monkeypatch.setattr(jobs, "merge_staged_users", stop_on_third)
+    with pytest.raises(RuntimeError):
+        jobs.scd2_replay(spark, sf0001, warehouse)
+    assert warehouse.current("dim_users")[1] == jobs.stamp(days[1])
+    monkeypatch.setattr(jobs, "merge_staged_users", real)
+    resumed = jobs.scd2_replay(spark, sf0001, warehouse)
+    clean = runs.scd2_replay(spark, sf0001)
+    assert sorted(resumed.collect(), key=str) == sorted(clean.collect(), key=str)
+    labels = [s[1] for s in warehouse.snapshots("dim_users")]
+    assert labels[1:] == [jobs.stamp(d) for d in days]
