@@ -38,24 +38,30 @@ LOAD_MODES = ("append", "once", "increment")
 
 
 def load_fact_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
-                    mode: str = "append") -> str:
+                    mode: str = "append", run: str | None = None) -> str:
     """Load the source ``table`` into its stored copy, conformed to the declared schema.
 
     ``append`` adds the whole source, keeping every row and duplicate (a full daily copy).
     ``once`` adds only rows without an equal stored row (exact repeats inside the source
     once), so a retry or rerun adds nothing. ``increment`` adds only rows above the
     stored high-water mark on ``id`` (see ``load_increment``).
+
+    With ``run`` (a daily run's key), ``append`` and ``increment`` write the run's rows to
+    a folder of their own that a rerun of the same run replaces, so even a run stopped
+    between the write and its stage marker stores each source row once per run.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"load mode must be one of {LOAD_MODES}")
     if mode == "increment":
-        load_increment(spark, source_root, wh, table)
+        load_increment(spark, source_root, wh, table, run=run)
         return wh.current(table)[2]
     schema = wh.declared[table]
     src = read_source_table(spark, source_root, table, schema)
     if mode == "once":
         stored = wh.read(table) if wh.exists(table) else spark.createDataFrame([], schema)
-        src = new_rows(src, conform(stored, schema))
+        return wh.append(new_rows(src, conform(stored, schema)), table)
+    if run is not None:
+        return wh.write_batch(src, table, f"run-{run}")
     return wh.append(src, table)
 
 
@@ -72,7 +78,7 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
         stage = f"load_{table}"
         if run is not None and wh.stage_done(run, stage):
             continue
-        load_fact_table(spark, source_root, wh, table, mode=mode)
+        load_fact_table(spark, source_root, wh, table, mode=mode, run=run)
         if run is not None:
             wh.mark_done(run, stage)
         done.append(table)
@@ -80,23 +86,40 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
 
 
 def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
-                   key: str = "id", initial_mark: int | None = None) -> tuple[DataFrame, int]:
+                   key: str = "id", initial_mark: int | None = None,
+                   run: str | None = None) -> tuple[DataFrame, int]:
     """Append only the source rows whose ``key`` is above the stored high-water mark.
 
     The mark is read from the warehouse (``initial_mark`` the first time; without either,
     everything with a non-NULL key is new). The new mark, the largest key appended, is
-    stored only after the append has committed, so a failed run is simply repeated.
-    Returns the rows extracted by this run and the new mark.
+    stored only after the append has committed, and never moves backwards.
+
+    With ``run`` the mark the run started from is recorded and the rows go to that run's
+    own folder, so repeating the run, even after it stored its new mark, extracts the
+    same rows and replaces its folder: no row is lost or stored twice. Returns the rows
+    extracted by this run and the new mark.
     """
-    stored = wh.get_value(f"{table}.{key}.mark")
+    mark_key = f"{table}.{key}.mark"
+    stored = wh.get_value(mark_key)
     mark = int(stored) if stored is not None else initial_mark
     src = read_source_table(spark, source_root, table, wh.declared.get(table))
     if mark is None:
         mark = (src.agg(F.min(key)).first()[0] or 0) - 1
+    if run is not None:
+        start_key = f"{mark_key}.start.{run}"
+        started = wh.get_value(start_key)
+        if started is None:
+            wh.set_value(start_key, str(mark))
+        else:
+            mark = int(started)
     fresh = incremental_rows(src, mark, key)
     new_mark = high_water_mark(fresh, mark, key)
-    wh.append(fresh, table)
-    wh.set_value(f"{table}.{key}.mark", str(new_mark))
+    if run is not None:
+        wh.write_batch(fresh, table, f"run-{run}")
+    else:
+        wh.append(fresh, table)
+    if stored is None or new_mark > int(stored):
+        wh.set_value(mark_key, str(new_mark))
     return fresh, new_mark
 
 

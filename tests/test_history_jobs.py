@@ -126,3 +126,15 @@ def test_replay_resumes_after_a_stop(spark, sf0001, warehouse, monkeypatch):
     assert sorted(resumed.collect(), key=str) == sorted(clean.collect(), key=str)
     labels = [s[1] for s in warehouse.snapshots("dim_users")]
     assert labels[1:] == [jobs.stamp(d) for d in days]
+
+
+@pytest.mark.parametrize("load", ["append", "increment", "once"])
+def test_rerun_after_write_before_marker_stores_rows_once(spark, sf0001, warehouse, load):
+    run = jobs.stamp(runs.FIRST_LOAD)
+    jobs.load_facts(spark, sf0001, warehouse, tables=("likes",), mode=load, run=run)
+    n = warehouse.read("likes").count()
+    assert warehouse.stage_done(run, "load_likes")
+    # As if the run had stopped after the write but before its stage marker: the same
+    # stage runs again for the same run.
+    jobs.load_fact_table(spark, sf0001, warehouse, "likes", mode=load, run=run)
+    assert warehouse.read("likes").count() == n > 0
