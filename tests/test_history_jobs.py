@@ -138,3 +138,19 @@ def test_rerun_after_write_before_marker_stores_rows_once(spark, sf0001, warehou
     # stage runs again for the same run.
     jobs.load_fact_table(spark, sf0001, warehouse, "likes", mode=load, run=run)
     assert warehouse.read("likes").count() == n > 0
+
+
+def test_full_appends_and_rerun_safe_loads_score_alike(spark, sf0001):
+    from socialmart.operators import engagement as eng
+    from socialmart.session import new_run_dir
+    from socialmart.sources.warehouse import Warehouse
+
+    dim = runs.source_table(spark, sf0001, "dim_users")
+    scores = []
+    for mode in ("append", "once"):
+        wh = Warehouse(spark, new_run_dir(spark, f"test-{mode}"))
+        for _ in range(2):
+            jobs.load_facts(spark, sf0001, wh, tables=("posts", "comments", "likes"), mode=mode)
+        acts = eng.standard_activities(wh.read("posts"), wh.read("comments"), wh.read("likes"))
+        scores.append(sorted(eng.user_engagement(dim, acts, runs.LAST_LOAD).collect(), key=str))
+    assert scores[0] == scores[1]

@@ -161,3 +161,16 @@ def test_surrogate_keys_are_fresh_unique_and_repeatable(spark):
     ids = [r["id"] for r in a]
     assert len(set(ids)) == len(ids) == 501 and min(ids) > 1000
     assert sorted(a) == sorted(b)
+
+
+def test_history_built_from_clean_extracts_passes_the_integrity_check(spark, day2_dim):
+    from socialmart.operators.history import scd2_integrity_check
+
+    d3 = merge(spark, day2_dim, DAY1, T3)
+    assert scd2_integrity_check(day2_dim).count() == 0
+    assert scd2_integrity_check(d3).count() == 0
+    # One current version per key, and each closed version ends where the next begins.
+    rows = sorted(d3.collect(), key=lambda r: (r["user_id"], r["from_date"]))
+    for a, b in zip(rows, rows[1:]):
+        if a["user_id"] == b["user_id"]:
+            assert a["to_date"] == b["from_date"] and not a["is_current"]
