@@ -150,3 +150,28 @@ def test_streaming_refresh_over_many_batches(spark, sf0001):
     assert _pdf(got) == _pdf(want)
     src = read_source_table(spark, sf0001, "likes", LIKES)
     assert _pdf(wh.read("likes")) == _pdf(src.distinct())
+
+
+def test_streaming_engagement_restarts_from_saved_progress(spark, sf0001):
+    tmp = tempfile.mkdtemp(prefix="stream-eng-restart-")
+    staged = tempfile.mkdtemp(prefix="stream-eng-parts-")
+    tables, parts = {}, {}
+    for t in ("posts", "comments", "likes"):
+        df = read_source_table(spark, sf0001, t, runs.SOURCE_SCHEMAS[t])
+        tables[t] = df
+        parts[t] = _split(df.unionAll(df.limit(20)), os.path.join(staged, t), 4)
+    dim = read_source_table(spark, sf0001, "dim_users", DIM_USERS)
+    wh = Warehouse(spark, new_run_dir(spark, "test-stream-eng-restart"))
+    ckpt = f"{wh.root}/_ckpt"
+    # Half the files, a stop, then the rest from the same checkpoint.
+    for half in (slice(0, 2), slice(2, 4)):
+        for t in tables:
+            for p in parts[t][half]:
+                os.makedirs(os.path.join(tmp, f"{t}.parquet"), exist_ok=True)
+                os.rename(p, os.path.join(tmp, f"{t}.parquet", os.path.basename(p)))
+        acts = eng.standard_activities(*[read_stream(spark, tmp, t, runs.SOURCE_SCHEMAS[t], 1)
+                                         for t in ("posts", "comments", "likes")])
+        got = seng.streaming_engagement(acts, dim, wh, runs.LAST_LOAD, ckpt)
+    want = eng.user_engagement(dim, eng.standard_activities(*tables.values()), runs.LAST_LOAD,
+                               ordered=False)
+    assert _pdf(got) == _pdf(want)
