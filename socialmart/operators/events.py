@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def utc_day(c: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 def normalized_event_type(c: Column) -> Column:
     """Fold raw variants of an event type: surrounding white space trimmed, letters in
     lower case, hyphens and inner blanks as underscores; blank becomes NULL."""
@@ -23,7 +28,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
     a NULL event type is a group of its own.
     """
     base = (events.where(F.col("created_at").isNotNull())
-            .select(F.to_date(F.col("created_at")).alias("day"),
+            .select(utc_day(F.col("created_at")).alias("day"),
                     normalized_event_type(F.col("event_type")).alias("event_type"),
                     "id", "user_id"))
     keys = ["day", "event_type"]

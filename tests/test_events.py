@@ -15,3 +15,21 @@ def test_raw_variants_fold_into_one_type(spark):
     out = {(r["event_type"]): (r["events"], r["users"])
            for r in daily_activity(spark.createDataFrame(rows, APP_EVENTS)).collect()}
     assert out == {"view_post": (3, 3), None: (2, 1)}
+
+
+def test_days_are_utc_days_in_any_session_time_zone(spark):
+    from datetime import timezone
+
+    from pyspark.sql import functions as F
+
+    from socialmart.operators.events import utc_day
+
+    t = datetime(2024, 3, 1, 23, 30, tzinfo=timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            df = spark.createDataFrame([(1, "login", 7, None, None, t)], APP_EVENTS)
+            assert str(df.select(utc_day(F.col("created_at"))).first()[0]) == "2024-03-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
