@@ -311,3 +311,42 @@ def engagement_history(history: DataFrame, activities: Sequence[Activity],
         F.element_at(arr, F.col("day") + 1).alias("as_of"), *USER_KEY,
         *[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t) for t in totals])
     return summary.withColumn("engagement_score", weighted_score(weights))
+
+
+def counts_schema(activities: Sequence[Activity]):
+    """Schema of stored per-actor counts: ``user_id`` and one total per activity."""
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField("user_id", T.LongType())] + [
+        T.StructField(a.total_column, T.LongType()) for a in activities])
+
+
+def advance_counts(stored: DataFrame, new_keys: DataFrame,
+                   activities: Sequence[Activity]) -> DataFrame:
+    """Stored per-actor counts plus the counts of ``new_keys``, distinct (activity, actor,
+    id) keys (activity as its position code) known to be absent from the stored counts.
+
+    One full outer join on ``user_id``; the increments are aggregated per actor first,
+    so only one row per touched actor meets the stored counts.
+    """
+    totals = [a.total_column for a in activities]
+    inc = new_keys.groupBy(F.col("actor").alias("user_id")).agg(*[
+        F.count_if(F.col("activity") == F.lit(i).cast("tinyint")).cast("bigint").alias(t)
+        for i, t in enumerate(totals)])
+    both = stored.alias("s").join(inc.alias("i"), "user_id", "full_outer")
+    return both.select("user_id", *[
+        (F.coalesce(F.col(f"s.{t}"), F.lit(0)) + F.coalesce(F.col(f"i.{t}"), F.lit(0)))
+        .cast("bigint").alias(t) for t in totals])
+
+
+def scores_from_counts(dim: DataFrame, counts: DataFrame, activities: Sequence[Activity],
+                       as_of: datetime | date | str,
+                       weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> DataFrame:
+    """The engagement table from stored per-actor counts (``user_id`` and totals)."""
+    totals = [a.total_column for a in activities]
+    users = current_rows(dim).select(*USER_KEY)
+    summary = (users.join(counts, "user_id", "left")
+               .select(*USER_KEY, *[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t)
+                                    for t in totals])
+               .distinct())
+    return derive_columns(summary, as_of, weights)

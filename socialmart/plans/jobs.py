@@ -8,6 +8,7 @@ run.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
@@ -158,10 +159,65 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     return wh.overwrite(conform(result.dimension, DIM_USERS), "dim_users", label=label)
 
 
-def rebuild_engagement(wh: Warehouse, as_of: datetime | date | str) -> str:
-    """Replace the stored engagement table (schema included) from the stored tables."""
-    acts = eng.standard_activities(wh.read("posts"), wh.read("comments"), wh.read("likes"))
-    scores = eng.user_engagement(wh.read("dim_users"), acts, as_of, ordered=False)
+COUNTS_TABLE = "activity_counts"
+SCORED_TABLES = ("posts", "comments", "likes")
+
+
+def _stored_activities(wh: Warehouse, rows: dict[str, DataFrame] | None = None
+                       ) -> list[eng.Activity]:
+    frames = rows or {t: wh.read(t) for t in SCORED_TABLES}
+    return eng.standard_activities(frames["posts"], frames["comments"], frames["likes"])
+
+
+def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
+    """Stored per-actor distinct counts that cover the activity tables as they are now.
+
+    Each counts snapshot records what the activity tables held when it was computed. If
+    since then the only change is this run's own folder in each table, written by a
+    high-water-mark load (its ids lie above every stored id, so every key is new), the
+    counts are advanced by that folder's rows alone: the daily cost follows the new
+    rows, not the whole history. Any other change (a full append, a repeat-removal
+    rewrite, a failed write's leftovers) leads to a full recount, so the counts are
+    always exact.
+    """
+    acts = _stored_activities(wh)
+    wh.declared[COUNTS_TABLE] = eng.counts_schema(acts)
+    now = {t: wh.contents(t) for t in SCORED_TABLES}
+    cur = wh.current(COUNTS_TABLE)
+    basis = None
+    if cur is not None:
+        text = wh.get_value(f"{COUNTS_TABLE}.basis.{cur[2].rsplit('/', 1)[1]}")
+        basis = json.loads(text) if text else None
+    if basis == now:
+        return wh.read(COUNTS_TABLE)
+    folder = f"batch-run-{run}"
+    only_this_run = basis is not None and all(
+        basis[t][0] == now[t][0] and folder not in basis[t]
+        and sorted(basis[t][1:] + [folder]) == now[t][1:] for t in SCORED_TABLES)
+    if only_this_run:
+        fresh = {t: wh.read_batch(t, f"run-{run}") for t in SCORED_TABLES}
+        counts = eng.advance_counts(wh.read(COUNTS_TABLE),
+                                    eng.activity_keys(_stored_activities(wh, fresh)), acts)
+    else:
+        counts = eng.activity_counts(acts)
+    path = wh.overwrite(counts, COUNTS_TABLE, label=run)
+    wh.set_value(f"{COUNTS_TABLE}.basis.{path.rsplit('/', 1)[1]}", json.dumps(now))
+    return wh.read(COUNTS_TABLE)
+
+
+def rebuild_engagement(wh: Warehouse, as_of: datetime | date | str,
+                       incremental: bool = False) -> str:
+    """Replace the stored engagement table (schema included) from the stored tables.
+
+    With ``incremental`` the scores come from stored per-actor counts kept current by
+    ``refresh_counts``; otherwise every stored activity row is counted again.
+    """
+    dim = wh.read("dim_users")
+    if incremental:
+        counts = refresh_counts(wh, stamp(as_of))
+        scores = eng.scores_from_counts(dim, counts, _stored_activities(wh), as_of)
+    else:
+        scores = eng.user_engagement(dim, _stored_activities(wh), as_of, ordered=False)
     return wh.replace(scores, ENGAGEMENT_TABLE, label=stamp(as_of))
 
 
@@ -183,7 +239,9 @@ def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
     earlier stages stay readable, later ones are untouched. Each finished stage is
     recorded for ``as_of``, so starting the run again resumes after the last finished
     stage. ``load`` is the fact load mode (``append``, ``once`` or ``increment``, see
-    ``load_fact_table``). Returns the stored engagement table, in score order.
+    ``load_fact_table``); with ``increment`` the scores come from stored per-actor counts
+    advanced by the run's new rows only (``refresh_counts``). Returns the stored
+    engagement table, in score order.
     """
     run = stamp(as_of)
     if not wh.stage_done(run, "load_facts"):
@@ -196,7 +254,7 @@ def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
         merge_staged_users(wh, as_of)
         wh.mark_done(run, "merge_users")
     if not wh.stage_done(run, "engagement"):
-        rebuild_engagement(wh, as_of)
+        rebuild_engagement(wh, as_of, incremental=load == "increment")
         wh.mark_done(run, "engagement")
     return read_engagement(wh)
 

@@ -149,6 +149,21 @@ class Warehouse:
         conform(df, target).write.mode("overwrite").parquet(path)
         return path
 
+    def read_batch(self, name: str, key: str) -> DataFrame | None:
+        """The rows written by micro-batch or run ``key`` into the current snapshot."""
+        cur = self.current(name)
+        if cur is None or f"batch-{key}" not in storage.list_names(self.spark, cur[2]):
+            return None
+        return self.spark.read.parquet(f"{cur[2]}/batch-{key}")
+
+    def contents(self, name: str) -> list[str]:
+        """The current snapshot's path followed by the names of everything in it: two
+        equal lists mean the table's rows are the same."""
+        cur = self.current(name)
+        if cur is None:
+            return []
+        return [cur[2], *storage.list_names(self.spark, cur[2])]
+
     def overwrite(self, df: DataFrame, name: str, label: str = "") -> str:
         """Replace the rows of ``name`` and keep its schema (declared, else stored).
 

@@ -16,7 +16,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS
 from socialmart.operators import engagement as eng
@@ -27,11 +26,6 @@ COUNTS_TABLE = "activity_counts"
 SCORES_TABLE = "user_engagement_metrics"
 
 
-def _counts_schema(activities: Sequence[eng.Activity]) -> T.StructType:
-    return T.StructType([T.StructField("user_id", T.LongType())] + [
-        T.StructField(a.total_column, T.LongType()) for a in activities])
-
-
 def new_keys_stream(activities: Sequence[eng.Activity]) -> DataFrame:
     """The union of the activity streams as ``(activity, actor, id)``, each key once."""
     parts = [
@@ -44,32 +38,6 @@ def new_keys_stream(activities: Sequence[eng.Activity]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).dropDuplicates()
 
 
-def advance_counts(stored: DataFrame, new_keys: DataFrame,
-                   activities: Sequence[eng.Activity]) -> DataFrame:
-    """Stored per-actor counts plus the counts of keys seen for the first time."""
-    totals = [a.total_column for a in activities]
-    inc = new_keys.groupBy(F.col("actor").alias("user_id")).agg(*[
-        F.count_if(F.col("activity") == F.lit(i).cast("tinyint")).cast("bigint").alias(t)
-        for i, t in enumerate(totals)])
-    both = stored.alias("s").join(inc.alias("i"), "user_id", "full_outer")
-    return both.select("user_id", *[
-        (F.coalesce(F.col(f"s.{t}"), F.lit(0)) + F.coalesce(F.col(f"i.{t}"), F.lit(0)))
-        .cast("bigint").alias(t) for t in totals])
-
-
-def scores(dim: DataFrame, counts: DataFrame, activities: Sequence[eng.Activity],
-           as_of: datetime | date | str,
-           weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> DataFrame:
-    """The engagement table from stored per-actor counts."""
-    totals = [a.total_column for a in activities]
-    users = eng.current_rows(dim).select(*eng.USER_KEY)
-    summary = (users.join(counts, "user_id", "left")
-               .select(*eng.USER_KEY, *[F.coalesce(F.col(t), F.lit(0)).cast("bigint").alias(t)
-                                        for t in totals])
-               .distinct())
-    return eng.derive_columns(summary, as_of, weights)
-
-
 def batch_label(batch_id: int) -> str:
     return f"b{batch_id:09d}"
 
@@ -82,7 +50,7 @@ def apply_new_keys(wh: Warehouse, new_keys: DataFrame, batch_id: int,
     if cur is not None and cur[1] == label:
         return
     stored = wh.read(COUNTS_TABLE)
-    wh.overwrite(advance_counts(stored, new_keys, activities), COUNTS_TABLE, label=label)
+    wh.overwrite(eng.advance_counts(stored, new_keys, activities), COUNTS_TABLE, label=label)
 
 
 def streaming_engagement(activities: Sequence[eng.Activity], dim: DataFrame, wh: Warehouse,
@@ -90,15 +58,17 @@ def streaming_engagement(activities: Sequence[eng.Activity], dim: DataFrame, wh:
                          weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> DataFrame:
     """Keep ``wh``'s engagement table current from streaming activities and a static
     history; returns the stored table after all available input is processed."""
-    wh.declared[COUNTS_TABLE] = _counts_schema(activities)
+    wh.declared[COUNTS_TABLE] = eng.counts_schema(activities)
     wh.create(COUNTS_TABLE)
 
     def on_batch(new_keys: DataFrame, batch_id: int) -> None:
         apply_new_keys(wh, new_keys, batch_id, activities)
-        wh.replace(scores(dim, wh.read(COUNTS_TABLE), activities, as_of, weights),
+        wh.replace(eng.scores_from_counts(dim, wh.read(COUNTS_TABLE), activities, as_of,
+                                          weights),
                    SCORES_TABLE, label=batch_label(batch_id))
 
     run_available(new_keys_stream(activities).writeStream.foreachBatch(on_batch), checkpoint)
     if not wh.exists(SCORES_TABLE):
-        wh.replace(scores(dim, wh.read(COUNTS_TABLE), activities, as_of, weights), SCORES_TABLE)
+        wh.replace(eng.scores_from_counts(dim, wh.read(COUNTS_TABLE), activities, as_of,
+                                          weights), SCORES_TABLE)
     return wh.read(SCORES_TABLE)

@@ -154,3 +154,38 @@ def test_full_appends_and_rerun_safe_loads_score_alike(spark, sf0001):
         acts = eng.standard_activities(wh.read("posts"), wh.read("comments"), wh.read("likes"))
         scores.append(sorted(eng.user_engagement(dim, acts, runs.LAST_LOAD).collect(), key=str))
     assert scores[0] == scores[1]
+
+
+def test_incremental_scores_follow_new_rows_and_equal_a_full_recount(spark, sf0001, monkeypatch):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from socialmart.operators import engagement as eng
+    from socialmart.session import new_run_dir
+    from socialmart.sources.warehouse import Warehouse
+
+    # Day one's source holds the lower half of each activity table's ids, day two's all.
+    first = tempfile.mkdtemp(prefix="inc-src-")
+    for t in ("user_snapshots", "dim_users", "app_events", "posts", "comments", "likes"):
+        df = runs.source_table(spark, sf0001, t)
+        if t in ("posts", "comments", "likes"):
+            mid = df.agg(F.percentile_approx("id", 0.5)).first()[0]
+            df = df.where(F.col("id") <= mid)
+        df.write.parquet(f"{first}/{t}.parquet")
+    wh = Warehouse(spark, new_run_dir(spark, "test-inc-scores"))
+    jobs.seed_table(spark, sf0001, wh, "dim_users")
+    recounts = []
+    real = eng.activity_counts
+    monkeypatch.setattr(eng, "activity_counts", lambda acts: recounts.append(1) or real(acts))
+    jobs.daily_refresh(spark, first, wh, runs.FIRST_LOAD, load="increment")
+    got = jobs.daily_refresh(spark, sf0001, wh, runs.SECOND_LOAD, load="increment")
+    assert len(recounts) == 1
+    acts = eng.standard_activities(wh.read("posts"), wh.read("comments"), wh.read("likes"))
+    want = eng.user_engagement(wh.read("dim_users"), acts, runs.SECOND_LOAD, ordered=False)
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    # A later full append changes the tables in other ways: the next run recounts.
+    before = len(recounts)
+    jobs.load_facts(spark, sf0001, wh, tables=("likes",))
+    jobs.rebuild_engagement(wh, runs.THIRD_LOAD, incremental=True)
+    assert len(recounts) == before + 1
