@@ -142,8 +142,10 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
                        close_missing: bool = False) -> str:
     """Merge stored staging into the stored history and store the result as a new snapshot.
 
-    Quarantined staged rows are stored beside it first. A history snapshot already
-    written for this ``as_of`` is not written again.
+    The day's quarantined staged rows are added to ``quarantine_stg_users`` first (in a
+    folder of that day, replaced if the day is merged again), so the table keeps every
+    day's refused rows. A history snapshot already written for this ``as_of`` is not
+    written again.
     """
     label = stamp(as_of)
     cur = wh.current("dim_users")
@@ -153,9 +155,9 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     staged = wh.read("stg_users")
     result = scd2.scd2_merge(dim, staged, as_of, null_safe=null_safe,
                              close_missing=close_missing)
-    wh.overwrite(result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of))
-                                              .cast("timestamp")),
-                 QUARANTINE_USERS, label=label)
+    wh.write_batch(result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of))
+                                                .cast("timestamp")),
+                   QUARANTINE_USERS, f"day-{label}")
     return wh.overwrite(conform(result.dimension, DIM_USERS), "dim_users", label=label)
 
 

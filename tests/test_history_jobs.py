@@ -189,3 +189,13 @@ def test_incremental_scores_follow_new_rows_and_equal_a_full_recount(spark, sf00
     jobs.load_facts(spark, sf0001, wh, tables=("likes",))
     jobs.rebuild_engagement(wh, runs.THIRD_LOAD, incremental=True)
     assert len(recounts) == before + 1
+
+
+def test_quarantine_keeps_every_days_refused_rows(spark, odd, warehouse):
+    jobs.seed_table(spark, odd, warehouse, "dim_users")
+    jobs.scd2_replay(spark, odd, warehouse)
+    q = warehouse.read(jobs.QUARANTINE_USERS)
+    days = {r[0] for r in q.select(F.unix_micros("as_of")).distinct().collect()}
+    want = runs.validate_staged_users(spark, odd)
+    assert len(days) == want.select("as_of").distinct().count() > 1
+    assert q.count() == want.count()
