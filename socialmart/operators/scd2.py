@@ -51,8 +51,12 @@ class MergeRejected(ValueError):
 
 # -- reading the history ---------------------------------------------------------------
 def current_rows(dim: DataFrame) -> DataFrame:
-    """Open versions: ``is_current`` true; false and NULL flags are dropped."""
-    return dim.where(F.coalesce(F.col("is_current"), F.lit(False)))
+    """Open versions: ``is_current`` true; false and NULL flags are dropped.
+
+    Written as an equality so that it reaches the Parquet scan, where row groups of
+    closed versions are skipped by their statistics.
+    """
+    return dim.where(F.col("is_current") == F.lit(True))
 
 
 def one_current_version(dim: DataFrame) -> DataFrame:

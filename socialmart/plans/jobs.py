@@ -158,7 +158,10 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     wh.write_batch(result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of))
                                                 .cast("timestamp")),
                    QUARANTINE_USERS, f"day-{label}")
-    return wh.overwrite(conform(result.dimension, DIM_USERS), "dim_users", label=label)
+    # Sorting each task's rows by flag and key (no shuffle) makes row groups of current
+    # and closed versions separate, so readers of current rows skip the closed ones.
+    dim_next = conform(result.dimension, DIM_USERS).sortWithinPartitions("is_current", "user_id")
+    return wh.overwrite(dim_next, "dim_users", label=label)
 
 
 COUNTS_TABLE = "activity_counts"
