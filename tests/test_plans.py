@@ -47,3 +47,8 @@ def test_merge_and_history_checks_have_no_pairwise_joins(spark, sf001):
                runs.snapshot_change_summary(spark, sf001), runs.orphan_activity(spark, sf001)):
         p = plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_current_version_filter_reaches_the_scan(spark, sf001):
+    p = plan(scd2.current_rows(runs.source_table(spark, sf001, "dim_users")))
+    assert "EqualTo(is_current,true)" in p
