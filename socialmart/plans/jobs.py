@@ -177,17 +177,19 @@ def _stored_activities(wh: Warehouse, rows: dict[str, DataFrame] | None = None
 def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
     """Stored per-actor distinct counts that cover the activity tables as they are now.
 
-    Each counts snapshot records what the activity tables held when it was computed. If
-    since then the only change is this run's own folder in each table, written by a
-    high-water-mark load (its ids lie above every stored id, so every key is new), the
-    counts are advanced by that folder's rows alone: the daily cost follows the new
-    rows, not the whole history. Any other change (a full append, a repeat-removal
-    rewrite, a failed write's leftovers) leads to a full recount, so the counts are
-    always exact.
+    Each counts snapshot records what the activity tables held when it was computed and
+    their high-water marks. If since then the only change is this run's own folder in
+    each table, written by a high-water-mark load that started from exactly the recorded
+    mark (so its ids lie above every counted id and every key is new), the counts are
+    advanced by that folder's rows alone: the daily cost follows the new rows, not the
+    whole history. Any other change (a full append, a repeat-removal rewrite, a failed
+    write's leftovers, a load from another mark) leads to a full recount, so the counts
+    are always exact.
     """
     acts = _stored_activities(wh)
     wh.declared[COUNTS_TABLE] = eng.counts_schema(acts)
-    now = {t: wh.contents(t) for t in SCORED_TABLES}
+    now = {"tables": {t: wh.contents(t) for t in SCORED_TABLES},
+           "marks": {t: wh.get_value(f"{t}.id.mark") for t in SCORED_TABLES}}
     cur = wh.current(COUNTS_TABLE)
     basis = None
     if cur is not None:
@@ -196,10 +198,15 @@ def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
     if basis == now:
         return wh.read(COUNTS_TABLE)
     folder = f"batch-run-{run}"
-    only_this_run = basis is not None and all(
-        basis[t][0] == now[t][0] and folder not in basis[t]
-        and sorted(basis[t][1:] + [folder]) == now[t][1:] for t in SCORED_TABLES)
-    if only_this_run:
+
+    def only_this_run(t: str) -> bool:
+        before, after = basis["tables"][t], now["tables"][t]
+        started = wh.get_value(f"{t}.id.mark.start.{run}")
+        return (before[0] == after[0] and folder not in before
+                and sorted(before[1:] + [folder]) == after[1:]
+                and started is not None and started == basis["marks"][t])
+
+    if basis is not None and all(only_this_run(t) for t in SCORED_TABLES):
         fresh = {t: wh.read_batch(t, f"run-{run}") for t in SCORED_TABLES}
         counts = eng.advance_counts(wh.read(COUNTS_TABLE),
                                     eng.activity_keys(_stored_activities(wh, fresh)), acts)

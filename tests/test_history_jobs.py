@@ -199,3 +199,23 @@ def test_quarantine_keeps_every_days_refused_rows(spark, odd, warehouse):
     want = runs.validate_staged_users(spark, odd)
     assert len(days) == want.select("as_of").distinct().count() > 1
     assert q.count() == want.count()
+
+
+def test_switching_to_increment_without_a_mark_recounts(spark, sf0001, warehouse, monkeypatch):
+    from socialmart.operators import engagement as eng
+
+    jobs.seed_table(spark, sf0001, warehouse, "dim_users")
+    jobs.daily_refresh(spark, sf0001, warehouse, runs.FIRST_LOAD)
+    jobs.rebuild_engagement(warehouse, runs.FIRST_LOAD, incremental=True)
+    recounts = []
+    real = eng.activity_counts
+    monkeypatch.setattr(eng, "activity_counts", lambda acts: recounts.append(1) or real(acts))
+    # No mark stored yet: the first increment re-extracts rows already counted.
+    got = jobs.daily_refresh(spark, sf0001, warehouse, runs.SECOND_LOAD, load="increment")
+    assert recounts == [1]
+    acts = eng.standard_activities(warehouse.read("posts"), warehouse.read("comments"),
+                                   warehouse.read("likes"))
+    want = real(acts)
+    scores = {r["user_id"]: r["total_likes"] for r in got.collect()}
+    assert all(scores.get(r["user_id"], r["total_likes"]) == r["total_likes"]
+               for r in want.collect())
