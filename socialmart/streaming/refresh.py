@@ -65,4 +65,7 @@ def streaming_refresh(streams: Mapping[str, DataFrame], wh: Warehouse,
     # The input is drained: the latest buffered extract is complete too.
     if flush(wh):
         jobs.rebuild_engagement(wh, applied_days(wh)[-1])
+    if not wh.exists(jobs.ENGAGEMENT_TABLE):
+        # No extract has arrived yet, so there is no load time to score at.
+        wh.create(jobs.ENGAGEMENT_TABLE)
     return jobs.read_engagement(wh)

@@ -175,3 +175,17 @@ def test_streaming_engagement_restarts_from_saved_progress(spark, sf0001):
     want = eng.user_engagement(dim, eng.standard_activities(*tables.values()), runs.LAST_LOAD,
                                ordered=False)
     assert _pdf(got) == _pdf(want)
+
+
+def test_streaming_refresh_without_input_returns_an_empty_table(spark, sf0001):
+    from socialmart.streaming.refresh import streaming_refresh
+
+    tmp = tempfile.mkdtemp(prefix="stream-empty-")
+    for t in ("user_snapshots", "comments", "app_events", "likes", "posts"):
+        os.makedirs(os.path.join(tmp, f"{t}.parquet"))
+    streams = {t: read_stream(spark, tmp, t, runs.SOURCE_SCHEMAS[t])
+               for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
+    wh = Warehouse(spark, new_run_dir(spark, "test-stream-empty"))
+    jobs.seed_table(spark, sf0001, wh, "dim_users")
+    out = streaming_refresh(streams, wh, f"{wh.root}/_ckpt")
+    assert out.count() == 0 and "engagement_score" in out.columns
