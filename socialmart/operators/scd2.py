@@ -346,8 +346,9 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
                         *[F.col(c).alias(f"_s_{c}") for c in VALUE_COLUMNS], "_conflict")
     # Closed versions and rows with a NULL flag never change: they pass through without a
     # shuffle, and only the current versions are joined to the extract.
-    is_cur = F.coalesce(F.col("is_current"), F.lit(False))
-    settled = dim.where(~is_cur).select(*DIM_COLUMNS)
+    # (Not current, NULL flag included, written so that it reaches the scan.)
+    settled = dim.where((F.col("is_current") == F.lit(False)) | F.col("is_current").isNull()
+                        ).select(*DIM_COLUMNS)
     joined = current_rows(dim).join(s, F.col("user_id") == s["_s_user_id"], "left")
 
     applied = F.col("_s_user_id").isNotNull() & ~F.col("_conflict")
