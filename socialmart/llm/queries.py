@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.llm.language import identify_languages, learn_languages
+from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.store import read_table
 
 
@@ -19,3 +20,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     model = learn_languages(documents.where(~held_out()))
     return identify_languages(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, directly or through others."""
+    return near_duplicates(read_table(spark, root, "documents"), NearRule(shingle=3, percent=85))
