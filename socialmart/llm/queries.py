@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from socialmart.llm.language import identify_languages, learn_languages
 from socialmart.llm.near import NearRule, near_duplicates
+from socialmart.llm.passages import RepeatRule, remove_repeats
 from socialmart.llm.store import read_table
 
 
@@ -25,3 +26,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, directly or through others."""
     return near_duplicates(read_table(spark, root, "documents"), NearRule(shingle=3, percent=85))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that occur earlier, as a digest of the words."""
+    kept = remove_repeats(read_table(spark, root, "documents"), RepeatRule(window=20))
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "utf-8"), 256).alias("kept_sha256"))
