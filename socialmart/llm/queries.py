@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.llm.language import identify_languages, learn_languages
 from socialmart.llm.near import NearRule, near_duplicates
+from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
 from socialmart.llm.store import read_table
 
@@ -33,3 +36,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     kept = remove_repeats(read_table(spark, root, "documents"), RepeatRule(window=20))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.encode(words, "utf-8"), 256).alias("kept_sha256"))
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens packed into as few sequences of 2,048 as possible."""
+    return pack(read_table(spark, root, "documents"), tokenizer_file(), Capacity(tokens=2048))

@@ -62,6 +62,17 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of data[start:end] for each pair."""
+    return _run_hashes(_BYTE_VALUES[data], starts, ends, _BYTES)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... for each start, as many as its length, in a row."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
+
+
 @dataclass
 class Words:
     """The words of some texts. Text t has words bounds[t] to bounds[t + 1]; word w is data[starts[w]:ends[w]]."""
@@ -127,5 +138,4 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (cut | ~inside[1:]))
-    hashes = _run_hashes(_BYTE_VALUES[data], starts, ends, _BYTES)
-    return Words(data, starts, ends, np.searchsorted(starts, at), hashes)
+    return Words(data, starts, ends, np.searchsorted(starts, at), byte_hashes(data, starts, ends))
