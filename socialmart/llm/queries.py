@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialmart.llm.language import identify_languages, learn_languages
+from socialmart.llm.language import LanguageModel, identify_languages, learn_languages
+from socialmart.llm.leaks import find_leaks
 from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
@@ -19,11 +20,15 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
+def language_model(documents: DataFrame) -> LanguageModel:
+    """Languages learned from the documents that are not held out."""
+    return learn_languages(documents.where(~held_out()))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from the documents that are not held out."""
     documents = read_table(spark, root, "documents")
-    model = learn_languages(documents.where(~held_out()))
-    return identify_languages(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return identify_languages(documents, language_model(documents)).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +51,8 @@ def tokenizer_file() -> str:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens packed into as few sequences of 2,048 as possible."""
     return pack(read_table(spark, root, "documents"), tokenizer_file(), Capacity(tokens=2048))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, word for word or with other numbers, names and units."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

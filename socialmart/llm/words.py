@@ -127,11 +127,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the letters A to Z folded."""
+    return _LOWER[data]
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Cut texts into words. ``lower`` folds the letters A to Z first."""
     data, at = text_bytes(texts)
     if lower:
-        data = _LOWER[data]
+        data = lowered(data)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     cut = np.zeros(len(data) + 1, bool)
