@@ -12,6 +12,7 @@ from socialmart.llm.leaks import find_leaks
 from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
+from socialmart.llm.sharding import shard_documents
 from socialmart.llm.store import read_table
 
 
@@ -56,3 +57,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or with other numbers, names and units."""
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's shard out of 16 by its id alone, with its slot there."""
+    placed = shard_documents(read_table(spark, root, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
