@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,7 +146,7 @@ def _without(group: pa.Table, words: Words, gone: np.ndarray) -> pa.Table:
     rows = group.num_rows
     removed = np.concatenate([[0], np.cumsum(gone)])[words.bounds]
     texts = group.column("text").combine_chunks().fill_null("")
-    lengths = pa.compute.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(lengths)
     owner = words.owner()
     stops = np.append(words.starts[1:], len(words.data))

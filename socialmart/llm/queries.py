@@ -12,6 +12,7 @@ from socialmart.llm.leaks import find_leaks
 from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
+from socialmart.llm.quality import judge_quality
 from socialmart.llm.sharding import shard_documents
 from socialmart.llm.store import read_table
 
@@ -63,3 +64,8 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard out of 16 by its id alone, with its slot there."""
     placed = shard_documents(read_table(spark, root, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have statistics unlike those of their language and source."""
+    return judge_quality(read_table(spark, root, "documents")).drop("pool")
