@@ -15,6 +15,7 @@ from socialmart.llm.passages import RepeatRule, remove_repeats
 from socialmart.llm.quality import judge_quality
 from socialmart.llm.sharding import shard_documents
 from socialmart.llm.store import read_table
+from socialmart.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -69,3 +70,11 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents have statistics unlike those of their language and source."""
     return judge_quality(read_table(spark, root, "documents")).drop("pool")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is toxic, learned from the labelled documents that are not held out."""
+    documents = read_table(spark, root, "documents")
+    model = learn_toxicity(documents.where(~held_out()), read_table(spark, root, "labels"))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", F.expr("int(score >= 0.3)").alias("predicted"), "passages")

@@ -19,6 +19,8 @@ SLICE_BYTES = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
+_IS_TOKEN = np.zeros(256, bool)
+_IS_TOKEN[48:58] = _IS_TOKEN[97:123] = _IS_TOKEN[128:] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -135,10 +137,18 @@ def lowered(data: np.ndarray) -> np.ndarray:
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Cut texts into words. ``lower`` folds the letters A to Z first."""
     data, at = text_bytes(texts)
-    if lower:
-        data = lowered(data)
+    return _cut(lowered(data) if lower else data, at, _IS_WORD)
+
+
+def word_tokens(texts: pa.Array) -> Words:
+    """Cut texts into folded runs of letters and digits, without punctuation; bytes beyond ASCII count as letters."""
+    data, at = text_bytes(texts)
+    return _cut(lowered(data), at, _IS_TOKEN)
+
+
+def _cut(data: np.ndarray, at: np.ndarray, kind: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = kind[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (cut | ~inside[:-1]))
