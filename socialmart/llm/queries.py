@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from socialmart.llm.language import LanguageModel, identify_languages, learn_languages
 from socialmart.llm.leaks import find_leaks
+from socialmart.llm.licence_texts import LICENCES
+from socialmart.llm.licences import find_licences
 from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
@@ -78,3 +80,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = learn_toxicity(documents.where(~held_out()), read_table(spark, root, "labels"))
     scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", F.expr("int(score >= 0.3)").alias("predicted"), "passages")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence texts and notices inside documents."""
+    return find_licences(read_table(spark, root, "documents"), LICENCES)
