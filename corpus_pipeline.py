@@ -11,11 +11,12 @@ from socialmart.llm.near import near_duplicates
 from socialmart.llm.packing import pack
 from socialmart.llm.passages import remove_repeats
 from socialmart.llm.queries import language_model, tokenizer_file
-from socialmart.llm.store import read_table, written
+from socialmart.llm.store import bound_batches, read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised; texts without a letter go."""
+    bound_batches(spark)
     found = identify_languages(docs, language_model(docs))
     return docs.join(found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 

@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from socialmart.llm.words import slices
 
 UNDETERMINED = "und"
-CLASSES = 256
-ROWS = 512
+CLASSES = 128
+ROWS = 256
 
 
 @lru_cache
 def _letter_classes() -> np.ndarray:
-    """Class of every code point: 0 for what is no letter, else 1 to 255 (letters below U+00FF keep their own)."""
+    """Class of every code point: 0 for what is no letter, 1 to 26 for a to z, and the rest for all other letters in turn."""
     code = np.arange(0x110000)
     letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
-    return np.where(letter, 1 + code % (CLASSES - 1), 0).astype(np.uint8)
+    other = 27 + code % (CLASSES - 27)
+    return np.where(letter, np.where((code >= 97) & (code <= 122), code - 96, other), 0).astype(np.uint8)
 
 
 @lru_cache
@@ -107,7 +108,8 @@ def learn_languages(texts: DataFrame, text: str = "text", lang: str = "lang", pe
     """
     rows = texts.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
     share = rows.groupBy("lang").count().select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share"))
-    rows = rows.join(share, "lang").where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)) < F.col("share"))
+    # One row for each language, like the model itself.
+    rows = rows.join(F.broadcast(share), "lang").where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)) < F.col("share"))
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

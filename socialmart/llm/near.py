@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame, rule: NearRule = NearRule()) -> DataFr
     group = group.join(parted, "pivot", "left_semi").join(sketch, "id")
     apart = (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.group") != F.col("y.group")) & _may_link(rule)
     open_ = written(group.alias("x").join(group.alias("y"), apart, "left_semi"), "apart")
-    open_ = open_.join(_sets(rows_of(texts, "doc_id", open_.select("id")), rule), "id")
+    open_ = open_.join(_sets(written(rows_of(texts, "doc_id", open_.select("id")), "apart-texts"), rule), "id")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     linked = apart & (F.col("x.group") < F.col("y.group")) & (100 * common >= rule.percent * (F.col("x.n") + F.col("y.n") - common))
     more = open_.alias("x").join(open_.alias("y"), linked).select(F.col("x.group").alias("a"), F.col("y.group").alias("b")).distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from socialmart.llm.words import Words, split_words
 
-BUCKET_BYTES = 3 << 19
+BUCKET_BYTES = 3 << 18
 FIRST_CODE, CODES = 0x10000, 1 << 20
 
 

@@ -11,7 +11,7 @@ import tiktoken
 
 from socialmart.llm.words import SEPARATORS, byte_hashes, ranges, text_bytes
 
-SLOTS, MOST_IDS = 1 << 21, 1 << 24
+SLOTS, MOST_IDS = 1 << 20, 1 << 22
 #: Where byte-level BPE cuts a text before merging.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: First bytes of white space beyond ASCII in UTF-8.

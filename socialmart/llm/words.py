@@ -15,7 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SEPARATORS = bytes([32, 9, 10, 11, 12, 13])
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
+KEPT_POWERS = 1 << 20
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(SEPARATORS)] = False
@@ -43,11 +44,11 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * SLICE_BYTES)
+            size = 1 << (n - 1).bit_length()
             up, down = np.full(size, self.base, np.uint64), np.full(size, self.inverse, np.uint64)
             up[0] = down[0] = 1
             up, down = np.cumprod(up), np.cumprod(down)
-            if size > 2 * SLICE_BYTES:  # a single very long text: do not keep tables of its size
+            if size > KEPT_POWERS:  # a single very long text: do not keep tables of its size
                 return up[:n], down[:n]
             self.up, self.down = up, down
         return self.up[:n], self.down[:n]
