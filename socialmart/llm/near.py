@@ -192,8 +192,9 @@ def near_duplicates(documents: DataFrame, rule: NearRule = NearRule()) -> DataFr
     open_ = open_.join(_sets(written(rows_of(texts, "doc_id", open_.select("id")), "apart-texts"), rule), "id")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     linked = apart & (F.col("x.group") < F.col("y.group")) & (100 * common >= rule.percent * (F.col("x.n") + F.col("y.n") - common))
-    more = open_.alias("x").join(open_.alias("y"), linked).select(F.col("x.group").alias("a"), F.col("y.group").alias("b")).distinct()
-    reached = components(reached.toDF("a", "b").unionByName(more))
+    more = written(open_.alias("x").join(open_.alias("y"), linked).select(F.col("x.group").alias("a"), F.col("y.group").alias("b")).distinct(), "links-between")
+    if not more.isEmpty():
+        reached = components(reached.toDF("a", "b").unionByName(more))
 
     out = signed.select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")).join(reached.withColumnRenamed("node", "class_id"), "class_id", "left")
     out = out.select("doc_id", "n_shingles", F.coalesce("component_id", "class_id").alias("component_id"))
