@@ -166,47 +166,26 @@ def _activity_rows(activities: Sequence[Activity], coded: bool = False) -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_activity_counts(activities: Sequence[Activity], error: float = 0.05,
-                           exact_below: int = 100, max_heavy: int = 100_000) -> DataFrame:
-    """Per-actor distinct counts, sketched for heavy actors and exact for the rest.
-
-    A row count per (activity, actor), combined map-side, splits the actors. Heavy
-    actors, those with at least ``max(exact_below, rows / max_heavy)`` rows, number at
-    most ``max_heavy``, so their list is broadcast (a proven size bound) and splitting the
-    rows needs no shuffle, however hot an actor is. Heavy actors are summarised with
-    HyperLogLog++ sketches (``approx_count_distinct``) at a relative standard deviation of
-    ``error / 2.5``, so about 99% of estimates fall within ``error``; only fixed-size
-    sketches are shuffled for them, never their raw ids. All other actors are counted
-    exactly through the usual repeat removal. A heavy actor whose estimate lands near
-    ``exact_below`` is recounted exactly, so every count below it is exact.
+def approx_activity_counts(activities: Sequence[Activity], log_size: int = 12) -> DataFrame:
+    """Per-actor distinct counts from theta sketches of ``2 ** log_size`` values.
+
+    Every actor is counted in the same way, whatever the table's size: exactly while the
+    sketch holds all ids, and beyond that with a standard error near ``2 ** (-log_size / 2)``.
+    Sketches are made before the shuffle, so an actor's raw ids are never moved.
     """
-    rows = _activity_rows(activities, coded=True)
-    keys = ["activity", "actor"]
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = sizes.agg(F.sum("_rows")).first()[0] or 0
-    cut = max(exact_below, -(-total // max_heavy))
-    heavy = F.broadcast(sizes.where(F.col("_rows") >= cut).select(*keys))
-    light_rows = rows.join(heavy, keys, "left_anti")
-    heavy_rows = rows.join(heavy, keys, "left_semi")
-    rsd = error / 2.5
-    est = heavy_rows.groupBy(*keys).agg(
-        F.approx_count_distinct("id", rsd).cast("bigint").alias("n"))
-    margin = int(exact_below * (1 + 4 * rsd)) + 1
-    recount = F.broadcast(est.where(F.col("n") < margin).select(*keys))
-    exact_rows = light_rows.unionByName(heavy_rows.join(recount, keys, "left_semi"))
-    exact = exact_rows.distinct().groupBy(*keys).agg(F.count("*").alias("n"))
-    merged = est.join(recount, keys, "left_anti").unionByName(exact)
+    counts = (_activity_rows(activities, coded=True).groupBy("activity", "actor")
+              .agg(F.theta_sketch_estimate(F.theta_sketch_agg("id", log_size)).alias("n")))
     aggs = [F.sum(F.when(F.col("activity") == F.lit(i).cast("tinyint"), F.col("n"))
                   .otherwise(0)).cast("bigint").alias(a.total_column)
             for i, a in enumerate(activities)]
-    return merged.groupBy("actor").agg(*aggs).withColumnRenamed("actor", "user_id")
+    return counts.groupBy("actor").agg(*aggs).withColumnRenamed("actor", "user_id")
 
 
 def engagement_approx(dim: DataFrame, activities: Sequence[Activity],
-                      as_of: datetime | date | str, error: float = 0.05,
+                      as_of: datetime | date | str, log_size: int = 12,
                       weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> DataFrame:
     """``user_engagement`` with sketched distinct counts for very large activity tables."""
-    counts = approx_activity_counts(activities, error)
+    counts = approx_activity_counts(activities, log_size)
     totals = [a.total_column for a in activities]
     users = current_rows(dim).select(*USER_KEY)
     summary = (users.join(counts, "user_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,8 @@ def utc_day(c: Column) -> Column:
 def normalized_event_type(c: Column) -> Column:
     """Fold raw variants of an event type: surrounding white space trimmed, letters in
     lower case, hyphens and inner blanks as underscores; blank becomes NULL."""
-    folded = F.regexp_replace(F.lower(F.trim(c)), r"[\s\-]+", "_")
+    bare = F.regexp_replace(F.lower(c), r"^\s+|\s+$", "")
+    folded = F.regexp_replace(bare, r"[\s\-]+", "_")
     return F.when(folded == "", F.lit(None)).otherwise(folded)
 
 
@@ -39,3 +40,68 @@ def daily_activity(events: DataFrame) -> DataFrame:
     return tagged.groupBy(*keys).agg(
         F.count_if(F.col("kind") == 0).cast("bigint").alias("events"),
         F.count_if(F.col("kind") == 1).cast("bigint").alias("users"))
+
+
+def sessions(events: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each user's visits: events that follow one another within ``pause_minutes``.
+
+    One row per visit with its first and last time, distinct events and distinct posts.
+    Events without an id, user or time are left out. A user's events are put in order day
+    by day, and only one row per user and day carries a visit over midnight, so a user with
+    a large share of all events does not hold up one task.
+    """
+    rows = (events.select("id", "user_id", "target_id", "created_at").dropna(subset=["id", "user_id", "created_at"])
+            .withColumn("_day", utc_day(F.col("created_at"))))
+    day = Window.partitionBy("user_id", "_day")
+    days = Window.partitionBy("user_id").orderBy("_day")
+    micros = F.lit(pause_minutes * 60_000_000)
+
+    def starts(time: Column, before: Column) -> Column:
+        return before.isNull() | (F.unix_micros(time) - F.unix_micros(before) > micros)
+
+    ends = rows.groupBy("user_id", "_day").agg(F.max("created_at").alias("_last"))
+    ends = ends.select("user_id", "_day", F.lag("_last").over(days).alias("_earlier"))
+    times = rows.select("user_id", "_day", "created_at").distinct().join(ends, ["user_id", "_day"])
+    before = F.coalesce(F.lag("created_at").over(day.orderBy("created_at")), F.col("_earlier"))
+    opened = times.withColumn("_start", F.when(starts(F.col("created_at"), before), F.col("created_at")))
+    # The visit still open when a day begins is the last one that started on an earlier day.
+    carried = opened.groupBy("user_id", "_day").agg(F.max("_start").alias("_latest"))
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    carried = carried.select("user_id", "_day", F.max("_latest").over(earlier).alias("_carried"))
+    own = F.max("_start").over(day.orderBy("created_at").rowsBetween(Window.unboundedPreceding, 0))
+    placed = (opened.withColumn("_own", own).join(carried, ["user_id", "_day"])
+              .select("user_id", "created_at", F.coalesce("_own", "_carried").alias("session_start")))
+    return (rows.join(placed, ["user_id", "created_at"]).groupBy("user_id", "session_start")
+            .agg(F.max("created_at").alias("session_end"), F.count_distinct("id").alias("events"),
+                 F.count_distinct("target_id").alias("posts")))
+
+
+_MEMBERS = ("device", "app_version", "session", "ms", "query")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+                "columnNameOfCorruptRecord": "_broken"}
+
+
+def typed_metadata(events: DataFrame) -> DataFrame:
+    """Every event with its metadata's members as columns, and the text's ``state``.
+
+    ``state`` is ``missing`` for no text, ``ok`` for exactly one JSON object and else
+    ``malformed``; members are read from ``ok`` texts only. The parser stops at the end of a
+    value, so the text is parsed inside an object and inside an array: text that follows the
+    value breaks at least one of them.
+    """
+    fields = ", ".join(f"{m} string" for m in _MEMBERS)
+    text = F.col("metadata")
+    inner = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
+                        f"v struct<{fields}>, _broken string", _STRICT_JSON)
+    listed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")),
+                         f"v array<struct<{fields}>>, _broken string", _STRICT_JSON)
+    parsed = events.withColumns({"_one": inner, "_list": listed})
+    sound = (F.col("_one._broken").isNull() & F.col("_one.v").isNotNull()
+             & F.col("_list._broken").isNull() & (F.size("_list.v") == 1))
+    state = (F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("missing"))
+             .when(F.coalesce(sound, F.lit(False)), F.lit("ok")).otherwise(F.lit("malformed")))
+    parsed = parsed.withColumn("state", state)
+    members = {m: F.when(F.col("state") == "ok", F.col(f"_one.v.{m}")) for m in _MEMBERS}
+    members["ms"] = members["ms"].try_cast("bigint")
+    return parsed.select("id", "event_type", "user_id", "target_id", "created_at", "state",
+                         *[c.alias(m) for m, c in members.items()], "metadata")

@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from socialmart.schemas import ACTOR_COLUMN
 
 
@@ -74,6 +73,8 @@ def kth_smallest(df: DataFrame, key: str, k: int, accuracy: int = 100_000,
             if c["lt"] < k - below <= c["lt"] + c["inside"]:
                 break
             eps *= 4
+        if lo == hi:
+            return lo
         if c["inside"] >= remaining:
             break
         below += c["lt"]
@@ -92,14 +93,12 @@ def lower_median(df: DataFrame, key: str = "id") -> int | None:
 
 
 def orphan_activity(tables: Mapping[str, DataFrame], dim: DataFrame,
-                    actors: Mapping[str, str] = ACTOR_COLUMN,
-                    hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                    actors: Mapping[str, str] = ACTOR_COLUMN) -> DataFrame:
     """Activity rows no current or past user can own, with the first reason that applies.
 
     ``null_id`` (id NULL), ``null_actor`` (actor NULL), ``unknown_actor`` (actor equal to no
-    ``user_id`` of any dimension version). Repeats are kept. The check is one left join
-    from the activity rows to the distinct known user ids; the rows of actors with at
-    least ``hot_rows`` rows are salted over many tasks (``skew.salted_join``).
+    ``user_id`` of any dimension version). Repeats are kept. Rows with a NULL are labelled
+    where they are read; only the others are compared with the known users.
     """
     tagged = None
     for name, df in tables.items():
@@ -107,12 +106,9 @@ def orphan_activity(tables: Mapping[str, DataFrame], dim: DataFrame,
                          F.col(actors[name]).cast("bigint").alias("actor"),
                          F.col("created_at"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    known = (dim.select(F.col("user_id").alias("_known_id")).where(F.col("_known_id").isNotNull())
-             .distinct())
-    joined = salted_join(tagged, known, "actor", "_known_id", how="left",
-                         salt_by=("source", "id", "created_at"), min_rows=hot_rows)
-    reason = (F.when(F.col("id").isNull(), F.lit("null_id"))
-              .when(F.col("actor").isNull(), F.lit("null_actor"))
-              .when(F.col("_known_id").isNull(), F.lit("unknown_actor")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("source", "id", "actor", "created_at", "reason"))
+    known = dim.select(F.col("user_id").alias("actor")).where(F.col("actor").isNotNull())
+    keyless = F.col("id").isNull() | F.col("actor").isNull()
+    reason = F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("null_actor"))
+    return (tagged.where(keyless).withColumn("reason", reason)
+            .unionByName(tagged.where(~keyless).join(known, "actor", "left_anti")
+                         .withColumn("reason", F.lit("unknown_actor"))))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialmart.functions.columns import changed
-from socialmart.operators.skew import DEFAULT_HOT_ROWS, salted_join
 from socialmart.schemas import TRACKED
 
 _VALUES = ("username", "display_name", "created_at")
@@ -21,8 +20,7 @@ def _far_future():
 
 
 def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "author_id",
-                           id_col: str = "id", time_col: str = "created_at",
-                           hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+                           id_col: str = "id", time_col: str = "created_at") -> DataFrame:
     """Attribute each activity row to the user version valid when it was created.
 
     One row per distinct (id, actor, time) with all three non-NULL. The version is the
@@ -30,36 +28,27 @@ def activity_as_of_version(dim: DataFrame, activity: DataFrame, actor: str = "au
     among several, the latest ``from_date`` then the smallest id wins. Rows with no such
     version (before the first one, or an unknown user) get NULLs.
 
-    This is a range join expressed as an equi-join on the user key with the interval as
-    a residual condition, so each row meets only its own user's few versions. A prolific
-    author (at least ``hot_rows`` rows) is spread over many tasks by salting; the pick
-    of the best version groups by the salt too, so it needs no further shuffle.
+    A user's few versions travel as one array, so each activity row meets one row and picks
+    its version there. No step after the join needs a user's rows together, which lets
+    adaptive execution split the rows of a prolific author over tasks.
     """
     keys = (activity.select(F.col(id_col).alias("post_id"), F.col(actor).alias("author_id"),
                             F.col(time_col).alias("created_at"))
             .where(F.col("post_id").isNotNull() & F.col("author_id").isNotNull()
                    & F.col("created_at").isNotNull())
             .distinct())
-    v = dim.select(F.col("user_id").alias("_uid"), F.col("id").alias("_vid"),
-                   F.col("username").alias("_un"), F.col("display_name").alias("_dn"),
-                   F.col("from_date").alias("_from"), F.col("to_date").alias("_to"))
-
-    def valid(k, ver):
-        return ((ver["_from"] <= k["created_at"])
-                & (ver["_to"].isNull() | (k["created_at"] < ver["_to"])))
-
-    joined = salted_join(keys, v, "author_id", "_uid", how="left",
-                         salt_by=("post_id", "created_at"), min_rows=hot_rows,
-                         extra_condition=valid)
-    # Preference: latest from_date, then smallest id; a missing version sorts last.
-    pick = F.struct(F.col("_from").alias("f"), (-F.col("_vid")).alias("nid"),
-                    F.col("_vid").alias("vid"), F.col("_un").alias("un"),
-                    F.col("_dn").alias("dn"))
-    best = (joined.groupBy("post_id", "author_id", "created_at", "_salt")
-            .agg(F.max(pick).alias("b")))
+    # In order of preference: latest from_date, then smallest id.
+    version = F.struct(F.col("from_date").alias("since"), (-F.col("id")).alias("order"),
+                       F.col("id"), F.col("username"), F.col("display_name"),
+                       F.col("to_date").alias("until"))
+    versions = (dim.where(F.col("user_id").isNotNull()).groupBy(F.col("user_id").alias("author_id"))
+                .agg(F.collect_list(version).alias("_versions")))
+    valid = F.filter("_versions", lambda v: (v["since"] <= F.col("created_at"))
+                     & (v["until"].isNull() | (F.col("created_at") < v["until"])))
+    best = keys.join(versions, "author_id", "left").withColumn("_best", F.array_max(valid))
     return best.select("post_id", "author_id", "created_at",
-                       F.col("b.vid").alias("version_id"), F.col("b.un").alias("username"),
-                       F.col("b.dn").alias("display_name"))
+                       F.col("_best.id").alias("version_id"), F.col("_best.username"),
+                       F.col("_best.display_name"))
 
 
 def scd2_integrity_check(dim: DataFrame) -> DataFrame:

@@ -333,23 +333,23 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
     history ``dim`` at load time ``as_of``; see the module notes for the rules.
 
     With ``close_missing`` the current versions of users absent from the extract are
-    closed too (a quarantined key counts as present) and an empty extract is refused.
+    closed too (a quarantined key counts as present) and an extract without any key is refused.
     Raises ``MergeRejected`` when ``as_of`` is earlier than the latest ``from_date``.
     """
     base, latest_from = history_bounds(dim)
     check_as_of(as_of, latest_from)
-    if close_missing and staged.isEmpty():
-        raise MergeRejected("refusing to close every user on an empty extract")
+    if close_missing and staged.where(F.col("user_id").isNotNull()).isEmpty():
+        raise MergeRejected("refusing to close every user on an extract without users")
 
     per_user = staged_by_user(staged)
     s = per_user.select(F.col("user_id").alias("_s_user_id"),
                         *[F.col(c).alias(f"_s_{c}") for c in VALUE_COLUMNS], "_conflict")
-    # Closed versions and rows with a NULL flag never change: they pass through without a
-    # shuffle, and only the current versions are joined to the extract.
+    # Closed versions, rows with a NULL flag and rows without a user never change: they pass
+    # through without a shuffle, and only the current versions of users are joined to the extract.
     # (Not current, NULL flag included, written so that it reaches the scan.)
     settled = dim.where((F.col("is_current") == F.lit(False)) | F.col("is_current").isNull()
-                        ).select(*DIM_COLUMNS)
-    joined = current_rows(dim).join(s, F.col("user_id") == s["_s_user_id"], "left")
+                        | F.col("user_id").isNull()).select(*DIM_COLUMNS)
+    joined = current_rows(dim).where(F.col("user_id").isNotNull()).join(s, F.col("user_id") == s["_s_user_id"], "left")
 
     applied = F.col("_s_user_id").isNotNull() & ~F.col("_conflict")
     old = {c: F.col(c) for c in tracked}

@@ -88,9 +88,11 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
 
 def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
                    key: str = "id", initial_mark: int | None = None,
-                   run: str | None = None) -> tuple[DataFrame, int]:
+                   run: str | None = None, upto: int | None = None) -> tuple[DataFrame, int]:
     """Append only the source rows whose ``key`` is above the stored high-water mark.
 
+    ``upto`` leaves rows with a larger ``key`` for a later load.
+
     The mark is read from the warehouse (``initial_mark`` the first time; without either,
     everything with a non-NULL key is new). The new mark, the largest key appended, is
     stored only after the append has committed, and never moves backwards.
@@ -114,6 +116,8 @@ def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table:
         else:
             mark = int(started)
     fresh = incremental_rows(src, mark, key)
+    if upto is not None:
+        fresh = fresh.where(F.col(key) <= upto)
     new_mark = high_water_mark(fresh, mark, key)
     if run is not None:
         wh.write_batch(fresh, table, f"run-{run}")

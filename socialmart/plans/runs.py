@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, weighted_score
 from socialmart.operators import engagement as eng
-from socialmart.operators import facts, history, scd2
+from socialmart.operators import events, facts, history, scd2
+from socialmart.operators.retention import user_retention as retention
 from socialmart.plans import jobs
 from socialmart.schemas import (
     APP_EVENTS, COMMENTS, DIM_USERS, LIKES, POSTS, STG_USERS, USER_SNAPSHOTS, conform,
 )
-from socialmart.session import new_run_dir, use_utc
+from socialmart.session import new_run_dir, stamp, use_utc
 from socialmart.sources.files import read_source_table
 from socialmart.sources.jdbc import RangeSplit
 from socialmart.sources.warehouse import Warehouse
@@ -125,10 +126,10 @@ def engagement_top_k(spark: SparkSession, source_root: str, k: int = 100,
 
 
 def engagement_approx(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD,
-                      error: float = 0.05) -> DataFrame:
-    """Engagement scores from sketched distinct counts (exact below 100 per user)."""
+                      log_size: int = 12) -> DataFrame:
+    """Engagement scores from sketched distinct counts (exact below 4,096 per user)."""
     return eng.engagement_approx(source_table(spark, source_root, "dim_users"),
-                                 source_activities(spark, source_root), as_of, error)
+                                 source_activities(spark, source_root), as_of, log_size)
 
 
 def run_timestamp(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD) -> DataFrame:
@@ -473,7 +474,8 @@ def streaming_scd2_merge(spark: SparkSession, source_root: str) -> DataFrame:
 
     wh = _warehouse(spark, "streaming_scd2_merge")
     jobs.seed_table(spark, source_root, wh, "dim_users")
-    return run(_stream(spark, source_root, "user_snapshots"), wh, f"{wh.root}/_checkpoints/users")
+    return run(_stream(spark, source_root, "user_snapshots"), wh, f"{wh.root}/_checkpoints/users",
+               input_complete=True)
 
 
 def streaming_refresh(spark: SparkSession, source_root: str) -> DataFrame:
@@ -484,4 +486,39 @@ def streaming_refresh(spark: SparkSession, source_root: str) -> DataFrame:
     jobs.seed_table(spark, source_root, wh, "dim_users")
     streams = {t: _stream(spark, source_root, t)
                for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
-    return run(streams, wh, f"{wh.root}/_checkpoints/refresh")
+    return run(streams, wh, f"{wh.root}/_checkpoints/refresh", input_complete=True)
+
+
+def engagement_incremental(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD,
+                           first_load: Instant = FIRST_LOAD) -> DataFrame:
+    """Scores after two loads of new activity only: stored per-actor counts cover the rows up to
+    the median id, and are then advanced by the rest; returns the stored scores."""
+    wh = _warehouse(spark, "engagement_incremental")
+    jobs.seed_table(spark, source_root, wh, "dim_users")
+    middle = {t: facts.lower_median(source_table(spark, source_root, t)) for t in jobs.SCORED_TABLES}
+    for load, limits in ((first_load, middle), (as_of, dict.fromkeys(middle))):
+        for table, upto in limits.items():
+            wh.create(table)
+            jobs.load_increment(spark, source_root, wh, table, run=stamp(load), upto=upto)
+        jobs.rebuild_engagement(wh, load, incremental=True)
+    return jobs.read_engagement(wh)
+
+
+def event_sessions(spark: SparkSession, source_root: str, pause_minutes: int = 30) -> DataFrame:
+    """Each user's visits, separated by pauses of more than half an hour."""
+    return events.sessions(source_table(spark, source_root, "app_events"), pause_minutes)
+
+
+def event_metadata(spark: SparkSession, source_root: str) -> DataFrame:
+    """App events with their metadata as typed columns; malformed rows are also stored apart."""
+    wh = _warehouse(spark, "event_metadata")
+    typed = events.typed_metadata(source_table(spark, source_root, "app_events"))
+    columns = ["id", "event_type", "user_id", "target_id", "metadata", "created_at"]
+    wh.overwrite(typed.where("state = 'malformed'").select(columns), "malformed_events", label="run")
+    return typed.drop("metadata")
+
+
+def user_retention(spark: SparkSession, source_root: str) -> DataFrame:
+    """Per sign-up month, the share of users still active in every later month."""
+    tables = {t: source_table(spark, source_root, t) for t in ("posts", "comments", "likes", "app_events")}
+    return retention(source_table(spark, source_root, "dim_users"), tables)

@@ -92,7 +92,11 @@ def _strict_cast(c: Column, src: T.DataType, dst: T.DataType, name: str) -> Colu
     # try_cast yields NULL where the value does not fit; compare with the input to fail loudly
     # instead of silently changing data.
     casted = c.try_cast(dst)
-    return F.when(c.isNotNull() & casted.isNull(), F.raise_error(
+    lost = casted.isNull()
+    if not isinstance(src, T.StringType):
+        # A cast may also round or cut; a text may state one value in several ways.
+        lost = lost | ~casted.try_cast(src).eqNullSafe(c)
+    return F.when(c.isNotNull() & lost, F.raise_error(
         F.lit(f"value of column {name} does not fit {dst.simpleString()}"))).otherwise(casted)
 
 

@@ -2,8 +2,8 @@
 
 A day's extract may arrive over several micro-batches, so arriving rows are first
 added to a stored buffer of pending extract rows. A day is complete once rows of a later
-day have arrived, or when the stream has processed everything available (``flush``);
-complete days are merged in ascending ``as_of`` order with the batch merge's rules.
+day have arrived, or when the caller states that the input is complete (``flush``). Until
+then it stays pending, so an extract may also arrive over several runs. Complete days are merged in ascending ``as_of`` order with the batch merge's rules.
 Rows of a day at or before the last merged day (a late or repeated extract) are refused
 and stored in ``rejected_extracts`` with reason ``out_of_order``.
 
@@ -103,18 +103,23 @@ def apply_extract_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> list[
 
 
 def flush(wh: Warehouse) -> list[str]:
-    """Merge every buffered day: called once all available input has been processed."""
+    """Merge every buffered day: called once all rows of these days have arrived."""
     if not wh.exists(PENDING):
         return []
     return apply_complete_days(wh, wh.read(PENDING), flush=True)
 
 
-def streaming_scd2_merge(stream: DataFrame, wh: Warehouse, checkpoint: str) -> DataFrame:
+def streaming_scd2_merge(stream: DataFrame, wh: Warehouse, checkpoint: str,
+                         input_complete: bool = False) -> DataFrame:
     """Apply streamed user extracts to ``wh``'s history until the available input is
-    processed, then merge the days still buffered; returns the stored history."""
+    processed; returns the stored history.
+
+    The newest day stays pending, since more of its rows may come, unless ``input_complete``
+    says that none will."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_extract_batch(wh, batch, batch_id)
 
     run_available(stream.writeStream.foreachBatch(on_batch), checkpoint)
-    flush(wh)
+    if input_complete:
+        flush(wh)
     return wh.read("dim_users")

@@ -52,9 +52,10 @@ def refresh_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
 
 def streaming_refresh(streams: Mapping[str, DataFrame], wh: Warehouse,
-                      checkpoint: str) -> DataFrame:
+                      checkpoint: str, input_complete: bool = False) -> DataFrame:
     """Run the refresh over every available micro-batch; returns the stored scores in
-    score order. ``streams`` maps source table names to their streams."""
+    score order. ``streams`` maps source table names to their streams. The newest user
+    extract stays pending unless ``input_complete`` says that all its rows have arrived."""
     for table in FACT_TABLES:
         wh.create(table)
 
@@ -62,8 +63,7 @@ def streaming_refresh(streams: Mapping[str, DataFrame], wh: Warehouse,
         refresh_batch(wh, batch, batch_id)
 
     run_available(tagged_stream(streams).writeStream.foreachBatch(on_batch), checkpoint)
-    # The input is drained: the latest buffered extract is complete too.
-    if flush(wh):
+    if input_complete and flush(wh):
         jobs.rebuild_engagement(wh, applied_days(wh)[-1])
     if not wh.exists(jobs.ENGAGEMENT_TABLE):
         # No extract has arrived yet, so there is no load time to score at.

@@ -63,9 +63,9 @@ def test_approximate_scores_are_exact_for_small_counts(spark):
 
 def test_approximate_counts_hold_the_error_target(spark):
     # One heavy actor per size, each with many repeated rows.
-    ids = spark.range(0, 60_000).select(
+    ids = spark.range(0, 600_000).select(
         (F.col("id") % 40).alias("user_id"), F.col("id").alias("id"))
-    sized = ids.where(F.col("id") < (F.col("user_id") + 1) * 1500)
+    sized = ids.where(F.col("id") < (F.col("user_id") + 1) * 15_000)
     likes = sized.select("id", "user_id", F.lit(1).cast("bigint").alias("post_id"),
                          F.lit(None).cast("timestamp").alias("created_at"))
     likes = likes.unionAll(likes)

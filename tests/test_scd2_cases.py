@@ -174,3 +174,10 @@ def test_history_built_from_clean_extracts_passes_the_integrity_check(spark, day
     for a, b in zip(rows, rows[1:]):
         if a["user_id"] == b["user_id"]:
             assert a["to_date"] == b["from_date"] and not a["is_current"]
+
+
+def test_an_extract_without_users_closes_nobody(spark):
+    held = spark.createDataFrame([], DIM_USERS)
+    keyless = spark.createDataFrame([(None, "x", "X", None)], STG_USERS)
+    with pytest.raises(scd2.MergeRejected):
+        scd2.close_deleted_users(held, keyless, "2024-05-01T00:00:00Z")

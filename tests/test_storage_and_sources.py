@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from socialmart.operators import facts
 from socialmart.plans import jobs, runs
@@ -139,3 +140,13 @@ def test_kth_smallest_is_exact(spark, n, k):
     if k <= len(vals):
         assert facts.kth_smallest(df, "x", k, small=1_000) == vals[k - 1]
     assert facts.lower_median(df, "x") == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_conform_refuses_values_that_a_cast_would_change(spark):
+    from socialmart.schemas import conform
+
+    target = StructType([StructField("v", LongType())])
+    for text in ("1.7D", "timestamp'2024-05-01 00:00:00.5'"):
+        with pytest.raises(Exception, match="does not fit"):
+            conform(spark.sql(f"SELECT {text} AS v"), target).collect()
+    assert conform(spark.sql("SELECT 2.0D AS v"), target).collect()[0][0] == 2

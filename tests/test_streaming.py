@@ -86,7 +86,8 @@ def test_streamed_history_equals_replay_and_refuses_late_days(spark, odd):
     ckpt = f"{wh.root}/_ckpt"
     for i, day in enumerate(days):
         _write_file(snaps.where(F.col("as_of") == F.lit(day)), os.path.join(src, f"d{i}.parquet"))
-        streaming_scd2_merge(read_stream(spark, tmp, "user_snapshots", USER_SNAPSHOTS), wh, ckpt)
+        streaming_scd2_merge(read_stream(spark, tmp, "user_snapshots", USER_SNAPSHOTS), wh, ckpt,
+                             input_complete=day == days[-1])
     replay = runs.scd2_replay(spark, odd)
     cols = [c for c in DIM_USERS.fieldNames() if c != "id"]
     assert _pdf(wh.read("dim_users").select(cols)) == _pdf(replay.select(cols))
@@ -121,13 +122,31 @@ def test_a_day_split_over_batches_is_merged_once_complete(spark, odd):
     wh = Warehouse(spark, new_run_dir(spark, "test-stream-split"))
     jobs.seed_table(spark, odd, wh, "dim_users")
     stream = read_stream(spark, tmp, "user_snapshots", USER_SNAPSHOTS, max_files_per_trigger=1)
-    got = streaming_scd2_merge(stream, wh, f"{wh.root}/_ckpt")
+    got = streaming_scd2_merge(stream, wh, f"{wh.root}/_ckpt", input_complete=True)
     replay = runs.scd2_replay(spark, odd)
     cols = [c for c in DIM_USERS.fieldNames() if c != "id"]
     assert _pdf(got.select(cols)) == _pdf(replay.select(cols))
     assert not wh.exists(REJECTED)
 
 
+def test_a_day_split_over_runs_loses_no_user(spark, odd):
+    snaps = read_source_table(spark, odd, "user_snapshots", USER_SNAPSHOTS)
+    day = jobs.extract_days(snaps)[0]
+    rows = snaps.where(F.col("as_of") == F.lit(day))
+    tmp = tempfile.mkdtemp(prefix="stream-runs-")
+    src = os.path.join(tmp, "user_snapshots.parquet")
+    wh = Warehouse(spark, new_run_dir(spark, "test-stream-runs"))
+    jobs.seed_table(spark, odd, wh, "dim_users")
+    half = F.coalesce(F.pmod(F.col("id"), F.lit(2)), F.lit(0))
+    for i in (0, 1):
+        _write_file(rows.where(half == i), os.path.join(src, f"part{i}.parquet"))
+        got = streaming_scd2_merge(read_stream(spark, tmp, "user_snapshots", USER_SNAPSHOTS), wh,
+                                   f"{wh.root}/_ckpt", input_complete=i == 1)
+    cols = [c for c in DIM_USERS.fieldNames() if c != "id"]
+    assert _pdf(got.select(cols)) == _pdf(runs.scd2_merge(spark, odd, as_of=day).select(cols))
+    assert not wh.exists(REJECTED)
+
+
 def test_streaming_refresh_over_many_batches(spark, sf0001):
     from socialmart.streaming.refresh import streaming_refresh
 
@@ -143,7 +162,7 @@ def test_streaming_refresh_over_many_batches(spark, sf0001):
                for t in ("user_snapshots", "comments", "app_events", "likes", "posts")}
     wh = Warehouse(spark, new_run_dir(spark, "test-stream-refresh"))
     jobs.seed_table(spark, sf0001, wh, "dim_users")
-    got = streaming_refresh(streams, wh, f"{wh.root}/_ckpt")
+    got = streaming_refresh(streams, wh, f"{wh.root}/_ckpt", input_complete=True)
     replay = runs.scd2_replay(spark, sf0001)
     want = eng.user_engagement(replay, runs.source_activities(spark, sf0001), runs.LAST_LOAD,
                                ordered=False)
