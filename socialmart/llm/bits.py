@@ -33,8 +33,8 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def rows_of(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose long ``key`` is in the only column of ``ids``; most others never reach the shuffle."""
+def rows_near(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose long ``key`` is in the only column of ``ids``, and few others; nothing is shuffled."""
     (name,) = ids.columns
     hashed = ids.select(F.xxhash64(name).alias("h"))
     table = bit_table(hashed, "h")
@@ -43,5 +43,9 @@ def rows_of(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(in_table(table, batch.column("_h").to_numpy()))).drop_columns(["_h"])
 
-    near = df.withColumn("_h", F.xxhash64(key)).mapInArrow(keep, df.schema)
-    return near.join(ids.withColumnRenamed(name, key).distinct(), key, "left_semi")
+    return df.withColumn("_h", F.xxhash64(key)).mapInArrow(keep, df.schema)
+
+
+def rows_of(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose long ``key`` is in the only column of ``ids``; most others never reach the shuffle."""
+    return rows_near(df, key, ids).join(ids.toDF(key).distinct(), key, "left_semi")

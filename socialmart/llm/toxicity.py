@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.llm.bits import rows_of
+from socialmart.llm.bits import rows_near
 from socialmart.llm.store import written
 from socialmart.llm.words import Words, byte_hashes, mix, slices, word_tokens
 
@@ -142,10 +142,11 @@ def _level(evidence: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(4 * np.log1p(evidence)), LEVELS - 1).astype(np.int64)
 
 
-def _one_of_copies(texts: DataFrame, prints: int = 3) -> DataFrame:
-    """Leave out near copies of other texts, whose words would pass for independent evidence.
+def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 3) -> DataFrame:
+    """Labelled texts without near copies of others, whose words would pass for independent evidence.
 
-    A text stays if no text with a smaller id shares one of its least shingle hashes.
+    A text stays if no labelled text with a smaller id shares one of its least shingle hashes. Copies are
+    told by these hashes alone, so only the texts that stay are shuffled, once, to meet their labels.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,10 +159,13 @@ def _one_of_copies(texts: DataFrame, prints: int = 3) -> DataFrame:
                     least = np.minimum.reduceat(mix(hashes + np.uint64(k)), np.searchsorted(owner, own))
                     yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(least.view(np.int64))], ["doc_id", "print"])
 
-    signed = texts.select("doc_id", "text").mapInArrow(sign, "doc_id long, print long")
+    ids = known.select("doc_id").distinct()
+    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, print long").join(ids, "doc_id", "left_semi")
+    signed = written(signed, "labelled-prints")
     first = signed.groupBy("print").agg(F.min("doc_id").alias("first"))
     copies = signed.join(first, "print").where("doc_id > first").select("doc_id").distinct()
-    return written(texts.join(copies, "doc_id", "left_anti"), "distinct-labelled")
+    chosen = written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
+    return written(rows_near(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id"), "distinct-labelled")
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = ToxicRule()) -> ToxicModel:
@@ -172,7 +176,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    texts = _one_of_copies(written(rows_of(texts, "doc_id", known.select("doc_id")).join(known, "doc_id"), "labelled"))
+    texts = _one_of_copies(texts, known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, TOKENS), np.int64)
