@@ -3,11 +3,15 @@
 
 Commands:
 
-* ``daily-refresh --source DIR --warehouse DIR --as-of TIME [--load append|once|increment]``
+* ``daily-refresh --source DIR|JDBC-URL --warehouse DIR --as-of TIME [--load append|once|increment]``
 * ``replay --source DIR --warehouse DIR``
 * ``replicate --source DIR --warehouse DIR --table NAME [--target NAME]``
 * ``create-tables --warehouse DIR [--replace]``
 
+``daily-refresh`` reads a folder of Parquet extracts or, from a ``jdbc:`` URL, the database
+itself; ``--properties FILE`` names a JSON file with the connection's user, password and
+driver, and ``--users-table users`` stages a table of current users.
+
 The exit status is 0 on success and the error propagates otherwise, so a scheduler's
 retry reruns the command; ``daily-refresh`` resumes after its last finished stage.
 """
@@ -15,12 +19,15 @@ retry reruns the command; ``daily-refresh`` resumes after its last finished stag
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from socialmart.plans import jobs
 from socialmart.session import apply_scale_settings, use_utc
+from socialmart.sources.jdbc import Database
 from socialmart.sources.warehouse import Warehouse
 
 
@@ -32,6 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     d.add_argument("--warehouse", required=True)
     d.add_argument("--as-of", required=True, help="load time, e.g. 2024-05-01T00:00:00Z")
     d.add_argument("--load", default="append", choices=jobs.LOAD_MODES)
+    d.add_argument("--properties", help="JSON file with the properties of a database connection")
+    d.add_argument("--users-table", default=jobs.SNAPSHOTS_TABLE)
     r = sub.add_parser("replay", help="apply every daily user extract in order")
     r.add_argument("--source", required=True)
     r.add_argument("--warehouse", required=True)
@@ -55,7 +64,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     use_utc(spark)
     wh = Warehouse(spark, args.warehouse)
     if args.command == "daily-refresh":
-        out = jobs.daily_refresh(spark, args.source, wh, args.as_of, load=args.load)
+        source = args.source
+        if source.startswith("jdbc:"):
+            source = Database(source, json.loads(Path(args.properties).read_text()) if args.properties else {})
+        out = jobs.daily_refresh(spark, source, wh, args.as_of, load=args.load,
+                                 users_table=args.users_table)
         print(f"engagement rows: {out.count()}")
     elif args.command == "replay":
         out = jobs.scd2_replay(spark, args.source, wh)

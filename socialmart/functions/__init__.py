@@ -5,7 +5,7 @@ from socialmart.functions.columns import (
     at,
     changed,
     engagement_order,
-    null_safe_row_equal,
+    row_digest,
     weighted_score,
 )
 
@@ -14,6 +14,6 @@ __all__ = [
     "at",
     "changed",
     "engagement_order",
-    "null_safe_row_equal",
+    "row_digest",
     "weighted_score",
 ]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from functools import reduce
-from operator import add, and_, or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialmart.session import utc_instant
 
@@ -42,9 +43,18 @@ def changed(
     return reduce(or_, terms)
 
 
-def null_safe_row_equal(left: object, right: object, columns: Iterable[str]) -> Column:
-    """Column-by-column equality where NULL equals NULL (for whole-row comparison)."""
-    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in columns])
+def exact_text(field: T.StructField) -> Column:
+    """A column's value as text that differs whenever the values differ; NULL stays NULL."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.TimestampType):
+        value = F.unix_micros(value)
+    return value.cast("string")
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """A 256-bit digest of a whole row, equal for equal rows only (NULL equals NULL)."""
+    values = F.array(*(exact_text(f) for f in schema))
+    return F.unhex(F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256))
 
 
 def weighted_score(weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> Column:

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from socialmart.functions.columns import row_digest
 from socialmart.schemas import ACTOR_COLUMN
 
 
@@ -26,10 +27,13 @@ def fact_dedup(df: DataFrame) -> DataFrame:
 def new_rows(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct source rows that have no equal row in ``stored`` (NULL equal to NULL).
 
-    This is ``EXCEPT DISTINCT``, which Spark runs as a hash-partitioned anti join on all
-    columns; appending its result makes a load rerun-safe.
+    Rows are compared by a digest of all their columns, so of the stored table, which only
+    grows, 32 bytes a row are shuffled and never a text. Appending the result makes a load
+    rerun-safe. Both sides need the same column types.
     """
-    return source.subtract(stored.select(*source.columns))
+    keyed = source.withColumn("_row", row_digest(source.schema))
+    known = stored.select(*source.columns).select(row_digest(source.schema).alias("_row"))
+    return keyed.join(known, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
 
 
 def incremental_rows(df: DataFrame, mark: int, key: str = "id") -> DataFrame:

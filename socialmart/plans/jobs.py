@@ -19,18 +19,18 @@ from socialmart.functions.columns import engagement_order
 from socialmart.operators import engagement as eng
 from socialmart.operators import scd2
 from socialmart.operators.facts import fact_dedup, high_water_mark, incremental_rows, new_rows
-from socialmart.schemas import DIM_USERS, FACT_TABLES, STG_USERS, USER_SNAPSHOTS, conform
+from socialmart.schemas import DIM_USERS, FACT_TABLES, STG_USERS, USER_SNAPSHOTS, USERS, conform
 from socialmart.session import stamp, utc_instant
-from socialmart.sources.files import read_source_table
+from socialmart.sources.files import Source, read_source_table
 from socialmart.sources.warehouse import Warehouse
 
 ENGAGEMENT_TABLE = "user_engagement_metrics"
 QUARANTINE_USERS = "quarantine_stg_users"
 
 
-def seed_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str) -> str:
+def seed_table(spark: SparkSession, source: Source, wh: Warehouse, table: str) -> str:
     """Start a warehouse table from a source extract (e.g. the history held so far)."""
-    df = read_source_table(spark, source_root, table, wh.declared.get(table))
+    df = read_source_table(spark, source, table, wh.declared.get(table))
     return wh.overwrite(df, table, label="seed")
 
 
@@ -38,7 +38,7 @@ def seed_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str)
 LOAD_MODES = ("append", "once", "increment")
 
 
-def load_fact_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
+def load_fact_table(spark: SparkSession, source: Source, wh: Warehouse, table: str,
                     mode: str = "append", run: str | None = None) -> str:
     """Load the source ``table`` into its stored copy, conformed to the declared schema.
 
@@ -54,10 +54,10 @@ def load_fact_table(spark: SparkSession, source_root: str, wh: Warehouse, table:
     if mode not in LOAD_MODES:
         raise ValueError(f"load mode must be one of {LOAD_MODES}")
     if mode == "increment":
-        load_increment(spark, source_root, wh, table, run=run)
+        load_increment(spark, source, wh, table, run=run)
         return wh.current(table)[2]
     schema = wh.declared[table]
-    src = read_source_table(spark, source_root, table, schema)
+    src = read_source_table(spark, source, table, schema)
     if mode == "once":
         stored = wh.read(table) if wh.exists(table) else spark.createDataFrame([], schema)
         return wh.append(new_rows(src, conform(stored, schema)), table)
@@ -66,7 +66,7 @@ def load_fact_table(spark: SparkSession, source_root: str, wh: Warehouse, table:
     return wh.append(src, table)
 
 
-def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
+def load_facts(spark: SparkSession, source: Source, wh: Warehouse,
                tables: Sequence[str] = tuple(FACT_TABLES), mode: str = "append",
                run: str | None = None) -> list[str]:
     """Load every activity table in order; a failure stops before the next table.
@@ -79,14 +79,14 @@ def load_facts(spark: SparkSession, source_root: str, wh: Warehouse,
         stage = f"load_{table}"
         if run is not None and wh.stage_done(run, stage):
             continue
-        load_fact_table(spark, source_root, wh, table, mode=mode, run=run)
+        load_fact_table(spark, source, wh, table, mode=mode, run=run)
         if run is not None:
             wh.mark_done(run, stage)
         done.append(table)
     return done
 
 
-def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
+def load_increment(spark: SparkSession, source: Source, wh: Warehouse, table: str,
                    key: str = "id", initial_mark: int | None = None,
                    run: str | None = None, upto: int | None = None) -> tuple[DataFrame, int]:
     """Append only the source rows whose ``key`` is above the stored high-water mark.
@@ -105,7 +105,7 @@ def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table:
     mark_key = f"{table}.{key}.mark"
     stored = wh.get_value(mark_key)
     mark = int(stored) if stored is not None else initial_mark
-    src = read_source_table(spark, source_root, table, wh.declared.get(table))
+    src = read_source_table(spark, source, table, wh.declared.get(table))
     if mark is None:
         mark = (src.agg(F.min(key)).first()[0] or 0) - 1
     if run is not None:
@@ -129,17 +129,27 @@ def load_increment(spark: SparkSession, source_root: str, wh: Warehouse, table:
 
 
 # -- users -----------------------------------------------------------------------------
-def extract_at(spark: SparkSession, source_root: str, as_of: datetime | date | str) -> DataFrame:
-    """The user extract taken at ``as_of``, renamed to staging columns."""
-    snaps = read_source_table(spark, source_root, "user_snapshots", USER_SNAPSHOTS)
-    return scd2.staged_extract(snaps, as_of)
+SNAPSHOTS_TABLE = "user_snapshots"
 
 
-def stage_users(spark: SparkSession, source_root: str, wh: Warehouse,
-                as_of: datetime | date | str) -> str:
+def extract_at(spark: SparkSession, source: Source, as_of: datetime | date | str,
+               users_table: str = SNAPSHOTS_TABLE) -> DataFrame:
+    """The user extract taken at ``as_of``, renamed to staging columns.
+
+    A ``users_table`` without an ``as_of`` column, as the application's database has it,
+    holds the users as they are now and is taken whole.
+    """
+    users = read_source_table(spark, source, users_table)
+    if "as_of" not in users.columns:
+        return scd2.rename_key(conform(users, USERS))
+    return scd2.staged_extract(conform(users, USER_SNAPSHOTS), as_of)
+
+
+def stage_users(spark: SparkSession, source: Source, wh: Warehouse,
+                as_of: datetime | date | str, users_table: str = SNAPSHOTS_TABLE) -> str:
     """Replace staging with the extract at ``as_of`` (id renamed to user_id)."""
-    return wh.overwrite(conform(extract_at(spark, source_root, as_of), STG_USERS), "stg_users",
-                        label=stamp(as_of))
+    users = extract_at(spark, source, as_of, users_table)
+    return wh.overwrite(conform(users, STG_USERS), "stg_users", label=stamp(as_of))
 
 
 def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: bool = False,
@@ -246,8 +256,9 @@ def read_engagement(wh: Warehouse) -> DataFrame:
 DAILY_STAGES = ("load_facts", "stage_users", "merge_users", "engagement")
 
 
-def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
-                  as_of: datetime | date | str, load: str = "append") -> DataFrame:
+def daily_refresh(spark: SparkSession, source: Source, wh: Warehouse,
+                  as_of: datetime | date | str, load: str = "append",
+                  users_table: str = SNAPSHOTS_TABLE) -> DataFrame:
     """One daily run: append the activity tables, stage the day's user extract, merge it
     into the history, rebuild the scores; every stage uses the same ``as_of``.
 
@@ -261,10 +272,10 @@ def daily_refresh(spark: SparkSession, source_root: str, wh: Warehouse,
     """
     run = stamp(as_of)
     if not wh.stage_done(run, "load_facts"):
-        load_facts(spark, source_root, wh, mode=load, run=run)
+        load_facts(spark, source, wh, mode=load, run=run)
         wh.mark_done(run, "load_facts")
     if not wh.stage_done(run, "stage_users"):
-        stage_users(spark, source_root, wh, as_of)
+        stage_users(spark, source, wh, as_of, users_table)
         wh.mark_done(run, "stage_users")
     if not wh.stage_done(run, "merge_users"):
         merge_staged_users(wh, as_of)
@@ -285,7 +296,7 @@ def extract_days(snapshots: DataFrame) -> list[datetime]:
             for r in micros.collect() if r[0] is not None]
 
 
-def scd2_replay(spark: SparkSession, source_root: str, wh: Warehouse,
+def scd2_replay(spark: SparkSession, source: Source, wh: Warehouse,
                 null_safe: bool = False) -> DataFrame:
     """Apply every daily user extract to the stored history in ``as_of`` order.
 
@@ -293,7 +304,7 @@ def scd2_replay(spark: SparkSession, source_root: str, wh: Warehouse,
     which also cuts the plan's lineage between days. Days whose snapshot already exists
     are skipped, so a stopped replay resumes from the last completed day.
     """
-    snaps = read_source_table(spark, source_root, "user_snapshots", USER_SNAPSHOTS)
+    snaps = read_source_table(spark, source, "user_snapshots", USER_SNAPSHOTS)
     for day in extract_days(snaps):
         run = stamp(day)
         if wh.stage_done(run, "merge_users"):
@@ -311,13 +322,28 @@ def dedup_stored(wh: Warehouse, table: str) -> DataFrame:
     return wh.read(table)
 
 
-def replicate_table(spark: SparkSession, source_root: str, wh: Warehouse, table: str,
+def replicate_table(spark: SparkSession, source: Source, wh: Warehouse, table: str,
                     target: str | None = None, preview_rows: int = 20) -> DataFrame:
     """Show up to ``preview_rows`` source rows, then copy the table whole into the
     warehouse under ``target`` (default the same name), replacing earlier content and
     keeping the source's columns, order and types."""
-    src = read_source_table(spark, source_root, table)
+    src = read_source_table(spark, source, table)
     src.limit(preview_rows).show(preview_rows, truncate=False)
     name = target or table
     wh.replace(src, name, label="copy")
     return wh.read(name)
+
+
+EXPORT_MODES = ("append", "overwrite")
+
+
+def export_table(wh: Warehouse, table: str, target: Warehouse, mode: str = "overwrite") -> str:
+    """Write a stored table for another system, in ``target``'s format; return its folder.
+
+    ``overwrite`` writes a new folder that holds these rows only, ``append`` adds them to the
+    current one. Folders of earlier exports stay until their owner removes them.
+    """
+    if mode not in EXPORT_MODES:
+        raise ValueError(f"export mode must be one of {EXPORT_MODES}")
+    write = target.append if mode == "append" else target.overwrite
+    return write(wh.read(table), table)

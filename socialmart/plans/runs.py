@@ -9,7 +9,9 @@ session's checkpoint directory and return what they stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,15 @@ from pyspark.sql import functions as F
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, weighted_score
 from socialmart.operators import engagement as eng
 from socialmart.operators import events, facts, history, scd2
+from socialmart.operators.profile import column_profile
 from socialmart.operators.retention import user_retention as retention
 from socialmart.plans import jobs
 from socialmart.schemas import (
     APP_EVENTS, COMMENTS, DIM_USERS, LIKES, POSTS, STG_USERS, USER_SNAPSHOTS, conform,
 )
 from socialmart.session import new_run_dir, stamp, use_utc
-from socialmart.sources.files import read_source_table
-from socialmart.sources.jdbc import RangeSplit
+from socialmart.sources.files import Source, read_source_table
+from socialmart.sources.formats import TableFormat
 from socialmart.sources.warehouse import Warehouse
 
 Instant = datetime | date | str
@@ -42,7 +45,7 @@ SOURCE_SCHEMAS = {"user_snapshots": USER_SNAPSHOTS, "dim_users": DIM_USERS, "pos
             "comments": COMMENTS, "likes": LIKES, "app_events": APP_EVENTS}
 
 
-def source_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+def source_table(spark: SparkSession, root: Source, table: str) -> DataFrame:
     """One source table, conformed to its declared schema; SQL time functions run in UTC."""
     use_utc(spark)
     return read_source_table(spark, root, table, SOURCE_SCHEMAS[table])
@@ -371,20 +374,37 @@ def jdbc_scan(spark: SparkSession, source_root: str, table: str = "comments") ->
     return source_table(spark, source_root, table)
 
 
-def jdbc_partitioned_scan(spark: SparkSession, source_root: str, table: str = "likes",
-                          column: str = "id", num_ranges: int = 8) -> DataFrame:
-    """Read one source table in ranges of an integer column; bounds only split work.
+def jdbc_partitioned_scan(spark: SparkSession, source: Source, table: str = "likes") -> DataFrame:
+    """Read one large source table in parallel: a database in ranges of its ids (see
+    ``Database``), files in one scan, which Spark splits by size."""
+    return source_table(spark, source, table)
 
-    The bounds here are deliberately narrower than the data (the middle half of the id
-    range by default), showing that rows outside them and NULLs are still read.
-    """
-    df = source_table(spark, source_root, table)
-    lo, hi = df.agg(F.min(column), F.max(column)).first()
-    lo, hi = int(lo or 0), int(hi or 0)
-    quarter = (hi - lo) // 4
-    split = RangeSplit(column, lo + quarter, max(lo + quarter, hi - quarter), num_ranges)
+
+def source_load(spark: SparkSession, source: Source, as_of: Instant = LAST_LOAD,
+                users_table: str = jobs.SNAPSHOTS_TABLE) -> DataFrame:
+    """Load the activity tables and the users from a database or from files, and report
+    rows, values and distinct values of every stored column."""
+    use_utc(spark)
+    wh = _warehouse(spark, "source_load")
+    tables = [*jobs.load_facts(spark, source, wh), "stg_users"]
+    jobs.stage_users(spark, source, wh, as_of, users_table)
+    return column_profile({t: wh.read(t) for t in tables})
+
+
+def table_export(spark: SparkSession, source_root: str, table: str = "comments",
+                 formats: Sequence[str] = ("parquet", "json", "csv")) -> DataFrame:
+    """Export a stored table in each format over an earlier export, and read all of them
+    back: whatever the format, the rows are those of the table."""
     use_utc(spark)
-    return read_source_table(spark, source_root, table, SOURCE_SCHEMAS[table], split=split)
+    wh = _warehouse(spark, "table_export")
+    jobs.load_fact_table(spark, source_root, wh, table)
+    out = []
+    for name in formats:
+        target = Warehouse(spark, f"{wh.root}/exports/{name}", fmt=TableFormat(name))
+        jobs.export_table(wh, table, target, mode="append")
+        jobs.export_table(wh, table, target, mode="overwrite")
+        out.append(target.read(table).select(F.lit(name).alias("format"), "*"))
+    return reduce(DataFrame.unionAll, out)
 
 
 def table_scan(spark: SparkSession, source_root: str, table: str = "dim_users") -> DataFrame:

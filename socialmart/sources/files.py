@@ -1,14 +1,15 @@
-"""Source extracts stored as Parquet files, one file or folder per table."""
+"""Source extracts: a folder of Parquet files, one file or folder per table, or a database."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from socialmart.schemas import conform
-from socialmart.sources.jdbc import RangeSplit, range_predicates
+from socialmart.sources.jdbc import Database
+
+#: A folder of Parquet extracts by its path, or a database.
+Source = str | Database
 
 
 def source_path(root: str, table: str) -> str:
@@ -18,23 +19,16 @@ def source_path(root: str, table: str) -> str:
 
 def read_source_table(
     spark: SparkSession,
-    root: str,
+    source: Source,
     table: str,
     schema: T.StructType | None = None,
-    split: RangeSplit | None = None,
 ) -> DataFrame:
-    """Read every row of one source table from a folder of Parquet extracts.
+    """Read every row of one source table.
 
-    With ``schema`` the rows are conformed to it by name (declared order and types).
-    With ``split`` the table is read as one scan per range of an integer column, the same
-    ranges a JDBC read uses; each range scan prunes row groups by the column's statistics,
-    and rows below, above or outside the bounds (NULLs included) land in the edge ranges,
-    so the union is exactly the whole table.
+    With ``schema`` the rows are conformed to it by name (declared order and types). Files
+    are read in one scan, which Spark splits by size; a database is read in ranges.
     """
-    df = spark.read.parquet(source_path(root, table))
-    if split is not None:
-        parts = [df.where(p) for p in range_predicates(split)]
-        df = reduce(DataFrame.unionAll, parts)
-    if schema is not None:
-        df = conform(df, schema)
-    return df
+    if isinstance(source, Database):
+        return source.read(spark, table, schema)
+    df = spark.read.parquet(source_path(source, table))
+    return df if schema is None else conform(df, schema)

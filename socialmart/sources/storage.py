@@ -6,6 +6,8 @@ or write the tiny marker files that record finished stages of a run.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -55,10 +57,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to ``path``, replacing an earlier file of that name."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    """Write ``text`` to ``path``, replacing an earlier file of that name.
+
+    The text goes to a file of another name first, which then takes the place of ``path``,
+    so a reader finds the earlier text or the new one, never a part of it.
+    """
+    head, _, name = path.rpartition("/")
+    fs, part = _fs(spark, f"{head}/_{name}.{uuid4().hex}")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    jvm, hadoop = spark.sparkContext._jvm, spark.sparkContext._jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(part.toUri() if part.toUri().getScheme() else fs.getUri(),
+                                              spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(part), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path)), how)

@@ -1,4 +1,4 @@
-"""The warehouse: named Parquet tables stored as immutable snapshots under one root.
+"""The warehouse: named tables stored as immutable snapshots under one root.
 
 Layout: ``<root>/<table>/v000001[-label]/part-*.parquet``. A snapshot counts once its
 write has finished and its ``_COMMITTED`` marker is written; the current version of a
@@ -10,11 +10,14 @@ table is its latest committed snapshot. Consequences:
 * Appending adds files to the current snapshot; earlier rows are never rewritten.
 * Readers never see a partly written snapshot.
 
+Tables are Parquet unless another format is named, so that other systems can read them too.
+
 One writer per table is assumed, as in a scheduled daily job.
 """
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import types as T
 
 from socialmart.schemas import TABLES, conform
 from socialmart.sources import storage
+from socialmart.sources.formats import TableFormat
 
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-(.*))?$")
 _COMMITTED = "_COMMITTED"
@@ -32,12 +36,15 @@ class TableNotFound(LookupError):
 
 
 class Warehouse:
-    """Named tables under ``root``; ``declared`` gives each table's declared schema."""
+    """Named tables under ``root``; ``declared`` gives each table's declared schema and
+    ``fmt`` the format of their files."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 declared: dict[str, T.StructType] | None = None) -> None:
+                 declared: dict[str, T.StructType] | None = None,
+                 fmt: TableFormat = TableFormat()) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
         self.declared = dict(TABLES if declared is None else declared)
 
     # -- locations -------------------------------------------------------------------
@@ -82,8 +89,15 @@ class Warehouse:
         cur = self.current(name)
         if cur is None:
             raise TableNotFound(name)
-        # Streamed tables keep one sub-folder per micro-batch; read every file below.
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(cur[2])
+        return self._load(cur[2], cur[2])
+
+    def _load(self, snapshot: str, path: str) -> DataFrame:
+        """The rows below ``path`` in ``snapshot``; streamed tables keep a sub-folder per
+        micro-batch. A snapshot's marker holds its schema, which text files lack."""
+        schema = None
+        if self.fmt.name != "parquet":
+            schema = T.StructType.fromJson(json.loads(storage.read_text(self.spark, f"{snapshot}/{_COMMITTED}")))
+        return self.fmt.read(self.spark, path, schema)
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -118,8 +132,8 @@ class Warehouse:
 
     def _write_snapshot(self, df: DataFrame, name: str, label: str) -> str:
         path = self._next_path(name, label)
-        df.write.mode("errorifexists").parquet(path)
-        storage.write_text(self.spark, f"{path}/{_COMMITTED}", "")
+        self.fmt.write(df, path, "errorifexists")
+        storage.write_text(self.spark, f"{path}/{_COMMITTED}", df.schema.json())
         return path
 
     def append(self, df: DataFrame, name: str) -> str:
@@ -132,7 +146,7 @@ class Warehouse:
         if cur is None:
             return self._write_snapshot(conform(df, self.declared.get(name, df.schema)), name,
                                         "created")
-        conform(df, self.schema(name)).write.mode("append").parquet(cur[2])
+        self.fmt.write(conform(df, self.schema(name)), cur[2], "append")
         return cur[2]
 
     def write_batch(self, df: DataFrame, name: str, key: str) -> str:
@@ -146,7 +160,7 @@ class Warehouse:
             self.create(name, self.declared.get(name, df.schema))
         target = self.schema(name)
         path = f"{self.current(name)[2]}/batch-{key}"
-        conform(df, target).write.mode("overwrite").parquet(path)
+        self.fmt.write(conform(df, target), path, "overwrite")
         return path
 
     def read_batch(self, name: str, key: str) -> DataFrame | None:
@@ -154,7 +168,7 @@ class Warehouse:
         cur = self.current(name)
         if cur is None or f"batch-{key}" not in storage.list_names(self.spark, cur[2]):
             return None
-        return self.spark.read.parquet(f"{cur[2]}/batch-{key}")
+        return self._load(cur[2], f"{cur[2]}/batch-{key}")
 
     def contents(self, name: str) -> list[str]:
         """The current snapshot's path followed by the names of everything in it: two

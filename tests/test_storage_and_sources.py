@@ -1,6 +1,10 @@
 """Warehouse snapshots, loads and source reads."""
 
+from datetime import datetime
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -8,8 +12,11 @@ from socialmart.operators import facts
 from socialmart.plans import jobs, runs
 from socialmart.schemas import POSTS
 from socialmart.sources.files import read_source_table
-from socialmart.sources.jdbc import RangeSplit, range_predicates
-from socialmart.sources.warehouse import TableNotFound
+from socialmart.session import new_run_dir
+from socialmart.sources import storage
+from socialmart.sources.formats import TableFormat
+from socialmart.sources.jdbc import Database, RangeSplit, range_predicates
+from socialmart.sources.warehouse import TableNotFound, Warehouse
 
 
 def test_failed_overwrite_leaves_previous_snapshot(spark, sf0001, warehouse):
@@ -55,9 +62,6 @@ def test_load_twice_doubles_and_once_adds_nothing(spark, sf0001, warehouse):
     jobs.load_facts(spark, sf0001, warehouse, tables=("likes",))
     src = read_source_table(spark, sf0001, "likes")
     assert warehouse.read("likes").count() == 2 * src.count()
-    from socialmart.sources.warehouse import Warehouse
-    from socialmart.session import new_run_dir
-
     wh2 = Warehouse(spark, new_run_dir(spark, "test-once"))
     jobs.load_facts(spark, sf0001, wh2, tables=("likes",), mode="once")
     n = wh2.read("likes").count()
@@ -82,10 +86,90 @@ def test_range_predicates_cover_every_row_once(spark, lower, upper, n):
     assert df.where(" OR ".join(preds)).count() == df.count()
 
 
-def test_partitioned_scan_equals_whole_read(spark, odd):
-    whole = read_source_table(spark, odd, "likes")
-    split = read_source_table(spark, odd, "likes", split=RangeSplit("id", 100, 200, 5))
-    assert sorted(split.collect(), key=str) == sorted(whole.collect(), key=str)
+@pytest.fixture()
+def database(spark, odd, monkeypatch):
+    """A stand-in for a database connection that answers from files and records its queries."""
+    asked = []
+
+    def stored(name):
+        if name != "users":
+            return spark.read.parquet(f"{odd}/{name}.parquet")
+        # The users table is the latest extract, without its load time.
+        users = spark.read.parquet(f"{odd}/user_snapshots.parquet")
+        return users.where("as_of = timestamp'2024-05-04 00:00:00'").drop("as_of")
+
+    def jdbc(reader, url, table, properties=None, predicates=None):
+        asked.append((table, predicates))
+        if table.startswith("("):
+            inner = table[1:table.rindex(")")]
+            name = inner.rsplit(" ", 1)[1]
+            stored(name).createOrReplaceTempView(f"db_{name}")
+            return spark.sql(inner.replace(f"FROM {name}", f"FROM db_{name}"))
+        df = stored(table)
+        return df if predicates is None else reduce(DataFrame.unionAll, [df.where(p) for p in predicates])
+
+    monkeypatch.setattr(type(spark.read), "jdbc", jdbc)
+    return Database("jdbc:stand-in", num_ranges=3), asked
+
+
+def test_database_and_files_load_the_same(spark, odd, database):
+    source, asked = database
+    from_files = runs.source_load(spark, odd)
+    from_database = runs.source_load(spark, source, users_table="users")
+    assert sorted(from_database.collect()) == sorted(from_files.collect())
+    assert {t: len(p) for t, p in asked if p}["likes"] == 3
+
+
+def test_database_refresh_equals_refresh_from_files(spark, odd, database):
+    out = []
+    for source, users in ((odd, "user_snapshots"), (database[0], "users")):
+        wh = Warehouse(spark, new_run_dir(spark, "test-source"))
+        jobs.seed_table(spark, odd, wh, "dim_users")
+        out.append(jobs.daily_refresh(spark, source, wh, "2024-05-04", users_table=users).collect())
+    assert out[0] == out[1] and out[0]
+
+
+# Texts made up to be hard on text formats.
+HARD = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", ",", "\\N", "null", "#x", "e\u0301", "\u00e9", "\t", "\x00", "'"]
+
+
+@pytest.mark.parametrize("name", ["parquet", "orc", "json", "csv"])
+def test_every_format_gives_back_its_rows(spark, tmp_path, name):
+    rows = [(i if i % 2 else None, text, None if text is None else datetime(1970 + i, 1, 1, 2, 3, 4, 567891))
+            for i, text in enumerate(HARD)] + [(None, None, None)] * 2
+    df = spark.createDataFrame(rows, "id long, content string, created_at timestamp")
+    wh = Warehouse(spark, str(tmp_path), fmt=TableFormat(name, {"compression": "none"}))
+    wh.append(df, "t")
+    wh.append(df, "t")
+    assert sorted(wh.read("t").collect(), key=str) == sorted(2 * df.collect(), key=str)
+    wh.overwrite(df, "t")
+    assert sorted(wh.read("t").collect(), key=str) == sorted(df.collect(), key=str)
+    if name == "csv":
+        with pytest.raises(Exception, match="cannot carry NULL"):
+            wh.replace(df.select("content"), "t")
+        assert wh.read("t").count() == df.count()
+
+
+def test_unknown_format_and_mode_are_refused(warehouse):
+    with pytest.raises(ValueError, match="unknown format"):
+        TableFormat("xls")
+    with pytest.raises(ValueError, match="export mode"):
+        jobs.export_table(warehouse, "comments", warehouse, mode="merge")
+
+
+def test_new_rows_shuffle_no_stored_text(spark):
+    # Made-up rows: NULL and empty text differ, exact repeats count once.
+    stored = spark.createDataFrame([(1, ""), (2, None), (3, "x")], "id long, content string")
+    source = spark.createDataFrame([(1, None), (1, None), (2, None), (3, "x"), (3, "y"), (None, None)], "id long, content string")
+    fresh = facts.new_rows(source, stored)
+    assert sorted(fresh.collect(), key=str) == sorted([(1, None), (3, "y"), (None, None)], key=str)
+
+
+def test_written_text_replaces_the_earlier_one(spark, tmp_path):
+    storage.write_text(spark, f"{tmp_path}/mark", "1")
+    storage.write_text(spark, f"{tmp_path}/mark", "22")
+    assert storage.read_text(spark, f"{tmp_path}/mark") == "22"
+    assert storage.list_names(spark, str(tmp_path)) == ["mark"] or storage.list_names(spark, str(tmp_path)) == [".mark.crc", "mark"]
 
 
 def test_incremental_extract_then_nothing(spark, sf0001):
