@@ -26,12 +26,63 @@ SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSE
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_GPL_NOTICE = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
-version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
-implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
+_ISC_END = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
 """
+_GNU_NOTICE = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License as
+published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version. This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} License for more details.
+"""
+_GNU_ONLY = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} License
+version {version} as published by the Free Software Foundation. This {work} is distributed in the hope that it will be
+useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
+PURPOSE. See the GNU {name} License for more details.
+"""
+_GNU = {
+    "GPL-2.0": ("General Public", "2"),
+    "GPL-3.0": ("General Public", "3"),
+    "LGPL-2.0": ("Library General Public", "2"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"),
+    "LGPL-3.0": ("Lesser General Public", "3"),
+    "AGPL-3.0": ("Affero General Public", "3"),
+}
+_CC = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_notices() -> dict[str, str]:
+    """Notices and lines of the GNU licences. They differ in a few words only, so each needs its own to be told apart."""
+    out = {}
+    for licence, (name, version) in _GNU.items():
+        for work, form in (("program", ""), ("library", "/library")):
+            out[f"{licence}-or-later{form}"] = _GNU_NOTICE.format(work=work, name=name, version=version)
+            out[f"{licence}-only{form}"] = _GNU_ONLY.format(work=work, name=name, version=version)
+        out[f"{licence}/line"] = f"This work is licensed under the GNU {name} License, version {version}."
+    return out
+
+
+def _cc_notices() -> dict[str, str]:
+    """Notices and lines of the Creative Commons licences, by their terms and version."""
+    out = {}
+    for terms, name in _CC.items():
+        for version, scope in (("4.0", "International"), ("3.0", "Unported")):
+            out[f"CC-{terms}-{version}"] = f"This work is licensed under a Creative Commons {name} {version} {scope} License."
+            out[f"CC-{terms}-{version}/line"] = f"Licensed under CC {terms} {version}."
+    return out
+
 
 LICENCES = {
     "MIT": """
@@ -45,12 +96,8 @@ LICENCES = {
     "BSD-3-Clause": _BSD_START + _BSD_THIRD + _BSD_END,
     "ISC": """
         Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS
-        PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
-        WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT,
-        OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
-        OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
-        """,
+        granted, provided that the above copyright notice and this permission notice appear in all copies.
+        """ + _ISC_END,
     "Apache-2.0": """
         Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
         the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
@@ -58,8 +105,34 @@ LICENCES = {
         WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
         governing permissions and limitations under the License.
         """,
-    "GPL-2.0-or-later": _GPL_NOTICE.format(2),
-    "GPL-3.0-or-later": _GPL_NOTICE.format(3),
+    "0BSD": """
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted.""" + _ISC_END,
+    "Zlib": """
+        This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+        for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the
+        following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote
+        the original software. If you use this software in a product, an acknowledgment in the product documentation would
+        be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be
+        misrepresented as being the original software. 3. This notice may not be removed or altered from any source distribution.
+        """,
+    "Unlicense": """
+        This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+        compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose,
+        commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors
+        of this software dedicate any and all copyright interest in the software to the public domain. We make this dedication
+        for the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to
+        be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+        """ + _NO_WARRANTY.replace("AUTHORS OR COPYRIGHT HOLDERS", "AUTHORS"),
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "EPL-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "GFDL-1.3-or-later": """
+        Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation
+        License, Version 1.3 or any later version published by the Free Software Foundation; with no Invariant Sections, no
+        Front-Cover Texts, and no Back-Cover Texts.
+        """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
         distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -67,12 +140,9 @@ LICENCES = {
     "MIT/line": "Released under the MIT License.",
     "BSD-3-Clause/line": "Released under the 3-clause BSD License.",
     "Apache-2.0/line": "Licensed under the Apache License, Version 2.0.",
-    "GPL-2.0/line": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0/line": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-4.0/line": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0/line": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0/line": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "BSD-2-Clause/line": "Released under the 2-clause BSD License.",
+    "ISC/line": "Released under the ISC License.",
+    "MPL-2.0/line": "Licensed under the Mozilla Public License, Version 2.0.",
+    "LicenseRef-all-rights-reserved/line": "All rights reserved.",
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-}
+} | _gnu_notices() | _cc_notices()

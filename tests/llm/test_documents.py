@@ -183,6 +183,23 @@ def test_licences_are_found_in_texts(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(1, "MIT/line"), (2, "ISC")}
 
 
+def test_every_licence_is_found_under_its_own_name(spark):
+    lines = {
+        "All rights reserved.": "LicenseRef-all-rights-reserved/line",
+        "Released under the MIT License.": "MIT/line",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0/line",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0/line",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0/line",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0/line",
+    }
+    cases = [*lines.items(), *((text, name) for name, text in LICENCES.items())]
+    rows = [(i, f"Some words before.\n{text}\nAnd some after.") for i, (text, _) in enumerate(cases)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string"), LICENCES).collect()
+    # The Apache notice holds the Apache line, which is reported too.
+    assert {(r.doc_id, r.licence.removesuffix("/line")) for r in found} == {(i, name.removesuffix("/line")) for i, (_, name) in enumerate(cases)}
+    assert {"LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later"} <= set(LICENCES)
+
+
 def test_quality_counts_and_outliers(spark):
     rng = random.Random(6)
     def text(junk):
