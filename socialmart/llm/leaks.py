@@ -1,7 +1,8 @@
 """Benchmark items in documents, also where their numbers, names or units were changed.
 
 Words become templates: a number, a name (a capital letter inside a sentence) and a unit after a number
-are replaced by typed placeholders, other words are folded. Windows of template words are joined by
+are replaced by typed placeholders, other words are folded. Names in a row are one name, so that one of
+another length leaves the words after it in place. Windows of template words are joined by
 hash. A document holds an item where enough of the item's windows occur in order and every value of the
 item is replaced by one and the same value throughout.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.llm.bits import bit_table, in_table
-from socialmart.llm.words import Words, byte_hashes, lowered, slices, text_bytes
+from socialmart.llm.words import SEPARATORS, Words, byte_hashes, lowered, slices, text_bytes
 
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 UNITS = (
@@ -36,6 +37,9 @@ def _kinds() -> tuple[np.ndarray, np.ndarray]:
 
 
 _WORD, _DIGIT = _kinds()
+#: What may stand between the words of one name: white space, apostrophe and hyphen.
+_APART = ~_WORD
+_APART[list(SEPARATORS + b"'-")] = False
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?:\n")] = True
 _UNIT_TEXT = "".join(UNITS).encode()
@@ -45,14 +49,14 @@ _UNIT_HASHES = byte_hashes(np.frombuffer(_UNIT_TEXT, np.uint8), _UNIT_ENDS - [le
 
 @dataclass(frozen=True)
 class LeakRule:
-    """``window`` template words are matched at once, at least half of them no placeholders; ``share`` of an item's windows must occur."""
+    """``window`` template words are matched at once, with half as many or more that are no placeholders; ``share`` of an item's windows must occur."""
 
     window: int = 8
     share: float = 0.3
 
 
-def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The texts as template words, and each word's own value."""
+def templates(texts: pa.Array) -> tuple[Words, np.ndarray, Words, np.ndarray]:
+    """The texts as template words, with each one's own value; the words as they stand, and which of them each template word starts with."""
     data, at = text_bytes(texts)
     flat = np.concatenate([[10], data, [10]]).astype(np.uint8)
     inside = _WORD[flat]
@@ -73,33 +77,50 @@ def templates(texts: pa.Array) -> tuple[Words, np.ndarray]:
     opens[1:] = stops[np.minimum(starts[1:] + 1, len(data))] > stops[ends[:-1]]
     unit = np.zeros(len(starts), bool)
     unit[1:] = number[:-1] & ~opens[1:] & np.isin(values[1:], _UNIT_HASHES)
-    words = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~opens, NAME, values)))
-    return Words(data, starts, ends, np.searchsorted(starts, at), words), values
-
-
-def _windows(table: DataFrame, key: str, rule: LeakRule, among: np.ndarray | None = None) -> DataFrame:
-    """Windows of template words: ``key``, ``at``, ``hash``, and the ``values`` behind the window's placeholders."""
+    kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital & ~opens, NAME, values)))
+    plain = Words(data, starts, ends, np.searchsorted(starts, at), values)
+    # A name goes on from a capital word before it, also from one that opens the sentence.
+    apart = np.concatenate([[0], np.cumsum(_APART[data])])
+    more = np.zeros(len(starts), bool)
+    more[1:] = (kinds[1:] == NAME) & capital[:-1] & ~unit[:-1] & (apart[starts[1:]] == apart[ends[:-1]])
+    heads = np.flatnonzero(~more)
+    size = np.diff(np.append(heads, len(starts)))
+    words = np.where(size > 1, NAME, kinds[heads])
+    values = np.where(size > 1, plain.window_hashes(heads, size), values[heads])
+    return Words(data, starts[heads], ends[heads + size - 1], np.searchsorted(heads, plain.bounds), words), values, plain, heads
+
+
+def _windows(table: DataFrame, key: str, rule: LeakRule, sizes: list[int] | None = None, among: np.ndarray | None = None) -> DataFrame:
+    """Windows of template words: ``key``, ``size``, ``at``, ``word``, ``hash``, and the ``values`` behind the window's placeholders.
+
+    ``word`` is the window's place among the words as they stand. Without ``sizes`` the texts are items:
+    one that only its long names make shorter than a window is a window of its own.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                words, values = templates(part.column("text"))
-                first, owner = words.windows(rule.window)
+                words, values, plain, heads = templates(part.column("text"))
                 blank = words.hashes <= UNIT
                 blanks = np.concatenate([[0], np.cumsum(blank)])
-                hashes = words.window_hashes(first, rule.window)
-                keep = 2 * (blanks[first + rule.window] - blanks[first]) <= rule.window
-                if among is not None:
-                    keep &= in_table(among, hashes)
-                first, owner, hashes = first[keep], owner[keep], hashes[keep]
-                ends = np.concatenate([[0], np.cumsum(blanks[first + rule.window] - blanks[first])]).astype(np.int32)
                 own = values[blank]
-                at = np.arange(ends[-1]) + np.repeat(blanks[first] - ends[:-1], np.diff(ends))
-                slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(own[at].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(owner)), pa.array(first - words.bounds[owner]), pa.array(hashes.view(np.int64)), slots], [key, "at", "hash", "values"])
+                for size in sizes or range(1, rule.window + 1):
+                    first, owner = words.windows(size)
+                    hashes = words.window_hashes(first, size)
+                    keep = 2 * (size - blanks[first + size] + blanks[first]) >= rule.window
+                    if sizes is None and size < rule.window:
+                        keep &= ((words.counts == size) & (plain.counts >= rule.window))[owner]
+                    if among is not None:
+                        keep &= in_table(among, hashes)
+                    first, owner, hashes = first[keep], owner[keep], hashes[keep]
+                    ends = np.concatenate([[0], np.cumsum(blanks[first + size] - blanks[first])]).astype(np.int32)
+                    at = np.arange(ends[-1]) + np.repeat(blanks[first] - ends[:-1], np.diff(ends))
+                    slots = pa.ListArray.from_arrays(pa.array(ends), pa.array(own[at].view(np.int64)))
+                    places = [np.full(len(first), size), first - words.bounds[owner], heads[first] - plain.bounds[owner], hashes.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(owner)), *map(pa.array, places), slots], [key, "size", "at", "word", "hash", "values"])
 
     rows = table.select(F.col(key).cast("long"), F.col("text").cast("string")).where(F.col(key).isNotNull())
-    return rows.mapInArrow(cut, f"{key} long, at long, hash long, values array<long>")
+    return rows.mapInArrow(cut, f"{key} long, size long, at long, word long, hash long, values array<long>")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -108,20 +129,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     ``documents`` has a long ``doc_id`` and a ``text``, ``benchmark`` a long ``item_id`` and a ``text``;
     other columns are ignored. One row for each document and item, for the place where the largest
     ``share`` of the item's windows occurs (the first of equals). ``reworded`` tells whether values
-    differ there. Null ids and texts, and items of fewer words than a window, match nothing; repeated
+    differ there. ``first_word`` counts the document's words as they stand. Null ids and texts, and items of fewer words than a window, match nothing; repeated
     rows count once.
     """
     items = _windows(benchmark, "item_id", rule).distinct()
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
-    found = _windows(documents, "doc_id", rule, bit_table(items, "hash"))
-    shared = found.alias("d").join(items.alias("i"), "hash").select(
-        "doc_id", "item_id", F.col("i.at").alias("at"), (F.col("d.at") - F.col("i.at")).alias("shift"),
+    lengths = [r["size"] for r in items.select("size").distinct().collect()] or [rule.window]
+    found = _windows(documents, "doc_id", rule, lengths, bit_table(items, "hash"))
+    shared = found.alias("d").join(items.alias("i"), ["size", "hash"]).select(
+        "doc_id", "item_id", F.col("i.at").alias("at"), (F.col("d.at") - F.col("i.at")).alias("shift"), (F.col("d.word") - F.col("i.word")).alias("first_word"),
         F.arrays_zip(F.col("i.values").alias("own"), F.col("d.values").alias("new")).alias("slots"),
     )
     # With the shift fixed, an item's window has one partner: no more rows than the item has windows.
-    placed = shared.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("at").alias("found"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    placed = shared.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("at").alias("found"), F.min(F.struct("at", "first_word")).alias("start"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     placed = placed.where(F.size("slots") == F.size(F.array_distinct("slots.own"))).join(sizes, "item_id")
     placed = placed.withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= rule.share)
     reworded = F.exists("slots", lambda s: s.own != s.new)
-    best = placed.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("shift")).alias("back"), reworded.alias("reworded"))).alias("best"))
-    return best.select("doc_id", "item_id", F.greatest(-F.col("best.back"), F.lit(0)).alias("first_word"), "best.share", "best.reworded")
+    best = placed.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("shift")).alias("back"), reworded.alias("reworded"), "start.first_word")).alias("best"))
+    return best.select("doc_id", "item_id", F.greatest("best.first_word", F.lit(0)).alias("first_word"), "best.share", "best.reworded")

@@ -131,6 +131,17 @@ def test_leaks_need_consistent_values(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_leaks_with_names_of_another_length(spark):
+    item = "Yesterday Tom carried five heavy boxes to the old harbour while Ann counted all the boats that came home before the storm reached them"
+    changed = item.replace("Tom", "Tom Smith").replace("Ann", "Mary Jones")
+    # The second item has eight words, and five with its name as one.
+    short = "the old harbour master greeted Anna Maria Smith"
+    rows = [(1, changed), (2, f"Two words. {item}"), (3, f"so {short.replace('Anna Maria Smith', 'Karl')} again"), (4, changed.replace("Mary Jones", "Tom Smith"))]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item), (8, short)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): (r.first_word, r.reworded) for r in found.collect()}
+    assert got == {(1, 7): (0, True), (2, 7): (2, False), (3, 8): (1, True), (4, 7): (0, True)}
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ein", "ung", "er"]}
