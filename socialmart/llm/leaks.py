@@ -4,7 +4,8 @@ Words become templates: a number, a name (a capital letter inside a sentence) an
 are replaced by typed placeholders, other words are folded. Names in a row are one name, so that one of
 another length leaves the words after it in place. Windows of template words are joined by
 hash. A document holds an item where enough of the item's windows occur in order and every value of the
-item is replaced by one and the same value throughout.
+item is replaced by one and the same value throughout. Items without such a window, because they are short
+or mostly numbers and names, are matched word for word.
 """
 
 from __future__ import annotations
@@ -123,14 +124,61 @@ def _windows(table: DataFrame, key: str, rule: LeakRule, sizes: list[int] | None
     return rows.mapInArrow(cut, f"{key} long, size long, at long, word long, hash long, values array<long>")
 
 
+def _whole_items(benchmark: DataFrame, templated: DataFrame) -> DataFrame:
+    """Two windows that cover each item without template windows: the first and the last 2**k of its words, for the largest k.
+
+    Both in place mean that all words of the item are there, so few window sizes serve items of every length.
+    """
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                plain = templates(part.column("text"))[2]
+                items = np.flatnonzero(plain.counts)
+                for size in np.unique(1 << (np.frexp(plain.counts[items])[1] - 1)).tolist():
+                    own = items[(plain.counts[items] >= size) & (plain.counts[items] < 2 * size)]
+                    at = np.concatenate([np.zeros(len(own), np.int64), plain.counts[own] - size])
+                    own = np.tile(own, 2)
+                    hashes = plain.window_hashes(plain.bounds[own] + at, size)
+                    yield pa.RecordBatch.from_arrays([part.column("item_id").take(pa.array(own)), pa.array(np.full(len(own), size)), pa.array(at), pa.array(hashes.view(np.int64))], ["item_id", "size", "at", "hash"])
+
+    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
+    rows = rows.join(templated.select("item_id").distinct(), "item_id", "left_anti").select("item_id", "text")
+    return rows.mapInArrow(cover, "item_id long, size long, at long, hash long").distinct()
+
+
+def _whole_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents hold all words of ``items``, the windows of ``_whole_items``: the columns of ``find_leaks``."""
+    sizes, among = [r["size"] for r in items.select("size").distinct().collect()], bit_table(items, "hash")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                plain = templates(part.column("text"))[2]
+                for size in sizes:
+                    first, owner = plain.windows(size)
+                    hashes = plain.window_hashes(first, size)
+                    keep = in_table(among, hashes)
+                    first, owner, hashes = first[keep], owner[keep], hashes[keep]
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner)), pa.array(np.full(len(first), size)), pa.array(first - plain.bounds[owner]), pa.array(hashes.view(np.int64))], ["doc_id", "size", "at", "hash"])
+
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    found = rows.mapInArrow(cut, "doc_id long, size long, at long, hash long")
+    windows = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
+    placed = found.alias("d").join(items.alias("i"), ["size", "hash"]).groupBy("doc_id", "item_id", (F.col("d.at") - F.col("i.at")).alias("first_word")).agg(F.count_distinct("i.at").alias("found"))
+    whole = placed.join(windows, "item_id").where("found = windows").groupBy("doc_id", "item_id").agg(F.min("first_word").alias("first_word"))
+    return whole.select("doc_id", "item_id", "first_word", F.lit(1.0).alias("share"), F.lit(False).alias("reworded"))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Benchmark items in documents: ``doc_id``, ``item_id``, ``first_word``, ``share``, ``reworded``.
 
     ``documents`` has a long ``doc_id`` and a ``text``, ``benchmark`` a long ``item_id`` and a ``text``;
     other columns are ignored. One row for each document and item, for the place where the largest
     ``share`` of the item's windows occurs (the first of equals). ``reworded`` tells whether values
-    differ there. ``first_word`` counts the document's words as they stand. Null ids and texts, and items of fewer words than a window, match nothing; repeated
-    rows count once.
+    differ there. ``first_word`` counts the document's words as they stand. Null ids and texts match nothing; repeated
+    rows count once. Items without a window of template words are found where all their words stand in a
+    row, letters folded; so an item of one word is found wherever that word stands.
     """
     items = _windows(benchmark, "item_id", rule).distinct()
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
@@ -146,4 +194,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     placed = placed.withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= rule.share)
     reworded = F.exists("slots", lambda s: s.own != s.new)
     best = placed.groupBy("doc_id", "item_id").agg(F.max(F.struct("share", (-F.col("shift")).alias("back"), reworded.alias("reworded"), "start.first_word")).alias("best"))
-    return best.select("doc_id", "item_id", F.greatest("best.first_word", F.lit(0)).alias("first_word"), "best.share", "best.reworded")
+    leaks = best.select("doc_id", "item_id", F.greatest("best.first_word", F.lit(0)).alias("first_word"), "best.share", "best.reworded")
+    whole = _whole_items(benchmark, items)
+    return leaks if whole.isEmpty() else leaks.unionByName(_whole_leaks(documents, whole))

@@ -142,6 +142,16 @@ def test_leaks_with_names_of_another_length(spark):
     assert got == {(1, 7): (0, True), (2, 7): (2, False), (3, 8): (1, True), (4, 7): (0, True)}
 
 
+def test_leaks_of_items_without_template_windows(spark):
+    items = [(1, "What is the capital of France?"), (2, "Compute 3 + 4 * 5 - 6 / 2 + 7 * 8 - 9"), (3, "Zanzibar"), (4, " ? "), (5, None)]
+    rows = [
+        (1, "He asked Tom: what is the capital of France? Nobody knew."), (2, "What is the capital of Spain?"), (3, f"First, {items[1][1]}."),
+        (4, items[1][1].replace("5", "6")), (5, "Ships left for Zanzibar, and Zanzibar was far"), (6, "What is the capital? The capital of France"), (None, items[0][1]),
+    ]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.share, r.reworded) for r in found.collect()) == [(1, 1, 3, 1.0, False), (3, 2, 1, 1.0, False), (5, 3, 3, 1.0, False)]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ein", "ung", "er"]}
