@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,18 +30,21 @@ def _bytes_of_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
-def _ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a tokenizers file whose ids follow the order of its merges."""
+def _vocabulary(path: str) -> tuple[dict[bytes, int], dict[bytes, int]]:
+    """The vocabulary of a tokenizers file whose ids follow the order of its merges, and its added tokens."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
     if model["pre_tokenizer"]["type"] != "ByteLevel" or model["pre_tokenizer"]["add_prefix_space"] or model["normalizer"]:
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    letters, special = _bytes_of_letters(), {t["content"] for t in model["added_tokens"]}
-    return {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
+    if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in model["added_tokens"]):
+        raise ValueError(f"{path} has added tokens that depend on the text around them")
+    letters, added = _bytes_of_letters(), {t["content"]: t["id"] for t in model["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in added}
+    return ranks, {token.encode(): i for token, i in added.items()}
 
 
 class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file; strings of special tokens count as ordinary text.
+    """Encodes texts with a byte-level BPE tokenizer file. Added tokens, such as the end of a text, keep their own id.
 
     Such a tokenizer cuts a text before the last white-space character ahead of a word, and after it
     unless it is a space, and merges bytes within the parts only. So the parts can be encoded one by
@@ -49,7 +53,9 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        self.bpe = tiktoken.Encoding("words", pat_str=PARTS, mergeable_ranks=_ranks(path), special_tokens={})
+        ranks, self.added = _vocabulary(path)
+        self.bpe = tiktoken.Encoding("words", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.any_added = re.compile(b"|".join(re.escape(t) for t in sorted(self.added, key=len, reverse=True))) if self.added else None
         (self.line_end,) = self.bpe.encode_ordinary("\n")
         self._forget()
 
@@ -58,10 +64,28 @@ class WordEncoder:
         self.starts, self.lengths = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
         self.ids, self.used = np.zeros(SLOTS, np.uint32), 0
 
+    def _find_added(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where added tokens start and end, each within one text."""
+        found, at, text = [], 0, data.tobytes() if self.any_added else b""
+        while self.any_added and (match := self.any_added.search(text, at)):
+            stop = int(bounds[np.searchsorted(bounds, match.start(), "right")])
+            if match.end() > stop:  # it runs into the next text: look again in what this text has left
+                match = self.any_added.search(text, match.start(), stop)
+            if match:
+                found.append(match.span())
+            at = match.end() if match else stop
+        return tuple(np.array(found, np.int64).reshape(-1, 2).T)
+
+    def _encode_part(self, part: bytes) -> list[int]:
+        return [self.added[part]] if part in self.added else self.bpe.encode_ordinary(part.decode("utf-8", "replace"))
+
     def _encode_parts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some parts in a row, and the number of each. Words go in together, a line each."""
         blank = np.concatenate([[0], np.cumsum(~_SOLID[data])])
         word = (blank[ends] == blank[starts + 1]) & ((data[starts] == 32) & (ends - starts > 1) | _SOLID[data[starts]])
+        if self.added:
+            names = [np.frombuffer(t, np.uint8) for t in self.added]
+            word &= ~np.isin(byte_hashes(data, starts, ends), [byte_hashes(t, np.array([0]), np.array([len(t)]))[0] for t in names])
         lengths = np.zeros(len(starts), np.int64)
         low, size = starts[word], (ends - starts)[word]
         stops = np.cumsum(size + 1)
@@ -72,7 +96,7 @@ class WordEncoder:
         coded = np.array(self.bpe.encode_ordinary(lines.tobytes().decode("utf-8", "replace")), np.uint32)
         cut = np.flatnonzero(coded == self.line_end)
         lengths[word] = np.diff(cut, prepend=-1) - 1
-        others = [self.bpe.encode_ordinary(data[i:j].tobytes().decode("utf-8", "replace")) for i, j in zip(starts[~word], ends[~word])]
+        others = [self._encode_part(data[i:j].tobytes()) for i, j in zip(starts[~word], ends[~word])]
         lengths[~word] = [len(o) for o in others]
         ids = np.zeros(lengths.sum(), np.uint32)
         of_word = np.repeat(word, lengths)
@@ -85,10 +109,14 @@ class WordEncoder:
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         before = np.flatnonzero(_SPACE[data[:-1]] & _SOLID[data[1:]])
+        added, after = self._find_added(data, bounds)
+        # White space ahead of an added token belongs to the text before it.
+        before = before[~np.isin(before + 1, added)]
         cuts = np.zeros(len(data) + 1, bool)
         cuts[before] = True
         cuts[before[data[before] != 32] + 1] = True
-        cuts[bounds] = True
+        cuts[ranges(added, after - added)] = False
+        cuts[added] = cuts[after] = cuts[bounds] = True
         at = np.flatnonzero(cuts)
         hashes = byte_hashes(data, at[:-1], at[1:]) | np.uint64(1)
         slots = (hashes >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)

@@ -113,6 +113,27 @@ def test_packing_keeps_every_id_in_place(documents, texts, tmp_path):
     assert len(sequences) <= sum(r.length for r in rows) / 256 * 1.05 + 1
 
 
+def test_added_tokens_keep_their_id(tmp_path):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from socialmart.llm.tokens import WordEncoder
+
+    file = tmp_path / "added.json"
+    model = json.loads(open(byte_tokenizer(file)).read())
+    flags = {"single_word": False, "lstrip": False, "rstrip": False, "normalized": False, "special": True}
+    model["added_tokens"] = [{"id": 260 + i, "content": t, **flags} for i, t in enumerate(["<|endoftext|>", "<|a b|>"])]
+    model["model"]["vocab"]["<|endoftext|>"] = 260
+    file.write_text(json.dumps(model))
+    # Made-up texts with the tokens' own strings, also split between two texts.
+    end = "<|endoftext|>"
+    texts = [f"end {end} start", end, f"ab  {end}  cd\n\n{end}\n{end}{end}abcd", "x <|endof", "text|> y", f"a{end}b <|a b|> c", "<|endoftext", None, f" {end}", "plain ab"]
+    ids, bounds = WordEncoder(str(file)).encode(pa.array(texts))
+    tokenizer = Tokenizer.from_file(str(file))
+    assert [ids[i:j].tolist() for i, j in zip(bounds[:-1], bounds[1:])] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert ids.tolist().count(260) == 8
+
+
 def test_packing_respects_every_capacity():
     runs = packing.best_fit({50: 7, 20: 40, 3: 100}, packing.Capacity(tokens=100, documents=4, attention=3000))
     load = defaultdict(lambda: np.zeros(3, int))
