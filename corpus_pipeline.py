@@ -5,18 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialmart.llm.bits import rows_of
 from socialmart.llm.language import UNDETERMINED, identify_languages
 from socialmart.llm.leaks import find_leaks
 from socialmart.llm.near import near_duplicates
+from socialmart.llm.numbering import numbered
 from socialmart.llm.packing import pack
 from socialmart.llm.passages import remove_repeats
 from socialmart.llm.queries import language_model, tokenizer_file
 from socialmart.llm.store import bound_batches, read_table, written
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Make ``doc_id`` unique and keep the one that came with the row as ``given_id``.
+
+    Rows whose id is null or stands in several rows get unused ids; so each is a document of its own. They
+    come after the others where the order of ids counts, or before them if those reach the largest long.
+    """
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("given_id", F.col("doc_id"))
+    shared = written(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
+    if shared.isEmpty():
+        return docs
+    rows = docs.where("doc_id is null").unionByName(rows_of(docs, "doc_id", shared).select(docs.columns))
+    rows = written(rows.withColumn("_all", F.lit(0)), "rows-of-shared-ids")
+    others = docs.where("doc_id is not null").join(shared, "doc_id", "left_anti").select(docs.columns)
+    low, high = others.agg(F.coalesce(F.min("doc_id"), F.lit(0)), F.coalesce(F.max("doc_id"), F.lit(0))).first()
+    count = rows.count()
+    free = high + 1 if high + count < 1 << 63 else low - count
+    rows = written(numbered(rows, "_all", ["given_id", "text"]).withColumn("doc_id", F.col("number") + F.lit(free)).select(docs.columns), "own-ids")
+    return others.unionByName(rows)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; texts without a letter go."""
+    """Keep documents whose language is recognised; texts without a letter go. Every row gets an id of its own."""
     bound_batches(spark)
+    docs = with_own_ids(docs)
     found = identify_languages(docs, language_model(docs))
     return docs.join(found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
@@ -42,8 +65,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences."""
-    return pack(docs, tokenizer_file())
+    """Tokenize what is left and pack it into training sequences, under the ids that the documents came with."""
+    packed = pack(docs, tokenizer_file())
+    given = docs.where("not (doc_id <=> given_id)").select("doc_id", "given_id", F.lit(True).alias("_other"))
+    return packed.join(given, "doc_id", "left").withColumn("doc_id", F.when(F.col("_other"), F.col("given_id")).otherwise(F.col("doc_id"))).select(packed.columns)
 
 
 STAGES = [
