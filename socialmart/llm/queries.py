@@ -11,13 +11,16 @@ from socialmart.llm.language import LanguageModel, identify_languages, learn_lan
 from socialmart.llm.leaks import find_leaks
 from socialmart.llm.licence_texts import LICENCES
 from socialmart.llm.licences import find_licences
+from socialmart.llm.lines import drop_repeated_lines
 from socialmart.llm.near import NearRule, near_duplicates
 from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import RepeatRule, remove_repeats
+from socialmart.llm.periods import collapse_runs
 from socialmart.llm.quality import judge_quality
 from socialmart.llm.sharding import shard_documents
 from socialmart.llm.store import read_table
 from socialmart.llm.toxicity import learn_toxicity, score_toxicity
+from socialmart.llm.whitening import whiten
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -85,3 +88,41 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence texts and notices inside documents."""
     return find_licences(read_table(spark, root, "documents"), LICENCES)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings in steps of 1/64, whitened on the distinct ones: a row for each vector and component.
+
+    Vectors that are null or hold an entry that is null or not finite are left out.
+    """
+    table = read_table(spark, root, "embeddings")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    out = whiten(table.select("vec_id", F.when(finite, steps).alias("x")), "vec_id", "x")
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return out.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long").alias("deviation"), "part.whitened", "part.explained", "identity_error"
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that three or more hold, as a digest of the text."""
+    kept = drop_repeated_lines(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "utf-8"), 256).alias("kept_sha256"))
+
+
+def period_report(documents: DataFrame) -> DataFrame:
+    """The runs of words that repeat with a period in each document, the one of most periods, and digests of all runs and of the text without them.
+
+    Of runs with equally many periods, the first counts, then the one with the smaller period.
+    """
+    found = collapse_runs(documents)
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    best = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.encode(listed, "utf-8"), 256).alias("runs_sha256"), F.sha2(F.encode("text", "utf-8"), 256).alias("collapsed_sha256"),
+    )

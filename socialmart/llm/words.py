@@ -76,6 +76,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """data[start:end] of all ranges in a row; the ranges follow each other without overlap."""
+    some = ends > starts
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[starts[some]] += 1
+    edge[ends[some]] -= 1
+    return data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)]
+
+
 @dataclass
 class Words:
     """The words of some texts. Text t has words bounds[t] to bounds[t + 1]; word w is data[starts[w]:ends[w]]."""
