@@ -71,6 +71,16 @@ def one_current_version(dim: DataFrame) -> DataFrame:
             .withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank"))
 
 
+SETTLED = "settled"
+
+
+def part_of_history() -> Column:
+    """``open`` for the current versions of users, which a merge may close; ``settled`` for
+    all other rows, which no merge changes."""
+    is_open = F.coalesce(F.col("is_current"), F.lit(False)) & F.col("user_id").isNotNull()
+    return F.when(is_open, "open").otherwise(SETTLED)
+
+
 def point_in_time(dim: DataFrame, t: datetime | date | str) -> DataFrame:
     """Versions valid at instant ``t``: ``from_date <= t < to_date`` (open if NULL).
 
@@ -254,10 +264,12 @@ def check_as_of(as_of: datetime | date | str, latest_from_micros: int | None) ->
 # -- the merge -------------------------------------------------------------------------
 @dataclass(frozen=True)
 class MergeResult:
-    """The next dimension, and the staged rows that were quarantined instead of applied."""
+    """The next dimension, the staged rows that were quarantined instead of applied, and
+    ``active``: the dimension without the rows that were settled before (``part_of_history``)."""
 
     dimension: DataFrame
     quarantine: DataFrame
+    active: DataFrame
 
 
 def scd2_expire(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
@@ -360,8 +372,7 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
         close = close | (F.col("user_id").isNotNull() & F.col("_s_user_id").isNull())
     marked = joined.withColumn("_close", differs).withColumn("_close_any", close)
 
-    kept = settled.unionByName(
-        _apply_close(marked, F.col("_close_any"), as_of).select(*DIM_COLUMNS))
+    kept = _apply_close(marked, F.col("_close_any"), as_of).select(*DIM_COLUMNS)
 
     # Users with a current version, and whether any of those versions changes; computed
     # from the join above, which is already partitioned by user_id.
@@ -373,8 +384,8 @@ def scd2_merge(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,
         F.col("_any_change").isNull() | F.col("_any_change"))
     opened = new_versions(opening, as_of, base, buckets)
 
-    quarantine = quarantined_rows(staged)
-    return MergeResult(kept.unionByName(opened), quarantine)
+    active = kept.unionByName(opened)
+    return MergeResult(settled.unionByName(active), quarantined_rows(staged), active)
 
 
 def close_deleted_users(dim: DataFrame, staged: DataFrame, as_of: datetime | date | str,

@@ -31,7 +31,7 @@ QUARANTINE_USERS = "quarantine_stg_users"
 def seed_table(spark: SparkSession, source: Source, wh: Warehouse, table: str) -> str:
     """Start a warehouse table from a source extract (e.g. the history held so far)."""
     df = read_source_table(spark, source, table, wh.declared.get(table))
-    return wh.overwrite(df, table, label="seed")
+    return wh.overwrite(df, table, "seed", scd2.part_of_history() if table == "dim_users" else None)
 
 
 # -- fact load -------------------------------------------------------------------------
@@ -159,7 +159,8 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     The day's quarantined staged rows are added to ``quarantine_stg_users`` first (in a
     folder of that day, replaced if the day is merged again), so the table keeps every
     day's refused rows. A history snapshot already written for this ``as_of`` is not
-    written again.
+    written again. Versions closed before this merge are not written again either: their
+    files stay in the table.
     """
     label = stamp(as_of)
     cur = wh.current("dim_users")
@@ -169,13 +170,18 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     staged = wh.read("stg_users")
     result = scd2.scd2_merge(dim, staged, as_of, null_safe=null_safe,
                              close_missing=close_missing)
-    wh.write_batch(result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of))
-                                                .cast("timestamp")),
-                   QUARANTINE_USERS, f"day-{label}")
-    # Sorting each task's rows by flag and key (no shuffle) makes row groups of current
-    # and closed versions separate, so readers of current rows skip the closed ones.
-    dim_next = conform(result.dimension, DIM_USERS).sortWithinPartitions("is_current", "user_id")
-    return wh.overwrite(dim_next, "dim_users", label=label)
+    return store_history(wh, result, as_of, label)
+
+
+def store_history(wh: Warehouse, result: scd2.MergeResult, as_of: datetime | date | str, label: str) -> str:
+    """Store a merge's quarantined rows, then the next history as a new snapshot."""
+    refused = result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of)).cast("timestamp"))
+    wh.write_batch(refused, QUARANTINE_USERS, f"day-{stamp(as_of)}")
+    # Open and settled versions lie in folders of their own, so the settled ones just stay. A
+    # history written in another way is split once.
+    settled = wh.folders_of("dim_users", scd2.SETTLED)
+    rows = result.dimension if settled is None else result.active
+    return wh.overwrite(rows, "dim_users", label, scd2.part_of_history(), settled)
 
 
 COUNTS_TABLE = "activity_counts"
@@ -211,14 +217,11 @@ def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
         basis = json.loads(text) if text else None
     if basis == now:
         return wh.read(COUNTS_TABLE)
-    folder = f"batch-run-{run}"
 
     def only_this_run(t: str) -> bool:
-        before, after = basis["tables"][t], now["tables"][t]
+        added = [*basis["tables"][t], wh.batch_folder(t, f"run-{run}")]
         started = wh.get_value(f"{t}.id.mark.start.{run}")
-        return (before[0] == after[0] and folder not in before
-                and sorted(before[1:] + [folder]) == after[1:]
-                and started is not None and started == basis["marks"][t])
+        return added == now["tables"][t] and started is not None and started == basis["marks"][t]
 
     if basis is not None and all(only_this_run(t) for t in SCORED_TABLES):
         fresh = {t: wh.read_batch(t, f"run-{run}") for t in SCORED_TABLES}
@@ -345,5 +348,5 @@ def export_table(wh: Warehouse, table: str, target: Warehouse, mode: str = "over
     """
     if mode not in EXPORT_MODES:
         raise ValueError(f"export mode must be one of {EXPORT_MODES}")
-    write = target.append if mode == "append" else target.overwrite
+    write = target.add_files if mode == "append" else target.overwrite
     return write(wh.read(table), table)

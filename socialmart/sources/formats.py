@@ -40,8 +40,9 @@ class TableFormat:
         if self.name not in _WRITE:
             raise ValueError(f"unknown format {self.name!r}; known are {', '.join(_WRITE)}")
 
-    def write(self, df: DataFrame, path: str, mode: str) -> None:
-        """Write ``df`` below ``path`` with one of Spark's save modes."""
+    def write(self, df: DataFrame, path: str, mode: str, split: str | None = None) -> None:
+        """Write ``df`` below ``path`` with one of Spark's save modes, in a sub-folder for each
+        value of the column ``split`` if one is named."""
         if self.name in ("json", "csv"):
             df = df.select(*(_writable(f) for f in df.schema))
         if self.name == "csv" and len(df.columns) == 1:
@@ -49,12 +50,13 @@ class TableFormat:
             (name,) = df.columns
             error = F.raise_error(F.lit(f"a CSV file of {name} alone cannot carry NULL"))
             df = df.select(F.coalesce(F.col(f"`{name}`"), error.cast(df.schema[0].dataType)).alias(name))
-        df.write.format(self.name).mode(mode).options(**{**_WRITE[self.name], **self.options}).save(path)
+        writer = df.write.format(self.name).mode(mode).options(**{**_WRITE[self.name], **self.options})
+        (writer.partitionBy(split) if split else writer).save(path)
 
-    def read(self, spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
         """Every row in the files below ``path``; text formats need the rows' ``schema``."""
         reader = spark.read.format(self.name).option("recursiveFileLookup", "true")
-        if self.name in ("json", "csv"):
+        if schema is not None:
             reader = reader.schema(schema)
         if self.name == "csv":
             # An empty field reads as this value, which no text equals, and so as NULL.

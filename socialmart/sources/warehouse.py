@@ -1,14 +1,15 @@
 """The warehouse: named tables stored as immutable snapshots under one root.
 
 Layout: ``<root>/<table>/v000001[-label]/part-*.parquet``. A snapshot counts once its
-write has finished and its ``_COMMITTED`` marker is written; the current version of a
-table is its latest committed snapshot. Consequences:
+write has finished and its ``_COMMITTED`` marker is written. The marker lists the folders
+that hold the table's rows: the snapshot's own one and those of earlier snapshots that
+it keeps. The current version of a table is its latest committed snapshot. Consequences:
 
 * Overwriting a table writes a new snapshot and never touches the one being read, so a
   table can be rebuilt from a read of itself, and a failed write leaves the previous
   version readable.
-* Appending adds files to the current snapshot; earlier rows are never rewritten.
-* Readers never see a partly written snapshot.
+* Appending writes a new folder with the added rows only; earlier rows are never rewritten.
+* Readers see a write whole or not at all, appends included.
 
 Tables are Parquet unless another format is named, so that other systems can read them too.
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from socialmart.schemas import TABLES, conform
@@ -29,6 +30,7 @@ from socialmart.sources.formats import TableFormat
 
 _SNAPSHOT = re.compile(r"^v(\d{6})(?:-(.*))?$")
 _COMMITTED = "_COMMITTED"
+_SPLIT = "part_of_table"
 
 
 class TableNotFound(LookupError):
@@ -89,15 +91,17 @@ class Warehouse:
         cur = self.current(name)
         if cur is None:
             raise TableNotFound(name)
-        return self._load(cur[2], cur[2])
+        return self._load(name, self.contents(name))
 
-    def _load(self, snapshot: str, path: str) -> DataFrame:
-        """The rows below ``path`` in ``snapshot``; streamed tables keep a sub-folder per
-        micro-batch. A snapshot's marker holds its schema, which text files lack."""
-        schema = None
-        if self.fmt.name != "parquet":
-            schema = T.StructType.fromJson(json.loads(storage.read_text(self.spark, f"{snapshot}/{_COMMITTED}")))
-        return self.fmt.read(self.spark, path, schema)
+    def _marker(self, name: str) -> dict:
+        """What the current snapshot's marker holds: ``schema`` and ``folders``."""
+        return json.loads(storage.read_text(self.spark, f"{self.current(name)[2]}/{_COMMITTED}"))
+
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
+        schema = T.StructType.fromJson(self._marker(name)["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.fmt.read(self.spark, [f"{self.table_path(name)}/{f}" for f in folders], schema)
 
     def schema(self, name: str) -> T.StructType:
         return self.read(name).schema
@@ -130,57 +134,83 @@ class Warehouse:
             done.append(n)
         return done
 
-    def _write_snapshot(self, df: DataFrame, name: str, label: str) -> str:
+    def _write_snapshot(self, df: DataFrame, name: str, label: str, keep: list[str] | None = None,
+                        split: Column | None = None) -> str:
+        """Write ``df`` to a folder of its own and make it and the folders in ``keep`` the table.
+
+        With ``split`` rows go to one sub-folder for each of its values, listed apart.
+        """
         path = self._next_path(name, label)
-        self.fmt.write(df, path, "errorifexists")
-        storage.write_text(self.spark, f"{path}/{_COMMITTED}", df.schema.json())
+        own = [path.rsplit("/", 1)[1]]
+        if split is None:
+            self.fmt.write(df, path, "errorifexists")
+        else:
+            self.fmt.write(df.withColumn(_SPLIT, split), path, "errorifexists", _SPLIT)
+            own = [f"{own[0]}/{d}" for d in storage.list_dirs(self.spark, path)]
+        marker = {"schema": df.schema.jsonValue(), "folders": [*(keep or []), *own]}
+        storage.write_text(self.spark, f"{path}/{_COMMITTED}", json.dumps(marker))
         return path
 
-    def append(self, df: DataFrame, name: str) -> str:
+    def append(self, df: DataFrame, name: str, label: str = "") -> str:
         """Add ``df``'s rows to ``name``, keeping every stored row and every duplicate.
 
         Columns are matched by name to the table's schema (declared order and types); a
-        table that does not exist yet is created with its declared schema first.
+        table that does not exist yet is created with its declared schema first. A failed
+        append leaves the table as it was.
         """
+        if self.current(name) is None:
+            return self._write_snapshot(conform(df, self.declared.get(name, df.schema)), name,
+                                        label or "created")
+        return self._write_snapshot(conform(df, self.schema(name)), name, label, self.contents(name))
+
+    def add_files(self, df: DataFrame, name: str) -> str:
+        """Add ``df``'s rows to the current snapshot's own folder, for readers that know only
+        its path. They may see a part of the rows while this runs."""
         cur = self.current(name)
         if cur is None:
-            return self._write_snapshot(conform(df, self.declared.get(name, df.schema)), name,
-                                        "created")
+            return self.append(df, name)
         self.fmt.write(conform(df, self.schema(name)), cur[2], "append")
         return cur[2]
 
     def write_batch(self, df: DataFrame, name: str, key: str) -> str:
-        """Add ``df``'s rows to ``name`` as the rows of one micro-batch ``key``.
+        """Add ``df``'s rows to ``name`` as the rows of one micro-batch or run ``key``.
 
-        The rows go to their own sub-folder of the current snapshot and replace whatever
-        an earlier attempt of the same batch wrote there, so replaying a batch after a
-        failure never stores its rows twice.
+        They take the place of whatever an earlier attempt of the same batch wrote, so
+        replaying a batch after a failure never stores its rows twice.
         """
         if not self.exists(name):
             self.create(name, self.declared.get(name, df.schema))
-        target = self.schema(name)
-        path = f"{self.current(name)[2]}/batch-{key}"
-        self.fmt.write(conform(df, target), path, "overwrite")
-        return path
+        keep = [f for f in self.contents(name) if f != self.batch_folder(name, key)]
+        return self._write_snapshot(conform(df, self.schema(name)), name, f"batch-{key}", keep)
+
+    def batch_folder(self, name: str, key: str) -> str | None:
+        """The folder that holds the rows written by micro-batch or run ``key``, if any."""
+        return next((f for f in self.contents(name) if f.partition("-")[2] == f"batch-{key}"), None)
 
     def read_batch(self, name: str, key: str) -> DataFrame | None:
-        """The rows written by micro-batch or run ``key`` into the current snapshot."""
-        cur = self.current(name)
-        if cur is None or f"batch-{key}" not in storage.list_names(self.spark, cur[2]):
-            return None
-        return self._load(cur[2], f"{cur[2]}/batch-{key}")
+        """The rows that micro-batch or run ``key`` added to the current snapshot."""
+        folder = self.batch_folder(name, key)
+        return None if folder is None else self._load(name, [folder])
 
     def contents(self, name: str) -> list[str]:
-        """The current snapshot's path followed by the names of everything in it: two
-        equal lists mean the table's rows are the same."""
-        cur = self.current(name)
-        if cur is None:
-            return []
-        return [cur[2], *storage.list_names(self.spark, cur[2])]
+        """The folders that hold the table's rows: two equal lists mean that its rows are the same."""
+        return [] if self.current(name) is None else self._marker(name)["folders"]
+
+    def folders_of(self, name: str, part: str) -> list[str] | None:
+        """The folders of a table written with ``split`` that hold its rows of ``part``; None
+        if other rows may lie beside them."""
+        folders = self.contents(name)
+        if not all(f"/{_SPLIT}=" in f for f in folders):
+            return None
+        return [f for f in folders if f.endswith(f"={part}")]
 
-    def overwrite(self, df: DataFrame, name: str, label: str = "") -> str:
+    def overwrite(self, df: DataFrame, name: str, label: str = "", split: Column | None = None,
+                  keep: list[str] | None = None) -> str:
         """Replace the rows of ``name`` and keep its schema (declared, else stored).
 
+        ``split`` gives the part of the table that each row belongs to, and parts are stored
+        apart. Folders of the current snapshot named in ``keep`` stay in the table unread.
+
         The rows go to a new snapshot; the previous one stays readable until this write
         has committed, and stays on storage afterwards.
         """
@@ -190,21 +220,21 @@ class Warehouse:
             target = self.schema(name)
         else:
             target = df.schema
-        return self._write_snapshot(conform(df, target), name, label)
+        return self._write_snapshot(conform(df, target), name, label, keep, split)
 
     def replace(self, df: DataFrame, name: str, label: str = "") -> str:
         """Create or replace ``name`` from a query result, schema taken from the result."""
         return self._write_snapshot(df, name, label)
 
     # -- run bookkeeping ------------------------------------------------------------
-    def _marker(self, run: str, stage: str) -> str:
+    def _stage_marker(self, run: str, stage: str) -> str:
         return f"{self.root}/_runs/{run}/{stage}.done"
 
     def stage_done(self, run: str, stage: str) -> bool:
-        return storage.exists(self.spark, self._marker(run, stage))
+        return storage.exists(self.spark, self._stage_marker(run, stage))
 
     def mark_done(self, run: str, stage: str, note: str = "") -> None:
-        storage.write_text(self.spark, self._marker(run, stage), note)
+        storage.write_text(self.spark, self._stage_marker(run, stage), note)
 
     def set_value(self, key: str, value: str) -> None:
         """Store a small named value, e.g. a load's high-water mark."""
