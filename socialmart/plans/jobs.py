@@ -15,9 +15,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialmart.functions.columns import engagement_order
+from socialmart.functions.columns import at, engagement_order
 from socialmart.operators import engagement as eng
 from socialmart.operators import scd2
+from socialmart.operators.backfill import backfill
 from socialmart.operators.facts import fact_dedup, high_water_mark, incremental_rows, new_rows
 from socialmart.schemas import DIM_USERS, FACT_TABLES, STG_USERS, USER_SNAPSHOTS, USERS, conform
 from socialmart.session import stamp, utc_instant
@@ -173,13 +174,17 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
     return store_history(wh, result, as_of, label)
 
 
-def store_history(wh: Warehouse, result: scd2.MergeResult, as_of: datetime | date | str, label: str) -> str:
-    """Store a merge's quarantined rows, then the next history as a new snapshot."""
+def store_history(wh: Warehouse, result: scd2.MergeResult, as_of: datetime | date | str, label: str,
+                  all_rows: bool = False) -> str:
+    """Store a merge's quarantined rows, then the next history as a new snapshot.
+
+    ``all_rows`` writes settled versions again too, for a merge that may change them.
+    """
     refused = result.quarantine.withColumn("as_of", F.lit(utc_instant(as_of)).cast("timestamp"))
     wh.write_batch(refused, QUARANTINE_USERS, f"day-{stamp(as_of)}")
     # Open and settled versions lie in folders of their own, so the settled ones just stay. A
     # history written in another way is split once.
-    settled = wh.folders_of("dim_users", scd2.SETTLED)
+    settled = None if all_rows else wh.folders_of("dim_users", scd2.SETTLED)
     rows = result.dimension if settled is None else result.active
     return wh.overwrite(rows, "dim_users", label, scd2.part_of_history(), settled)
 
@@ -299,18 +304,38 @@ def extract_days(snapshots: DataFrame) -> list[datetime]:
             for r in micros.collect() if r[0] is not None]
 
 
+def backfill_users(spark: SparkSession, source: Source, wh: Warehouse, as_of: datetime | date | str,
+                   null_safe: bool = False) -> DataFrame:
+    """Apply the extract taken at ``as_of`` to a stored history that later days were merged into.
+
+    The extracts of those days are read again, but only for users whose history changes. Extracts
+    that are still missing may follow in any order. The corrected history is a new snapshot; the
+    earlier one stays readable until it is written whole. Returns the stored history.
+    """
+    snaps = read_source_table(spark, source, SNAPSHOTS_TABLE, USER_SNAPSHOTS)
+    late = conform(scd2.staged_extract(snaps, as_of), STG_USERS)
+    merged = [d for d in extract_days(snaps) if d > utc_instant(as_of) and wh.stage_done(stamp(d), "merge_users")]
+    later = scd2.rename_key(snaps.where(F.col("as_of").isin([at(d) for d in merged]) if merged else F.lit(False)))
+    result = backfill(wh.read("dim_users"), late, as_of, later, null_safe=null_safe)
+    store_history(wh, result, as_of, f"late-{stamp(as_of)}", all_rows=True)
+    wh.mark_done(stamp(as_of), "merge_users")
+    return wh.read("dim_users")
+
+
 def scd2_replay(spark: SparkSession, source: Source, wh: Warehouse,
-                null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False, missing: Sequence[datetime | date | str] = ()) -> DataFrame:
     """Apply every daily user extract to the stored history in ``as_of`` order.
 
     Each day is staged and merged as ``scd2_merge`` does and stored as its own snapshot,
     which also cuts the plan's lineage between days. Days whose snapshot already exists
-    are skipped, so a stopped replay resumes from the last completed day.
+    are skipped, so a stopped replay resumes from the last completed day. So are the days in
+    ``missing``, whose extracts have not arrived (see ``backfill_users``).
     """
     snaps = read_source_table(spark, source, "user_snapshots", USER_SNAPSHOTS)
+    absent = {stamp(d) for d in missing}
     for day in extract_days(snaps):
         run = stamp(day)
-        if wh.stage_done(run, "merge_users"):
+        if run in absent or wh.stage_done(run, "merge_users"):
             continue
         wh.overwrite(conform(scd2.staged_extract(snaps, day), STG_USERS), "stg_users", label=run)
         merge_staged_users(wh, day, null_safe=null_safe)

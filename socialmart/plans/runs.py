@@ -306,6 +306,15 @@ def scd2_replay(spark: SparkSession, source_root: str) -> DataFrame:
     return jobs.scd2_replay(spark, source_root, wh)
 
 
+def history_backfill(spark: SparkSession, source_root: str, late: Instant = SECOND_LOAD) -> DataFrame:
+    """Rebuild the history from all daily extracts but one, then apply that one as if it had
+    come in time."""
+    wh = _warehouse(spark, "history_backfill")
+    jobs.seed_table(spark, source_root, wh, "dim_users")
+    jobs.scd2_replay(spark, source_root, wh, missing=[late])
+    return jobs.backfill_users(spark, source_root, wh, late)
+
+
 # -- loads and tables --------------------------------------------------------------------
 def stage_users(spark: SparkSession, source_root: str, as_of: Instant = SECOND_LOAD) -> DataFrame:
     """Replace staging with the extract at ``as_of`` and return the stored staging."""
