@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,3 +107,50 @@ def typed_metadata(events: DataFrame) -> DataFrame:
     members["ms"] = members["ms"].try_cast("bigint")
     return parsed.select("id", "event_type", "user_id", "target_id", "created_at", "state",
                          *[c.alias(m) for m, c in members.items()], "metadata")
+
+
+FUNNEL = ("view_post", "like_post", "share_post")
+
+
+def _latest_before(events: DataFrame, value: str) -> DataFrame:
+    """Add ``before``, the greatest ``value`` among the user's strictly earlier events.
+
+    Within a day it is a running maximum; earlier days add one row per user and day, so a busy user's
+    events are never brought into one task.
+    """
+    day = Window.partitionBy("user_id", "day").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user_id", "day").agg(F.max(value).alias("_top")).select(
+        "user_id", "day", F.max("_top").over(earlier).alias("_carried"))
+    return (events.withColumn("_own", F.max(value).over(day)).join(days, ["user_id", "day"])
+            .withColumn("before", F.greatest("_own", "_carried")).drop("_own", "_carried"))
+
+
+def funnel(events: DataFrame, steps: Sequence[str] = FUNNEL, days: int = 7) -> DataFrame:
+    """How far each user gets through ``steps`` in order, the last at most ``days`` days after the first.
+
+    One row per user who takes the first step: the highest step reached and the earliest time at which it
+    was. Other events may lie between; events of one instant do not follow each other. Types match whatever their case,
+    the white space around them, and hyphen or underscore. Events without a user or time are left out.
+
+    Each event that completes a step carries the latest time at which such a series of steps can have begun, since
+    that leaves most time for the steps to come.
+    """
+    def folded(c: Column) -> Column:
+        return F.translate(F.regexp_replace(F.lower(c), r"^\s+|\s+$", ""), "-", "_")
+
+    names = [s.strip().lower().replace("-", "_") for s in steps]
+    if not names:
+        raise ValueError("a funnel needs a step")
+    taken = events.select("user_id", folded(F.col("event_type")).alias("type"), F.unix_micros("created_at").alias("t"))
+    taken = taken.where(F.col("type").isin(names)).dropna().distinct().withColumn("day", F.floor(F.col("t") / 86_400_000_000))
+    taken = taken.withColumn("begun", F.when(F.col("type") == names[0], F.col("t")))
+    reached = [F.min(F.when(F.col("type") == names[0], F.col("t"))).alias("at_1")]
+    for k, name in enumerate(names[1:], 2):
+        in_time = (F.col("type") == name) & (F.col("t") - F.col("before") <= days * 86_400_000_000)
+        taken = _latest_before(taken, "begun").withColumn("begun", F.when(in_time, F.col("before"))).drop("before")
+        taken = taken.withColumn(f"at_{k}", F.when(F.col("begun").isNotNull(), F.col("t")))
+        reached.append(F.min(f"at_{k}").alias(f"at_{k}"))
+    users = taken.groupBy("user_id").agg(*reached).where("at_1 is not null")
+    last = [F.when(F.col(f"at_{k}").isNotNull(), F.struct(F.lit(k).alias("steps"), F.timestamp_micros(f"at_{k}").alias("reached_at"))) for k in range(len(names), 0, -1)]
+    return users.select("user_id", F.coalesce(*last).alias("r")).select("user_id", "r.*")

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, weighted_score
 from socialmart.operators import engagement as eng
-from socialmart.operators import events, facts, history, scd2
+from socialmart.operators import events, facts, history, influence, lockstep, scd2
 from socialmart.operators.profile import column_profile
 from socialmart.operators.retention import user_retention as retention
 from socialmart.plans import jobs
 from socialmart.schemas import (
-    APP_EVENTS, COMMENTS, DIM_USERS, LIKES, POSTS, STG_USERS, USER_SNAPSHOTS, conform,
+    APP_EVENTS, COMMENTS, DIM_USERS, FEED_LIKES, LIKES, POSTS, STG_USERS, USER_SNAPSHOTS, conform,
 )
 from socialmart.session import new_run_dir, stamp, use_utc
 from socialmart.sources.files import Source, read_source_table
@@ -42,7 +42,7 @@ HISTORY_INSTANT = "2024-03-15T00:00:00Z"
 
 # Declared schema of each source table.
 SOURCE_SCHEMAS = {"user_snapshots": USER_SNAPSHOTS, "dim_users": DIM_USERS, "posts": POSTS,
-            "comments": COMMENTS, "likes": LIKES, "app_events": APP_EVENTS}
+            "comments": COMMENTS, "likes": LIKES, "app_events": APP_EVENTS, "feed_likes": FEED_LIKES}
 
 
 def source_table(spark: SparkSession, root: Source, table: str) -> DataFrame:
@@ -551,3 +551,20 @@ def user_retention(spark: SparkSession, source_root: str) -> DataFrame:
     """Per sign-up month, the share of users still active in every later month."""
     tables = {t: source_table(spark, source_root, t) for t in ("posts", "comments", "likes", "app_events")}
     return retention(source_table(spark, source_root, "dim_users"), tables)
+
+
+def event_funnel(spark: SparkSession, source_root: str, steps: Sequence[str] = events.FUNNEL, days: int = 7) -> DataFrame:
+    """How far each user gets through viewing, liking and sharing posts within a week."""
+    return events.funnel(source_table(spark, source_root, "app_events"), steps, days)
+
+
+# -- who matters to whom -----------------------------------------------------------------
+def influence_rank(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every user's influence: attention from influential users counts more."""
+    return influence.influence_rank(*(source_table(spark, source_root, t) for t in ("posts", "comments", "likes")))
+
+
+def lockstep_likes(spark: SparkSession, source_root: str,
+                   rule: lockstep.LockstepRule = lockstep.LockstepRule()) -> DataFrame:
+    """Groups of accounts that like the same posts within minutes of each other, on three posts or more."""
+    return lockstep.lockstep_groups(source_table(spark, source_root, "feed_likes"), rule)

@@ -43,6 +43,7 @@ COMMENTS = _schema(
 LIKES = _schema(
     "id BIGINT, user_id BIGINT, post_id BIGINT, created_at TIMESTAMP"
 )
+FEED_LIKES = LIKES
 APP_EVENTS = _schema(
     "id BIGINT, event_type STRING, user_id BIGINT, target_id BIGINT, metadata STRING, "
     "created_at TIMESTAMP"

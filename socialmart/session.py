@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = timezone.utc
 
@@ -64,6 +64,16 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/socialmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    The table outlives the executors that computed it, and later reads do not repeat the work.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Settings for large inputs. Adaptive execution sizes and coalesces shuffle partitions at
 # run time and splits skewed join partitions; larger scan splits mean fewer, fuller tasks;
 # RocksDB keeps large streaming deduplication state off the JVM heap.
