@@ -1,13 +1,15 @@
 """Licence texts inside documents, by Dice coefficient over word bigrams.
 
 Texts are folded and cut into words without punctuation. A passage matches a template if twice the
-number of bigrams they share is a large part of the bigrams both have. That bounds a match's length
+number of bigrams they share is a large part of the bigrams both have, where a bigram counts as often
+as it stands in both. That bounds a match's length
 and the bigrams it must hold, which rules out nearly every place and template before any comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,21 @@ from pyspark.sql import functions as F
 from socialmart.llm.words import slices, word_tokens
 
 
+ROUNDING = 1e-9
+
+
 class Templates:
-    """The distinct word bigrams of each template."""
+    """How often each word bigram stands in each template."""
 
     def __init__(self, texts: Mapping[str, str], least: float) -> None:
         self.names, self.least = list(texts), least
         words = word_tokens(pa.array(list(texts.values()), pa.string()))
         first, owner = words.windows(2)
-        pairs = np.unique(np.column_stack([owner.astype(np.uint64), words.window_hashes(first, 2)]), axis=0)
-        self.sizes = np.bincount(pairs[:, 0].astype(np.int64), minlength=len(self.names))
+        pairs, times = np.unique(np.column_stack([owner.astype(np.uint64), words.window_hashes(first, 2)]), axis=0, return_counts=True)
+        self.sizes = np.bincount(owner, minlength=len(self.names))
         self.bigrams = np.unique(pairs[:, 1])
-        self.has = np.zeros((len(self.bigrams), len(self.names)), bool)
-        self.has[np.searchsorted(self.bigrams, pairs[:, 1]), pairs[:, 0].astype(np.int64)] = True
+        self.times = np.zeros((len(self.bigrams), len(self.names)), np.int32)
+        self.times[np.searchsorted(self.bigrams, pairs[:, 1]), pairs[:, 0].astype(np.int64)] = times
 
     def find(self, hashes: np.ndarray, first: np.ndarray, owner: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         """Matches among the bigrams of some texts: text, template, first word, number of words, Dice coefficient."""
@@ -37,26 +42,57 @@ class Templates:
         found = []
         for name in np.flatnonzero(self.sizes):
             size = self.sizes[name]
-            own = hit[self.has[at[hit], name]]
+            own = hit[self.times[at[hit], name] > 0]
             # A match of n bigrams shares at least least * (n + size) / 2 and at most n, or size, of them.
-            longest, need = int(size * (2 - self.least) / self.least), int(np.ceil(size * self.least / (2 - self.least)))
+            longest, need = int(size * (2 - self.least) / self.least + ROUNDING), int(np.ceil(size * self.least / (2 - self.least) - ROUNDING))
             ends = np.searchsorted(own, own + longest)
             ends = np.minimum(ends, np.searchsorted(owner[own], owner[own], "right"))
-            for start in np.flatnonzero(ends - np.arange(len(own)) >= need):
-                best = self._best(hashes, own[start : ends[start]], size)
-                if best[0] >= self.least:
+            likely = ends - np.arange(len(own)) >= need
+            if not likely.any():
+                continue
+            times = self.times[at[own], name]
+            for start in np.flatnonzero(likely & _may_start(own, at[own], times, owner[own], longest)):
+                part = slice(start, ends[start])
+                best = _best(own[part], at[own[part]], times[part], size)
+                if best[0] >= self.least - ROUNDING:
                     found.append((int(owner[own[start]]), int(name), int(first[own[start]]), best[1] + 1, best[0]))
         return found
 
-    @staticmethod
-    def _best(hashes: np.ndarray, own: np.ndarray, size: int) -> tuple[float, int]:
-        """The best coefficient of a passage from the first of the shared bigrams to one of them, and its number of bigrams."""
-        new = np.zeros(len(own), int)
-        new[np.unique(hashes[own], return_index=True)[1]] = 1
-        lengths = own - own[0] + 1
-        scores = 2 * np.cumsum(new) / (lengths + size)
-        best = int(scores.argmax())
-        return float(scores[best]), int(lengths[best])
+
+def _rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in order of their value, and how many equal values stand before each of them."""
+    order = np.argsort(values, kind="stable")
+    new = np.append(True, values[order][1:] != values[order][:-1])[: len(order)]
+    starts = np.flatnonzero(new)
+    return order, np.arange(len(order)) - starts[np.cumsum(new) - 1]
+
+
+def _may_start(own: np.ndarray, bigram: np.ndarray, times: np.ndarray, text: np.ndarray, longest: int) -> np.ndarray:
+    """Whether the best match can start at each shared bigram.
+
+    It cannot if the bigram before it is shared too and would add to the match: that is so unless the
+    template has it no more often than it stands in the match already.
+    """
+    order, _ = _rank(bigram)
+    again = np.full(len(own), np.iinfo(np.int64).max)
+    later = np.arange(len(own)) + times[order]
+    inside = np.flatnonzero(later < len(own))
+    same = inside[bigram[order[later[inside]]] == bigram[order[inside]]]
+    again[order[same]] = own[order[later[same]]]
+    follows = np.append(False, (own[1:] == own[:-1] + 1) & (text[1:] == text[:-1]))
+    full = np.append(False, again[:-1] <= own[:-1] + longest)
+    return ~follows | full
+
+
+def _best(own: np.ndarray, bigram: np.ndarray, times: np.ndarray, size: int) -> tuple[float, int]:
+    """The best coefficient of a passage from the first of the shared bigrams to one of them, and its number of bigrams."""
+    order, before = _rank(bigram)
+    counts = np.zeros(len(own), int)
+    counts[order] = before < times[order]
+    lengths = own - own[0] + 1
+    scores = 2 * np.cumsum(counts) / (lengths + size)
+    best = int(scores.argmax())
+    return float(scores[best]), int(lengths[best])
 
 
 def _apart(found: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int, int, int, float]]:
@@ -69,6 +105,11 @@ def _apart(found: list[tuple[int, int, int, int, float]]) -> list[tuple[int, int
     return sorted(m for own in kept.values() for m in own)
 
 
+def licence_files(folder: str) -> dict[str, str]:
+    """Templates from a folder with a text file for each licence, named for it."""
+    return {p.name: p.read_text(errors="replace") for p in sorted(Path(folder).iterdir()) if p.is_file()}
+
+
 def find_licences(documents: DataFrame, texts: Mapping[str, str], least: float = 0.85) -> DataFrame:
     """Licence passages: ``doc_id``, ``licence``, ``first_word``, ``n_words``, ``dice``.
 
