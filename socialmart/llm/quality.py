@@ -3,8 +3,9 @@
 The statistics of a document form a vector. For each language and source, a minimum-covariance-
 determinant estimate gives the centre and spread of the bulk of its vectors, whatever the rest looks
 like: starting from quartiles, the share of vectors nearest to the estimate is found and a new
-estimate made from it, which never has a larger determinant. A document far from the estimate in
-Mahalanobis distance is rejected.
+estimate made from it, until the determinant shrinks no more. A source's estimate is drawn towards that of its
+language, the more the fewer documents it has, so that a small source is judged too and no verdict jumps as
+one grows. A document far from the estimate in Mahalanobis distance is rejected.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialmart.llm.store import written
 from socialmart.llm.words import byte_hashes, slices, split_words
@@ -40,17 +43,24 @@ BINS_PER_DOUBLING = 8
 class OutlierRule:
     """``bulk`` is the share of vectors an estimate is made from. ``spread`` is added to every deviation, so that
     statistics that hardly vary count as equal. A document of ``doubt`` words counts half its squared distance, a
-    longer one more, since rates of short texts vary by chance. Sources with fewer than ``least`` documents in a
-    language are estimated together. ``consistency`` makes the bulk's covariance that of normal data."""
+    longer one more, since rates of short texts vary by chance. A source of ``pull`` documents is judged half by its
+    own estimate and half by its language's. ``consistency`` makes the bulk's covariance that of normal data, of
+    which a part of ``chance`` is rejected."""
 
     bulk: float = 0.75
     spread: float = 0.06
     doubt: int = 50
-    least: int = 200
-    steps: int = 4
-    limit: float = 60.0
+    pull: int = 200
+    most_steps: int = 12
+    chance: float = 1e-10
     consistency: float = 1.64
 
+    @property
+    def limit(self) -> float:
+        """The squared distance that normal data exceed by ``chance``: a chi-square quantile, by Wilson and Hilferty."""
+        part = 2 / (9 * SIZE)
+        return SIZE * (1 - part - NormalDist().inv_cdf(self.chance) * part**0.5) ** 3
+
 
 def _repeated(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur twice or more in their text, and which are not the first of their kind there."""
@@ -115,45 +125,59 @@ def _distance(est: str = "e") -> Column:
     return sum((apart[i] * apart[j] * F.col(f"{est}.inverse")[k] * (1 if i == j else 2) for k, (i, j) in enumerate(PAIRS)), F.lit(0.0))
 
 
-def _estimates(sums: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Centre and inverse covariance of each pool from its number, sums and sums of products."""
+def _inverses(estimates: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Add the ``inverse`` of each covariance, widened by the rule's spread, and the ``determinant``."""
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.column("n").to_numpy()[:, None]
-            centre = np.array(batch.column("total").to_pylist(), float).reshape(-1, SIZE) / n
-            second = np.array(batch.column("products").to_pylist(), float).reshape(-1, len(PAIRS)) / n
-            cov = np.zeros((len(n), SIZE, SIZE))
+            flat = np.array(batch.column("covariance").to_pylist(), float).reshape(-1, len(PAIRS))
+            cov = np.zeros((len(flat), SIZE, SIZE))
             for k, (i, j) in enumerate(PAIRS):
-                cov[:, i, j] = cov[:, j, i] = (second[:, k] - centre[:, i] * centre[:, j]) * rule.consistency
-            inverse = np.linalg.inv(cov + np.eye(SIZE) * rule.spread**2)
+                cov[:, i, j] = cov[:, j, i] = flat[:, k]
+            cov += np.eye(SIZE) * rule.spread**2
+            inverse = np.linalg.inv(cov)
             flat = np.column_stack([inverse[:, i, j] for i, j in PAIRS])
-            yield pa.RecordBatch.from_arrays([batch.column("pool"), pa.array(centre.tolist(), pa.list_(pa.float64())), pa.array(flat.tolist(), pa.list_(pa.float64()))], ["pool", "centre", "inverse"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(flat.tolist(), pa.list_(pa.float64())), pa.array(np.linalg.det(cov))], [*batch.schema.names, "inverse", "determinant"])
 
-    return sums.mapInArrow(solve, "pool string, centre array<double>, inverse array<double>")
+    schema = T.StructType([*estimates.schema, T.StructField("inverse", T.ArrayType(T.DoubleType())), T.StructField("determinant", T.DoubleType())])
+    return estimates.mapInArrow(solve, schema)
 
 
 def robust_estimates(vectors: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Minimum-covariance-determinant estimates: ``pool``, ``centre``, ``inverse``.
+    """Minimum-covariance-determinant estimates of each ``pool``: ``n`` vectors, ``centre``, ``covariance``, ``inverse``, ``determinant``.
 
     Each step sums the vectors of a pool by distance, in classes eight to a doubling, and takes the nearest
-    classes that hold the bulk. So a pool of any size costs one pass with sums made before the shuffle.
+    classes that hold the bulk. So a pool of any size costs one pass with sums made before the shuffle. A pool keeps the
+    estimate of least determinant; steps end when none finds a smaller one.
     """
-    quarters = vectors.groupBy("pool").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in VECTOR))
+    quarters = vectors.groupBy("pool").agg(F.count("*").alias("n"), *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in VECTOR))
     middle = [F.col(name)[1] for name in VECTOR]
-    wide = [F.pow((F.col(name)[2] - F.col(name)[0]) / 1.35, 2) + rule.spread**2 for name in VECTOR]
-    estimates = quarters.select("pool", F.array(*middle).alias("centre"), F.array(*(1 / wide[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("inverse"))
+    wide = [F.pow((F.col(name)[2] - F.col(name)[0]) / 1.35, 2) for name in VECTOR]
+    start = quarters.select("pool", "n", F.array(*middle).alias("centre"), F.array(*(wide[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("covariance"))
+    best = written(_inverses(start, rule).withColumns({"determinant": F.lit(float("inf")), "moving": F.lit(True)}), "estimates")
     names = list(VECTOR)
-    for _ in range(rule.steps):
-        near = vectors.join(estimates.alias("e"), "pool").withColumn("class", F.floor(F.log2(_distance() + 1e-6) * BINS_PER_DOUBLING))
+    for _ in range(rule.most_steps):
+        near = vectors.join(best.where("moving").alias("e"), "pool").withColumn("class", F.floor(F.log2(_distance() + 1e-6) * BINS_PER_DOUBLING))
         parts = [F.sum(n).alias(f"s{i}") for i, n in enumerate(names)] + [F.sum(F.col(names[i]) * F.col(names[j])).alias(f"p{k}") for k, (i, j) in enumerate(PAIRS)]
-        classes = near.groupBy("pool", "class").agg(F.count("*").alias("n"), *parts)
+        classes = near.groupBy("pool", "class").agg(F.count("*").alias("size"), *parts)
         pool = Window.partitionBy("pool")
-        before = F.sum("n").over(pool.orderBy("class")) - F.col("n")
-        classes = classes.withColumn("inside", before < rule.bulk * F.sum("n").over(pool)).where("inside")
-        sums = classes.groupBy("pool").agg(F.sum("n").alias("n"), F.array(*(F.sum(f"s{i}") for i in range(SIZE))).alias("total"), F.array(*(F.sum(f"p{k}") for k in range(len(PAIRS)))).alias("products"))
-        estimates = _estimates(sums, rule)
-    return estimates
+        before = F.sum("size").over(pool.orderBy("class")) - F.col("size")
+        classes = classes.withColumn("inside", before < rule.bulk * F.sum("size").over(pool)).where("inside")
+        sums = classes.groupBy("pool").agg(F.sum("size").alias("size"), *(F.sum(f"s{i}").alias(f"s{i}") for i in range(SIZE)), *(F.sum(f"p{k}").alias(f"p{k}") for k in range(len(PAIRS))))
+        mean = [F.col(f"s{i}") / F.col("size") for i in range(SIZE)]
+        products = [(F.col(f"p{k}") / F.col("size") - mean[i] * mean[j]) * rule.consistency for k, (i, j) in enumerate(PAIRS)]
+        new = _inverses(sums.select("pool", F.array(*mean).alias("centre"), F.array(*products).alias("covariance")), rule)
+        smaller = F.col("new.determinant") < F.col("old.determinant") * (1 - 1e-6)
+        chosen = [F.when(smaller, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ("centre", "covariance", "inverse", "determinant")]
+        best = best.alias("old").join(new.alias("new"), "pool", "left")
+        best = written(best.select("pool", "old.n", *chosen, F.coalesce(smaller, F.lit(False)).alias("moving")), "estimates")
+        if best.where("moving").isEmpty():
+            break
+    return best.drop("moving")
+
+
+def _pool(*columns: str) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
 def judge_quality(documents: DataFrame, rule: OutlierRule = OutlierRule()) -> DataFrame:
@@ -166,13 +190,16 @@ def judge_quality(documents: DataFrame, rule: OutlierRule = OutlierRule()) -> Da
     """
     counts = written(document_counts(documents), "counts")
     counts = counts.withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
+    counts = counts.withColumns({"_language": _pool("lang"), "_source": _pool("lang", "source")})
+    counts = counts.withColumns({n: F.when(~F.col("base_failed"), F.expr(v)) for n, v in VECTOR.items()})
     sound = counts.where(~F.col("base_failed"))
-    sources = sound.groupBy("lang", "source").agg(F.count("*").alias("_n"))
-    pool = F.to_json(F.struct("lang", F.when(F.col("_n") >= rule.least, F.struct("source")).alias("own")))
-    sources = sources.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), pool.alias("pool"))
-    own = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    vectors = sound.join(sources, own).select("pool", *(F.expr(v).alias(n) for n, v in VECTOR.items()))
-    estimates = written(robust_estimates(vectors, rule), "estimates")
-    judged = counts.join(sources, own, "left").join(estimates.alias("e"), "pool", "left").withColumns({n: F.when(~F.col("base_failed"), F.expr(v)) for n, v in VECTOR.items()})
+    vectors = sound.select("_language", "_source", *VECTOR).select(F.explode(F.array("_language", "_source")).alias("pool"), *VECTOR)
+    estimates = robust_estimates(vectors, rule)
+    pools = sound.select("_language", "_source").distinct()
+    both = pools.join(estimates.alias("s"), F.col("s.pool") == F.col("_source")).join(estimates.alias("l"), F.col("l.pool") == F.col("_language"))
+    own = F.col("s.n") / (F.col("s.n") + rule.pull)
+    drawn = [F.zip_with(f"s.{c}", f"l.{c}", lambda s, l: own * s + (1 - own) * l).alias(c) for c in ("centre", "covariance")]
+    final = written(_inverses(both.select("_source", *drawn), rule), "source-estimates")
+    judged = counts.join(final.alias("e"), "_source", "left")
     judged = judged.withColumn("distance", _distance() * F.col("n_words") / (F.col("n_words") + rule.doubt))
-    return judged.select("doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & (F.col("distance") <= rule.limit)).alias("kept"), "distance", "pool")
+    return judged.select("doc_id", *COUNTS[:5], "base_failed", (~F.col("base_failed") & (F.col("distance") <= rule.limit)).alias("kept"), "distance")

@@ -74,7 +74,7 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Which documents have statistics unlike those of their language and source."""
-    return judge_quality(read_table(spark, root, "documents")).drop("pool")
+    return judge_quality(read_table(spark, root, "documents"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

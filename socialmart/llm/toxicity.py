@@ -5,7 +5,7 @@ corpus, where the evidence is significant, and slightly negative elsewhere. Word
 first letters, so that inflected and compound forms of a word share its evidence. A passage is toxic if its
 scores add up to more than chance gives: the largest sum that arises by chance in n tokens follows an
 extreme-value distribution, whose parameters come from the token frequencies of texts that are not
-toxic. A linear scan finds every such passage. What the passages of a text say together is turned
+toxic. One linear scan finds every such passage. What the passages of a text say together is turned
 into a probability with the labelled texts.
 """
 
@@ -93,36 +93,35 @@ def _decay(scores: np.ndarray, frequency: np.ndarray) -> float:
 def segments(scores: np.ndarray, bounds: np.ndarray, least: float) -> np.ndarray:
     """All maximal segments that sum to ``least`` or more: text, first token, last token and sum of each.
 
-    A sum restarts where it falls to zero; the part up to its peak is a segment. What follows a peak is
-    scanned again, until nothing is left that reaches ``least``.
+    Such a segment cannot be made better by longer or shorter ends, and no two overlap. One pass over the tokens with
+    positive scores finds them: each starts a segment of its own, which takes in the one before it, and all between, as
+    long as that one started lower and ended lower. Segments link to the last one that started lower, so that
+    the search for it skips the others.
     """
-    found = []
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = np.arange(len(scores))
-    while len(scores):
-        # A fall before each text keeps sums from running on.
-        new = np.ones(len(scores), bool)
-        new[1:] = (text[1:] != text[:-1]) | (place[1:] != place[:-1] + 1)
-        total = np.cumsum(scores - new * np.int64(1 << 40))
-        before = total - scores
-        low = np.minimum.accumulate(before)
-        height = total - low
-        start = (height <= scores) | new
-        runs = np.flatnonzero(start)
-        peak = np.maximum.reduceat(height, runs)
-        good = peak >= least
-        if not good.any():
-            break
-        run = np.cumsum(start) - 1
-        top = np.flatnonzero((height == peak[run]) & good[run])
-        top = top[np.unique(run[top], return_index=True)[1]]
-        first = runs[run[top]]
-        found.append(np.column_stack([text[top], place[first], place[top], height[top]]))
-        after = np.full(len(runs), len(scores))
-        after[run[top]] = top
-        keep = np.arange(len(scores)) > after[run]
-        scores, text, place = scores[keep], text[keep], place[keep]
-    return np.concatenate(found) if found else np.zeros((0, 4), np.int64)
+    total = np.cumsum(scores)
+    places = np.flatnonzero(scores > 0)
+    texts = np.searchsorted(bounds, places, "right") - 1
+    found: list[tuple[int, int, int, int]] = []
+    held: list[tuple[int, int, int, int]] = []
+    lower: list[int] = []
+    last = -1
+    for text, place, high, own in zip(texts.tolist(), places.tolist(), total[places].tolist(), scores[places].tolist()):
+        if text != last:
+            found += [(last, a, b, top - low) for low, top, a, b in held if top - low >= least]
+            held, lower, last = [], [], text
+        low, first = high - own, place
+        while True:
+            at = len(held) - 1
+            while at >= 0 and held[at][0] >= low:
+                at = lower[at]
+            if at < 0 or held[at][1] >= high:
+                break
+            low, first = held[at][0], held[at][2]
+            del held[at:], lower[at:]
+        held.append((low, high, first, place))
+        lower.append(at)
+    found += [(last, a, b, top - low) for low, top, a, b in held if top - low >= least]
+    return np.array(found, np.int64).reshape(-1, 4)
 
 
 def _evidence(words: Words, model: ToxicModel) -> tuple[np.ndarray, np.ndarray]:
@@ -142,11 +141,12 @@ def _level(evidence: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(4 * np.log1p(evidence)), LEVELS - 1).astype(np.int64)
 
 
-def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 3) -> DataFrame:
+def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 32) -> DataFrame:
     """Labelled texts without near copies of others, whose words would pass for independent evidence.
 
-    A text stays if no labelled text with a smaller id shares one of its least shingle hashes. Copies are
-    told by these hashes alone, so only the texts that stay are shuffled, once, to meet their labels.
+    A text goes only if more than half of its ``prints`` least shingle hashes are those of one labelled text with a smaller
+    id, so if about half of all its shingles are. Copies are told by these hashes alone, so only the texts
+    that stay are shuffled, once, to meet their labels.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,26 +157,29 @@ def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 3) -> DataF
                 hashes, own = words.window_hashes(first, 3), np.flatnonzero(np.bincount(owner, minlength=part.num_rows))
                 for k in range(prints if len(own) else 0):
                     least = np.minimum.reduceat(mix(hashes + np.uint64(k)), np.searchsorted(owner, own))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(least.view(np.int64))], ["doc_id", "print"])
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(np.full(len(own), k)), pa.array(least.view(np.int64))], ["doc_id", "k", "print"])
 
     ids = known.select("doc_id").distinct()
-    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, print long").join(ids, "doc_id", "left_semi")
+    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, k long, print long").join(ids, "doc_id", "left_semi")
     signed = written(signed, "labelled-prints")
-    first = signed.groupBy("print").agg(F.min("doc_id").alias("first"))
-    copies = signed.join(first, "print").where("doc_id > first").select("doc_id").distinct()
+    first = signed.groupBy("k", "print").agg(F.min("doc_id").alias("first"))
+    shared = signed.join(first, ["k", "print"]).where("doc_id > first").groupBy("doc_id", "first").count()
+    copies = shared.where(F.col("count") > prints / 2).select("doc_id").distinct()
     chosen = written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
     return written(rows_near(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id"), "distinct-labelled")
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = ToxicRule()) -> ToxicModel:
-    """Learn from all documents that have a non-null ``toxic`` label in ``labels``.
+    """Learn from the documents that have a non-null ``toxic`` label in ``labels``, near copies of each other left out.
 
-    Only sums by token class and by level of evidence reach this process. Without labels every text
-    gets one probability.
+    A fifth of them, chosen by id, teaches the probabilities, the rest the token scores. A document with both labels
+    counts as one of each. Only sums by token class and by level of evidence reach this process. Without labels
+    every text gets one probability.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     texts = _one_of_copies(texts, known)
+    weighed = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, TOKENS), np.int64)
@@ -190,7 +193,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
         at = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["token", "other", "toxic"])
 
-    sums = texts.mapInArrow(count, "token long, other long, toxic long").groupBy("token").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
+    sums = texts.where(~weighed).mapInArrow(count, "token long, other long, toxic long").groupBy("token").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
     other, toxic = np.zeros(TOKENS), np.zeros(TOKENS)
     other[sums["token"].to_numpy()], toxic[sums["token"].to_numpy()] = sums["other"].to_numpy(), sums["toxic"].to_numpy()
     scores = _token_scores(toxic, other, rule)
@@ -207,7 +210,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
                 yield pa.RecordBatch.from_arrays([pa.array(_level(evidence)), part.column("toxic")], ["level", "toxic"])
 
     seen = np.zeros((LEVELS, 2))
-    for r in texts.mapInArrow(weigh, "level long, toxic int").groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
+    for r in texts.where(weighed).mapInArrow(weigh, "level long, toxic int").groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
         seen[r.level] = r.n, r.toxic
     return ToxicModel(model.scores, model.decay, model.rate, _rising(seen), rule)
 

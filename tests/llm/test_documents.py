@@ -4,7 +4,7 @@ import json
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -198,14 +198,47 @@ def test_shards_take_only_what_is_theirs(spark, documents):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def maximal(scores, start=0):
+    """The best segment (the shortest of these), then those to its left and right."""
+    options = [(-sum(scores[i:j]), j - i, i) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+    if not options or min(options)[0] >= 0:
+        return []
+    total, size, i = min(options)
+    return [*maximal(scores[:i], start), (start + i, start + i + size - 1, -total), *maximal(scores[i + size :], start + i + size)]
+
+
 def test_toxic_passages_are_maximal_segments():
     rng = random.Random(3)
-    for _ in range(50):
-        scores = [rng.randint(-5, 5) for _ in range(12)]
-        found = toxicity.segments(np.array(scores), np.array([0, 12]), 1)
-        best = max(sum(scores[i:j]) for i in range(12) for j in range(i + 1, 13))
-        assert (max(found[:, 3]) if len(found) else 0) == max(best, 0)
-        assert all(sum(scores[a : b + 1]) == s for _, a, b, s in found.tolist())
+    for _ in range(300):
+        texts = [[rng.choice([-7, -5, -3, 2, 5, 11]) * 1000 + rng.randrange(100) for _ in range(rng.randint(0, 14))] for _ in range(3)]
+        bounds = np.cumsum([0, *map(len, texts)])
+        found = toxicity.segments(np.array(sum(texts, []), np.int64), bounds, 4000)
+        assert [tuple(f) for f in found.tolist()] == [(t, bounds[t] + a, bounds[t] + b, s) for t, own in enumerate(texts) for a, b, s in maximal(own) if s >= 4000]
+
+
+def test_segments_of_a_rising_saw_take_one_pass():
+    # Ever higher peaks with deep falls between them, and the same in falling order.
+    for order in (1, -1):
+        peaks = np.arange(1, 100_000)[::order]
+        scores = np.column_stack([peaks, -peaks - 1]).ravel()
+        assert len(toxicity.segments(scores, np.array([0, len(scores)]), 1)) == len(peaks)
+
+
+def test_only_copies_of_labelled_texts_are_left_out(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(60)]
+    # Texts with common phrases but words of their own otherwise; every tenth is a copy with a few words changed.
+    texts = []
+    for i in range(400):
+        own = texts[i - 7].split() if i % 10 == 9 else [*rng.choices(words, k=60), *"a phrase that many of the texts hold at their end".split()]
+        if i % 10 == 9:
+            own[5] = own[40] = "changed"
+        texts.append(" ".join(own))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    left = {r.doc_id for r in toxicity._one_of_copies(table, known).collect()}
+    assert left >= {i for i in range(400) if i % 10 != 9}
+    assert len(left) <= 360 + 4
 
 
 def test_toxicity_learns_words(spark):
@@ -252,6 +285,30 @@ def test_quality_counts_and_outliers(spark):
     assert got[900].base_failed and got[901].base_failed and got[901].n_words == 3
 
 
+def test_no_verdict_jumps_as_a_source_grows(spark):
+    # A small source with longer words than its language has; one document more or less hardly moves any distance.
+    rng = random.Random(13)
+    def row(i, source, most):
+        return i, " ".join("".join(rng.choices("abcdef", k=rng.randint(2, most))) for _ in range(80)), "aa", source
+    large, small = [row(i, "large", 7) for i in range(600)], [row(1000 + i, "small", 11) for i in range(201)]
+    schema = "doc_id long, text string, lang string, source string"
+    distances = [{r.doc_id: r.distance for r in quality.judge_quality(spark.createDataFrame(large + small[:n], schema)).collect()} for n in (199, 201)]
+    assert all(abs(d - distances[1][i]) < 0.2 + 0.05 * d for i, d in distances[0].items())
+    assert 58 < quality.OutlierRule().limit < 63
+
+
+def test_counts_equal_plain_ones(spark, documents, texts):
+    got = {r.doc_id: r for r in quality.document_counts(documents).collect()}
+    for i, text in enumerate(texts):
+        words, lines = split(text), [l for l in (text or "").split("\n") if split(l)]
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        covered = {k + j for k, w in enumerate(windows) if w in often for j in range(5)}
+        r = got[i * 3]
+        assert (r.n_words, r.word_chars, r.n_lines, r.n_dup_lines) == (len(words), sum(map(len, words)), len(lines), len(lines) - len(set(lines)))
+        assert (r.n_repeat_words, r.n_symbols) == (len(covered), len(re.findall(r"[#*$%&|<>]", text or "")))
+
+
 def test_empty_tables(documents):
     none = documents.where("false")
     for df in (passages.remove_repeats(none), near.near_duplicates(none), quality.judge_quality(none), sharding.shard_documents(none, 3), licences.find_licences(none, LICENCES)):
