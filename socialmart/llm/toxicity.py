@@ -12,7 +12,7 @@ into a probability with the labelled texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +141,7 @@ def _level(evidence: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(4 * np.log1p(evidence)), LEVELS - 1).astype(np.int64)
 
 
-def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 32) -> DataFrame:
+def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 12) -> DataFrame:
     """Labelled texts without near copies of others, whose words would pass for independent evidence.
 
     A text goes only if more than half of its ``prints`` least shingle hashes are those of one labelled text with a smaller
@@ -157,51 +157,57 @@ def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 32) -> Data
                 hashes, own = words.window_hashes(first, 3), np.flatnonzero(np.bincount(owner, minlength=part.num_rows))
                 for k in range(prints if len(own) else 0):
                     least = np.minimum.reduceat(mix(hashes + np.uint64(k)), np.searchsorted(owner, own))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(np.full(len(own), k)), pa.array(least.view(np.int64))], ["doc_id", "k", "print"])
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(least.view(np.int64))], ["doc_id", "print"])
 
     ids = known.select("doc_id").distinct()
-    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, k long, print long").join(ids, "doc_id", "left_semi")
+    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, print long").join(ids, "doc_id", "left_semi")
     signed = written(signed, "labelled-prints")
-    first = signed.groupBy("k", "print").agg(F.min("doc_id").alias("first"))
-    shared = signed.join(first, ["k", "print"]).where("doc_id > first").groupBy("doc_id", "first").count()
+    first = signed.groupBy("print").agg(F.min("doc_id").alias("first"))
+    shared = signed.join(first, "print").where("doc_id > first").groupBy("doc_id", "first").count()
     copies = shared.where(F.col("count") > prints / 2).select("doc_id").distinct()
     chosen = written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
     return written(rows_near(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id"), "distinct-labelled")
 
 
+def _fitted(other: np.ndarray, toxic: np.ndarray, rule: ToxicRule) -> ToxicModel:
+    """Token scores and extreme-value parameters from the numbers of texts that hold each token class."""
+    scores = _token_scores(toxic, other, rule)
+    # Expected exceedances for one token: the chance of a positive start bounds the rate.
+    chance = other + rule.prior * (toxic + other) / max((toxic + other).sum(), 1)
+    rate = float(chance[scores > 0].sum() + 1) / (chance.sum() + 1)
+    drifting = np.where(scores == 0, rule.drift, scores)
+    return ToxicModel((scores * SCALE).astype(np.int64), _decay(drifting, chance), rate, np.zeros(LEVELS), rule)
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = ToxicRule()) -> ToxicModel:
     """Learn from the documents that have a non-null ``toxic`` label in ``labels``, near copies of each other left out.
 
-    A fifth of them, chosen by id, teaches the probabilities, the rest the token scores. A document with both labels
-    counts as one of each. Only sums by token class and by level of evidence reach this process. Without labels
+    All of them teach the token scores. The probabilities come from a fifth, chosen by id, under scores that the others
+    taught. A document with both labels counts as one of each. Only sums by token class and by level of evidence reach this process. Without labels
     every text gets one probability.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    texts = _one_of_copies(texts, known)
-    weighed = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    weighed = (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).cast("int")
+    texts = _one_of_copies(texts, known).withColumn("weighed", weighed)
+    names = ["other", "toxic", "other_weighed", "toxic_weighed"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, TOKENS), np.int64)
+        total = np.zeros((4, TOKENS), np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = word_tokens(part.column("text"))
                 token = np.unique(words.owner()[:, None] * TOKENS + _classes(words))
-                toxic = part.column("toxic").to_numpy()[token // TOKENS] > 0
-                for k in (0, 1):
-                    total[k] += np.bincount(token[toxic == k] % TOKENS, minlength=TOKENS)
+                kind = (part.column("toxic").to_numpy() > 0) + 2 * part.column("weighed").to_numpy()
+                for k in range(4):
+                    total[k] += np.bincount(token[kind[token // TOKENS] == k] % TOKENS, minlength=TOKENS)
         at = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[0, at]), pa.array(total[1, at])], ["token", "other", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(t[at]) for t in total)], ["token", *names])
 
-    sums = texts.where(~weighed).mapInArrow(count, "token long, other long, toxic long").groupBy("token").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow()
-    other, toxic = np.zeros(TOKENS), np.zeros(TOKENS)
-    other[sums["token"].to_numpy()], toxic[sums["token"].to_numpy()] = sums["other"].to_numpy(), sums["toxic"].to_numpy()
-    scores = _token_scores(toxic, other, rule)
-    # Expected exceedances for one token: the chance of a positive start bounds the rate.
-    chance = other + rule.prior * (toxic + other) / max((toxic + other).sum(), 1)
-    rate = float(chance[scores > 0].sum() + 1) / (chance.sum() + 1)
-    drifting = np.where(scores == 0, rule.drift, scores)
-    model = ToxicModel((scores * SCALE).astype(np.int64), _decay(drifting, chance), rate, np.zeros(LEVELS), rule)
+    sums = texts.mapInArrow(count, "token long, " + ", ".join(f"{n} long" for n in names)).groupBy("token").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    total = np.zeros((4, TOKENS))
+    total[:, sums["token"].to_numpy()] = [sums[n].to_numpy() for n in names]
+    model = _fitted(total[0], total[1], rule)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,9 +216,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
                 yield pa.RecordBatch.from_arrays([pa.array(_level(evidence)), part.column("toxic")], ["level", "toxic"])
 
     seen = np.zeros((LEVELS, 2))
-    for r in texts.where(weighed).mapInArrow(weigh, "level long, toxic int").groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
+    for r in texts.where("weighed = 1").mapInArrow(weigh, "level long, toxic int").groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
         seen[r.level] = r.n, r.toxic
-    return ToxicModel(model.scores, model.decay, model.rate, _rising(seen), rule)
+    return replace(_fitted(total[0] + total[2], total[1] + total[3], rule), levels=_rising(seen))
 
 
 def _rising(seen: np.ndarray) -> np.ndarray:

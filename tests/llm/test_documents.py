@@ -238,7 +238,7 @@ def test_only_copies_of_labelled_texts_are_left_out(spark):
     known = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
     left = {r.doc_id for r in toxicity._one_of_copies(table, known).collect()}
     assert left >= {i for i in range(400) if i % 10 != 9}
-    assert len(left) <= 360 + 4
+    assert len(left) <= 360 + 10
 
 
 def test_toxicity_learns_words(spark):
