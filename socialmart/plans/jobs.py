@@ -9,7 +9,7 @@ run.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,14 +89,16 @@ def load_facts(spark: SparkSession, source: Source, wh: Warehouse,
 
 def load_increment(spark: SparkSession, source: Source, wh: Warehouse, table: str,
                    key: str = "id", initial_mark: int | None = None,
-                   run: str | None = None, upto: int | None = None) -> tuple[DataFrame, int]:
+                   run: str | None = None, upto: int | None = None,
+                   store_mark: bool = True) -> tuple[DataFrame, int]:
     """Append only the source rows whose ``key`` is above the stored high-water mark.
 
     ``upto`` leaves rows with a larger ``key`` for a later load.
 
     The mark is read from the warehouse (``initial_mark`` the first time; without either,
     everything with a non-NULL key is new). The new mark, the largest key appended, is
-    stored only after the append has committed, and never moves backwards.
+    stored only after the append has committed, and never moves backwards. Without
+    ``store_mark`` the caller stores it, with ``store_mark_of``, once the counts cover the rows.
 
     With ``run`` the mark the run started from is recorded and the rows go to that run's
     own folder, so repeating the run, even after it stored its new mark, extracts the
@@ -124,11 +126,36 @@ def load_increment(spark: SparkSession, source: Source, wh: Warehouse, table: st
         wh.write_batch(fresh, table, f"run-{run}")
     else:
         wh.append(fresh, table)
-    if stored is None or new_mark > int(stored):
-        wh.set_value(mark_key, str(new_mark))
+    if store_mark:
+        store_mark_of(wh, table, new_mark, key)
     return fresh, new_mark
 
 
+def store_mark_of(wh: Warehouse, table: str, mark: int, key: str = "id") -> None:
+    """Move a table's high-water mark up to ``mark``."""
+    stored = wh.get_value(f"{table}.{key}.mark")
+    if stored is None or mark > int(stored):
+        wh.set_value(f"{table}.{key}.mark", str(mark))
+
+
+def advance_engagement(spark: SparkSession, source: Source, wh: Warehouse, as_of: datetime | date | str,
+                       upto: Mapping[str, int] | None = None) -> str:
+    """Load the activity beyond each table's mark and bring counts and scores up to date.
+
+    The marks are stored last. A run that stops before that loads the same rows again, in place of
+    those it left, and counts in full; so nothing is lost or counted twice. ``upto`` leaves rows
+    with larger ids to a later load.
+    """
+    marks = {}
+    for table in SCORED_TABLES:
+        wh.create(table)
+        marks[table] = load_increment(spark, source, wh, table, run=stamp(as_of), upto=(upto or {}).get(table), store_mark=False)[1]
+    path = rebuild_engagement(wh, as_of, incremental=True, marks=marks)
+    for table, mark in marks.items():
+        store_mark_of(wh, table, mark)
+    return path
+
+
 # -- users -----------------------------------------------------------------------------
 SNAPSHOTS_TABLE = "user_snapshots"
 
@@ -199,7 +226,7 @@ def _stored_activities(wh: Warehouse, rows: dict[str, DataFrame] | None = None
     return eng.standard_activities(frames["posts"], frames["comments"], frames["likes"])
 
 
-def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
+def refresh_counts(wh: Warehouse, run: str, marks: Mapping[str, int] | None = None) -> DataFrame:
     """Stored per-actor distinct counts that cover the activity tables as they are now.
 
     Each counts snapshot records what the activity tables held when it was computed and
@@ -209,12 +236,12 @@ def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
     advanced by that folder's rows alone: the daily cost follows the new rows, not the
     whole history. Any other change (a full append, a repeat-removal rewrite, a failed
     write's leftovers, a load from another mark) leads to a full recount, so the counts
-    are always exact.
+    are always exact. ``marks`` are those that the tables will have once this run is complete.
     """
     acts = _stored_activities(wh)
     wh.declared[COUNTS_TABLE] = eng.counts_schema(acts)
     now = {"tables": {t: wh.contents(t) for t in SCORED_TABLES},
-           "marks": {t: wh.get_value(f"{t}.id.mark") for t in SCORED_TABLES}}
+           "marks": {t: str(marks[t]) if marks else wh.get_value(f"{t}.id.mark") for t in SCORED_TABLES}}
     cur = wh.current(COUNTS_TABLE)
     basis = None
     if cur is not None:
@@ -239,8 +266,8 @@ def refresh_counts(wh: Warehouse, run: str) -> DataFrame:
     return wh.read(COUNTS_TABLE)
 
 
-def rebuild_engagement(wh: Warehouse, as_of: datetime | date | str,
-                       incremental: bool = False) -> str:
+def rebuild_engagement(wh: Warehouse, as_of: datetime | date | str, incremental: bool = False,
+                       marks: Mapping[str, int] | None = None) -> str:
     """Replace the stored engagement table (schema included) from the stored tables.
 
     With ``incremental`` the scores come from stored per-actor counts kept current by
@@ -248,7 +275,7 @@ def rebuild_engagement(wh: Warehouse, as_of: datetime | date | str,
     """
     dim = wh.read("dim_users")
     if incremental:
-        counts = refresh_counts(wh, stamp(as_of))
+        counts = refresh_counts(wh, stamp(as_of), marks)
         scores = eng.scores_from_counts(dim, counts, _stored_activities(wh), as_of)
     else:
         scores = eng.user_engagement(dim, _stored_activities(wh), as_of, ordered=False)

@@ -10,6 +10,7 @@ session's checkpoint directory and return what they stored, read back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -28,6 +29,7 @@ from socialmart.schemas import (
 from socialmart.session import new_run_dir, stamp, use_utc
 from socialmart.sources.files import Source, read_source_table
 from socialmart.sources.formats import TableFormat
+from socialmart.sources.jdbc import Database
 from socialmart.sources.warehouse import Warehouse
 
 Instant = datetime | date | str
@@ -383,9 +385,15 @@ def jdbc_scan(spark: SparkSession, source_root: str, table: str = "comments") ->
     return source_table(spark, source_root, table)
 
 
-def jdbc_partitioned_scan(spark: SparkSession, source: Source, table: str = "likes") -> DataFrame:
-    """Read one large source table in parallel: a database in ranges of its ids (see
-    ``Database``), files in one scan, which Spark splits by size."""
+def jdbc_partitioned_scan(spark: SparkSession, source: Source, table: str = "likes", column: str = "id",
+                          lower: int | None = None, upper: int | None = None, num_ranges: int = 8) -> DataFrame:
+    """Read one large source table in parallel, every row once.
+
+    A database is read in ``num_ranges`` ranges of ``column`` between two bounds, by default its least and
+    greatest value; rows outside them are read too. Files are read in one scan, which Spark splits by size.
+    """
+    if isinstance(source, Database):
+        source = replace(source, split_column=column, num_ranges=num_ranges, bounds=None if lower is None or upper is None else (lower, upper))
     return source_table(spark, source, table)
 
 
@@ -525,11 +533,8 @@ def engagement_incremental(spark: SparkSession, source_root: str, as_of: Instant
     wh = _warehouse(spark, "engagement_incremental")
     jobs.seed_table(spark, source_root, wh, "dim_users")
     middle = {t: facts.lower_median(source_table(spark, source_root, t)) for t in jobs.SCORED_TABLES}
-    for load, limits in ((first_load, middle), (as_of, dict.fromkeys(middle))):
-        for table, upto in limits.items():
-            wh.create(table)
-            jobs.load_increment(spark, source_root, wh, table, run=stamp(load), upto=upto)
-        jobs.rebuild_engagement(wh, load, incremental=True)
+    jobs.advance_engagement(spark, source_root, wh, first_load, upto=middle)
+    jobs.advance_engagement(spark, source_root, wh, as_of)
     return jobs.read_engagement(wh)
 
 

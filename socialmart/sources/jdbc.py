@@ -78,14 +78,15 @@ class Database:
     """A relational source, read over JDBC in place of a folder of extracts.
 
     Each table is read in up to ``num_ranges`` parallel queries over ranges of
-    ``split_column``, whose least and greatest value the database is asked for first. The
-    queries are separate transactions, so load from a replica or at a quiet time.
+    ``split_column`` between ``bounds``. Without these the database is asked for the column's
+    least and greatest value first. The queries are separate transactions, so load from a replica or at a quiet time.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_column: str = "id"
     num_ranges: int = 8
+    bounds: tuple[int, int] | None = None
 
     def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Every row of ``table``, each once."""
@@ -93,7 +94,7 @@ class Database:
         if self.num_ranges > 1:
             c = self.split_column
             query = f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {table}) bounds"
-            low, high = read_jdbc(spark, self.url, query, self.properties).first()
+            low, high = self.bounds or read_jdbc(spark, self.url, query, self.properties).first()
             if low is not None:
                 split = RangeSplit(c, int(low), int(high), self.num_ranges)
         return read_jdbc(spark, self.url, table, self.properties, split, schema)

@@ -219,3 +219,17 @@ def test_switching_to_increment_without_a_mark_recounts(spark, sf0001, warehouse
     scores = {r["user_id"]: r["total_likes"] for r in got.collect()}
     assert all(scores.get(r["user_id"], r["total_likes"]) == r["total_likes"]
                for r in want.collect())
+
+
+def test_a_load_stopped_before_its_marks_counts_nothing_twice(spark, sf0001, warehouse, monkeypatch):
+    jobs.seed_table(spark, sf0001, warehouse, "dim_users")
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "store_mark_of", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.advance_engagement(spark, sf0001, warehouse, runs.FIRST_LOAD)
+    assert warehouse.get_value("likes.id.mark") is None
+    for load in (runs.FIRST_LOAD, runs.LAST_LOAD):
+        jobs.advance_engagement(spark, sf0001, warehouse, load)
+    assert warehouse.get_value("likes.id.mark") is not None
+    want = runs.user_engagement(spark, sf0001)
+    assert sorted(jobs.read_engagement(warehouse).collect(), key=str) == sorted(want.collect(), key=str)

@@ -129,6 +129,21 @@ def test_database_refresh_equals_refresh_from_files(spark, odd, database):
     assert out[0] == out[1] and out[0]
 
 
+def test_ranges_of_a_database_read_are_the_callers(spark, odd, database):
+    source, asked = database
+    whole = sorted(runs.jdbc_scan(spark, odd, "likes").collect(), key=str)
+    got = runs.jdbc_partitioned_scan(spark, source, "likes", "user_id", 10, 50, num_ranges=4)
+    assert sorted(got.collect(), key=str) == whole
+    assert [table for table, _ in asked] == ["likes"] and len(asked[0][1]) == 4 and "user_id" in asked[0][1][0]
+
+
+def test_failed_append_leaves_the_table_as_it_was(spark, warehouse):
+    warehouse.append(spark.range(3), "t")
+    with pytest.raises(Exception):
+        warehouse.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")).alias("id")), "t")
+    assert sorted(r.id for r in warehouse.read("t").collect()) == [0, 1, 2]
+
+
 # Texts made up to be hard on text formats.
 HARD = [None, "", " ", " a ", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", ",", "\\N", "null", "#x", "e\u0301", "\u00e9", "\t", "\x00", "'"]
 
