@@ -2,8 +2,8 @@
 
 Every window of ``window`` words is represented by one phrase inside it, the one with the least hash,
 so equal windows have equal phrases. Phrases chosen in two places or more may belong to repeated
-passages. Documents are dealt into buckets of bounded size, and each bucket gets only the recurring
-phrases of its own documents: they are compiled into an automaton over words, and the bucket's
+passages. Documents are dealt into buckets of bounded size, and each bucket is sent the recurring
+phrases that it shares with others: they are compiled into an automaton over words, and the bucket's
 documents are streamed through it to locate every occurrence. The windows around occurrences are then
 compared in full across the corpus; all but the first of equal windows are removed.
 """
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from socialmart.llm.words import Words, split_words
 
 BUCKET_BYTES = 3 << 18
-FIRST_CODE, CODES = 0x10000, 1 << 20
+FIRST_CODE = 0x10000
+#: Stands for a null id, which comes before all others.
+NO_ID = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,17 @@ class RepeatRule:
     window: int = 20
     phrase: int = 10
 
+    @property
+    def halves(self) -> tuple[range, range]:
+        """A phrase is sent as two integers, one for each half of its words."""
+        middle = (self.phrase + 1) // 2
+        return range(middle), range(middle, self.phrase)
+
+    @property
+    def bits(self) -> int:
+        """The bits of a word's code, so that half a phrase fits into an integer."""
+        return min(60 // len(self.halves[0]), 16)
+
 
 def _chosen(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word of each window, first word of the phrase that stands for it, and every phrase's hash."""
@@ -46,20 +59,35 @@ def _chosen(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.
     return first, at, phrases
 
 
-def _located(words: Words, starts: np.ndarray, rule: RepeatRule) -> np.ndarray:
-    """Where the phrases at ``starts`` occur among the words, found with an automaton over word codes.
+def _codes(words: Words, rule: RepeatRule) -> np.ndarray:
+    """Each word's code. Different phrases of equal codes only add windows to compare."""
+    return (words.hashes >> np.uint64(64 - rule.bits)).astype(np.int64)
 
-    A word's code is 20 bits of its hash, as one character. Different phrases with equal codes only
-    add windows to compare.
-    """
-    found = np.zeros(len(words.hashes), bool)
-    if not len(starts):
+
+def _spelled(codes: np.ndarray, starts: np.ndarray, rule: RepeatRule) -> np.ndarray:
+    """The phrases at ``starts``, each as two integers."""
+    out = np.zeros((len(starts), 2), np.int64)
+    for half, places in enumerate(rule.halves):
+        for k in places:
+            out[:, half] = out[:, half] << rule.bits | codes[starts + k]
+    return out
+
+
+def _located(codes: np.ndarray, phrases: np.ndarray, rule: RepeatRule) -> np.ndarray:
+    """Where the spelled ``phrases`` occur among the words, found with an automaton over word codes."""
+    found = np.zeros(len(codes), bool)
+    if not len(phrases):
         return found
-    stream = (FIRST_CODE + (words.hashes % np.uint64(CODES)).astype(np.uint32)).astype("<u4").tobytes().decode("utf-32-le")
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for start in starts.tolist():
-        automaton.add_word(stream[start : start + rule.phrase], 1)
+    letters = np.empty((len(phrases), rule.phrase), "<u4")
+    for half, places in enumerate(rule.halves):
+        for k in places:
+            letters[:, k] = FIRST_CODE + (phrases[:, half] >> rule.bits * (places[-1] - k) & (1 << rule.bits) - 1)
+    text = letters.tobytes().decode("utf-32-le")
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start in range(0, len(text), rule.phrase):
+        automaton.add_word(text[start : start + rule.phrase])
     automaton.make_automaton()
+    stream = (FIRST_CODE + codes).astype("<u4").tobytes().decode("utf-32-le")
     ends = np.fromiter((end for end, _ in automaton.iter(stream)), np.int64)
     found[ends - rule.phrase + 1] = True
     return found
@@ -71,11 +99,8 @@ def _candidates(documents: pa.Table, recurring: np.ndarray, rule: RepeatRule) ->
     Documents must come in order of their id.
     """
     words = split_words(documents.column("text"))
-    first, at, phrases = _chosen(words, rule)
-    places = np.unique(at)
-    places = places[np.isin(phrases[places], recurring)]
-    _, one = np.unique(phrases[places], return_index=True)
-    first = first[_located(words, places[one], rule)[at]]
+    first, at, _ = _chosen(words, rule)
+    first = first[_located(_codes(words, rule), recurring, rule)[at]]
     a, b = (words.window_hashes(first, rule.window, lane) for lane in (0, 1))
     order = np.argsort(a, kind="stable")
     new = np.ones(len(a), bool)
@@ -94,10 +119,10 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
 
     Earlier is a smaller ``doc_id``, or the same document and an earlier word. Returns ``doc_id``,
     ``n_words`` and ``n_removed`` of each document and its remaining ``text``, in its own spacing.
-    A null text counts as empty. Rows that repeat a ``doc_id`` stand in one place, in any order. Other
+    A null text counts as empty, and a null id comes before all others. Rows that repeat a ``doc_id`` stand in one place, in any order. Other
     columns are ignored; an empty table gives an empty one.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // BUCKET_BYTES, texts.sparkSession.sparkContext.defaultParallelism)
 
@@ -109,28 +134,33 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
     def phrases(group: pa.Table) -> pa.Table:
         words = split_words(group.column("text"))
         _, at, hashes = _chosen(words, rule)
-        found, times = np.unique(hashes[np.unique(at)], return_counts=True)
-        return pa.table({"bucket": pa.array(np.full(len(found), group["bucket"][0].as_py())), "hash": found.view(np.int64), "times": pa.array(np.minimum(times, 2), pa.int32())})
+        places = np.unique(at)
+        _, one, times = np.unique(hashes[places], return_index=True, return_counts=True)
+        spelled = _spelled(_codes(words, rule), places[one], rule)
+        return pa.table({"bucket": pa.array(np.full(len(one), group["bucket"][0].as_py())), "a": spelled[:, 0], "b": spelled[:, 1], "times": pa.array(np.minimum(times, 2), pa.int32())})
 
-    chosen = texts.groupBy("bucket").applyInArrow(phrases, "bucket long, hash long, times int")
+    chosen = texts.groupBy("bucket").applyInArrow(phrases, "bucket long, a long, b long, times int")
     # A phrase has one row for each bucket at most, however many documents hold it.
-    often = F.sum("times").over(Window.partitionBy("hash")) > 1
-    recurring = chosen.withColumn("often", often).where("often").select("bucket", "hash", F.lit(False).alias("first"))
+    often = F.sum("times").over(Window.partitionBy("a", "b")) > 1
+    recurring = chosen.withColumn("often", often).where("often").select("bucket", "a", "b", F.lit(False).alias("first"))
+
+    def spelled_in(signals: pa.Table) -> np.ndarray:
+        return np.column_stack([signals["a"].to_numpy(), signals["b"].to_numpy()])
 
     def windows(group: pa.Table, signals: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        words, first, a, b, leads = _candidates(group, signals["hash"].to_numpy().view(np.uint64), rule)
+        words, first, a, b, leads = _candidates(group, spelled_in(signals), rule)
         ids = group["doc_id"].to_numpy()[_owner(words, first[leads])] if group.num_rows else np.zeros(0, np.int64)
         return pa.table({"a": a[leads].view(np.int64), "b": b[leads].view(np.int64), "doc_id": ids})
 
     seen = texts.groupBy("bucket").cogroup(recurring.groupBy("bucket")).applyInArrow(windows, "a long, b long, doc_id long")
-    firsts = seen.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select(bucket("doc_id"), F.col("a").alias("hash"), F.lit(True).alias("first"))
+    firsts = seen.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select(bucket("doc_id"), "a", F.lit(0).cast("long").alias("b"), F.lit(True).alias("first"))
 
     def cut(group: pa.Table, signals: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        hashes, is_first = signals["hash"].to_numpy().view(np.uint64), signals["first"].to_numpy()
-        words, first, a, _, leads = _candidates(group, hashes[~is_first], rule)
-        repeated = first[~(leads & np.isin(a, hashes[is_first]))]
+        sent, is_first = spelled_in(signals), signals["first"].to_numpy()
+        words, first, a, _, leads = _candidates(group, sent[~is_first], rule)
+        repeated = first[~(leads & np.isin(a, sent[is_first, 0].view(np.uint64)))]
         edge = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(edge, repeated, 1)
         np.add.at(edge, repeated + rule.window, -1)
@@ -138,7 +168,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
         return _without(group, words, gone)
 
     schema = "doc_id long, n_words long, n_removed long, text string"
-    return texts.groupBy("bucket").cogroup(recurring.unionByName(firsts).groupBy("bucket")).applyInArrow(cut, schema)
+    return texts.groupBy("bucket").cogroup(recurring.unionByName(firsts).groupBy("bucket")).applyInArrow(cut, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def _without(group: pa.Table, words: Words, gone: np.ndarray) -> pa.Table:

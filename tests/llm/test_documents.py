@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from socialmart.llm import language, leaks, licences, near, packing, passages, quality, sharding, toxicity
@@ -59,6 +60,34 @@ def test_repeats_are_removed_as_stated(documents, texts):
     assert any(removed for _, removed, _ in expected.values())
 
 
+def test_the_automaton_alone_locates_phrases():
+    rng = random.Random(1)
+    own = rng.choices("abc", k=400)
+    words = passages.split_words(pa.array([" ".join(own)]))
+    for rule in (passages.RepeatRule(12, 5), passages.RepeatRule(8, 4)):
+        codes = passages._codes(words, rule)
+        starts = np.array([3, 50, 51, 200])
+        found = passages._located(codes, passages._spelled(codes, starts, rule), rule)
+        wanted = {tuple(own[s : s + rule.phrase]) for s in starts}
+        assert np.flatnonzero(found).tolist() == [i for i in range(400) if tuple(own[i : i + rule.phrase]) in wanted]
+
+
+def test_windows_are_found_by_the_automaton_alone(texts, monkeypatch):
+    rule = passages.RepeatRule()
+    table, words = pa.table({"text": texts}), passages.split_words(pa.array(texts))
+    _, at, _ = passages._chosen(words, rule)
+    sent = passages._spelled(passages._codes(words, rule), np.unique(at), rule)
+    assert len(passages._candidates(table, sent, rule)[1]) == len(at)
+    monkeypatch.setattr(passages, "_located", lambda codes, phrases, rule: np.zeros(len(codes), bool))
+    assert not len(passages._candidates(table, sent, rule)[1])
+
+
+def test_a_null_id_comes_first(spark):
+    passage = " ".join(f"w{i}" for i in range(25))
+    got = passages.remove_repeats(spark.createDataFrame([(-5, f"x {passage}"), (None, passage)], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed) for r in got} == {(None, 0), (-5, 25)}
+
+
 @pytest.mark.parametrize("rule", [near.NearRule(shingle=3, percent=85), near.NearRule()])
 def test_near_duplicates_link_as_all_pairs_do(documents, texts, rule):
     sets, group = {}, {}
@@ -114,7 +143,6 @@ def test_packing_keeps_every_id_in_place(documents, texts, tmp_path):
 
 
 def test_added_tokens_keep_their_id(tmp_path):
-    import pyarrow as pa
     from tokenizers import Tokenizer
 
     from socialmart.llm.tokens import WordEncoder
