@@ -34,16 +34,10 @@ class RepeatRule:
     window: int = 20
     phrase: int = 10
 
-    @property
-    def halves(self) -> tuple[range, range]:
-        """A phrase is sent as two integers, one for each half of its words."""
-        middle = (self.phrase + 1) // 2
-        return range(middle), range(middle, self.phrase)
-
     @property
     def bits(self) -> int:
-        """The bits of a word's code, so that half a phrase fits into an integer."""
-        return min(60 // len(self.halves[0]), 16)
+        """The bits of a word's code, so that a phrase fits into one integer."""
+        return max(60 // self.phrase, 1)
 
 
 def _chosen(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,11 +59,10 @@ def _codes(words: Words, rule: RepeatRule) -> np.ndarray:
 
 
 def _spelled(codes: np.ndarray, starts: np.ndarray, rule: RepeatRule) -> np.ndarray:
-    """The phrases at ``starts``, each as two integers."""
-    out = np.zeros((len(starts), 2), np.int64)
-    for half, places in enumerate(rule.halves):
-        for k in places:
-            out[:, half] = out[:, half] << rule.bits | codes[starts + k]
+    """The phrases at ``starts``, each as one integer of all its words' codes."""
+    out = np.zeros(len(starts), np.int64)
+    for k in range(rule.phrase):
+        out = out << rule.bits | codes[starts + k]
     return out
 
 
@@ -79,9 +72,8 @@ def _located(codes: np.ndarray, phrases: np.ndarray, rule: RepeatRule) -> np.nda
     if not len(phrases):
         return found
     letters = np.empty((len(phrases), rule.phrase), "<u4")
-    for half, places in enumerate(rule.halves):
-        for k in places:
-            letters[:, k] = FIRST_CODE + (phrases[:, half] >> rule.bits * (places[-1] - k) & (1 << rule.bits) - 1)
+    for k in range(rule.phrase):
+        letters[:, k] = FIRST_CODE + (phrases >> rule.bits * (rule.phrase - 1 - k) & (1 << rule.bits) - 1)
     text = letters.tobytes().decode("utf-32-le")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for start in range(0, len(text), rule.phrase):
@@ -137,30 +129,27 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
         places = np.unique(at)
         _, one, times = np.unique(hashes[places], return_index=True, return_counts=True)
         spelled = _spelled(_codes(words, rule), places[one], rule)
-        return pa.table({"bucket": pa.array(np.full(len(one), group["bucket"][0].as_py())), "a": spelled[:, 0], "b": spelled[:, 1], "times": pa.array(np.minimum(times, 2), pa.int32())})
+        return pa.table({"bucket": pa.array(np.full(len(one), group["bucket"][0].as_py())), "phrase": spelled, "times": pa.array(np.minimum(times, 2), pa.int32())})
 
-    chosen = texts.groupBy("bucket").applyInArrow(phrases, "bucket long, a long, b long, times int")
+    chosen = texts.groupBy("bucket").applyInArrow(phrases, "bucket long, phrase long, times int")
     # A phrase has one row for each bucket at most, however many documents hold it.
-    often = F.sum("times").over(Window.partitionBy("a", "b")) > 1
-    recurring = chosen.withColumn("often", often).where("often").select("bucket", "a", "b", F.lit(False).alias("first"))
-
-    def spelled_in(signals: pa.Table) -> np.ndarray:
-        return np.column_stack([signals["a"].to_numpy(), signals["b"].to_numpy()])
+    often = F.sum("times").over(Window.partitionBy("phrase")) > 1
+    recurring = chosen.withColumn("often", often).where("often").select("bucket", F.col("phrase").alias("signal"), F.lit(False).alias("first"))
 
     def windows(group: pa.Table, signals: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        words, first, a, b, leads = _candidates(group, spelled_in(signals), rule)
+        words, first, a, b, leads = _candidates(group, signals["signal"].to_numpy(), rule)
         ids = group["doc_id"].to_numpy()[_owner(words, first[leads])] if group.num_rows else np.zeros(0, np.int64)
         return pa.table({"a": a[leads].view(np.int64), "b": b[leads].view(np.int64), "doc_id": ids})
 
     seen = texts.groupBy("bucket").cogroup(recurring.groupBy("bucket")).applyInArrow(windows, "a long, b long, doc_id long")
-    firsts = seen.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select(bucket("doc_id"), "a", F.lit(0).cast("long").alias("b"), F.lit(True).alias("first"))
+    firsts = seen.groupBy("a", "b").agg(F.min("doc_id").alias("doc_id")).select(bucket("doc_id"), F.col("a").alias("signal"), F.lit(True).alias("first"))
 
     def cut(group: pa.Table, signals: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
-        sent, is_first = spelled_in(signals), signals["first"].to_numpy()
+        sent, is_first = signals["signal"].to_numpy(), signals["first"].to_numpy()
         words, first, a, _, leads = _candidates(group, sent[~is_first], rule)
-        repeated = first[~(leads & np.isin(a, sent[is_first, 0].view(np.uint64)))]
+        repeated = first[~(leads & np.isin(a, sent[is_first].view(np.uint64)))]
         edge = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(edge, repeated, 1)
         np.add.at(edge, repeated + rule.window, -1)

@@ -141,7 +141,7 @@ def _level(evidence: np.ndarray) -> np.ndarray:
     return np.minimum(np.ceil(4 * np.log1p(evidence)), LEVELS - 1).astype(np.int64)
 
 
-def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 12) -> DataFrame:
+def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 10) -> DataFrame:
     """Labelled texts without near copies of others, whose words would pass for independent evidence.
 
     A text goes only if more than half of its ``prints`` least shingle hashes are those of one labelled text with a smaller
@@ -155,14 +155,15 @@ def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 12) -> Data
                 words = word_tokens(part.column("text"))
                 first, owner = words.windows(3)
                 hashes, own = words.window_hashes(first, 3), np.flatnonzero(np.bincount(owner, minlength=part.num_rows))
-                for k in range(prints if len(own) else 0):
-                    least = np.minimum.reduceat(mix(hashes + np.uint64(k)), np.searchsorted(owner, own))
-                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), pa.array(least.view(np.int64))], ["doc_id", "print"])
+                at = np.searchsorted(owner, own)
+                least = [np.minimum.reduceat(mix(hashes + np.uint64(k)), at) for k in range(prints)] if len(own) else []
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1, dtype=np.int32) * prints), pa.array(np.array(least, np.uint64).T.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), lists], ["doc_id", "prints"])
 
     ids = known.select("doc_id").distinct()
-    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, print long").join(ids, "doc_id", "left_semi")
-    signed = written(signed, "labelled-prints")
-    first = signed.groupBy("print").agg(F.min("doc_id").alias("first"))
+    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, prints array<long>").join(ids, "doc_id", "left_semi")
+    signed = written(signed, "labelled-prints").select("doc_id", F.explode("prints").alias("print"))
+    first = signed.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     shared = signed.join(first, "print").where("doc_id > first").groupBy("doc_id", "first").count()
     copies = shared.where(F.col("count") > prints / 2).select("doc_id").distinct()
     chosen = written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
