@@ -37,8 +37,8 @@ class Capacity:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], float)
 
 
-def cut_pieces(documents: DataFrame, tokenizer: str, longest: int) -> DataFrame:
-    """Tokenize and cut documents: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``.
+def cut_pieces(documents: DataFrame, tokenizer: str, longest: int, with_ids: bool = False) -> DataFrame:
+    """Tokenize and cut documents: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, and the ``ids`` if asked for.
 
     Each document's ids end with id 0. Longer ones are cut into pieces of ``longest`` ids, of which
     the first may be shorter. A null text counts as empty and gives a piece with id 0 alone.
@@ -59,10 +59,15 @@ def cut_pieces(documents: DataFrame, tokenizer: str, longest: int) -> DataFrame:
                 low = (np.cumsum(size) - size)[document] + start
                 sums = [zlib.crc32(ids[i:j]) for i, j in zip(low.tolist(), (low + length).tolist())]
                 owner = part.column("doc_id").take(pa.array(document))
-                yield pa.RecordBatch.from_arrays([owner, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())], ["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [owner, pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
+                if with_ids:
+                    # Pieces follow each other without gaps.
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(low, len(ids)).astype(np.int32)), pa.array(ids.view("<i4"))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def best_fit(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, int, int, int, int]]:
@@ -104,17 +109,17 @@ def best_fit(counts: dict[int, int], capacity: Capacity) -> list[tuple[int, int,
     return runs
 
 
-def pack(documents: DataFrame, tokenizer: str, capacity: Capacity = Capacity()) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), with_ids: bool = False) -> DataFrame:
     """Pack every document: the columns of ``cut_pieces`` with ``sequence_id`` and ``offset``.
 
     ``documents`` has a long ``doc_id`` and a ``text``; other columns are ignored. Rows that repeat a
     ``doc_id`` are packed each. An empty table gives an empty one.
     """
     spark = documents.sparkSession
-    pieces = written(cut_pieces(documents, tokenizer, capacity.tokens), "pieces")
+    pieces = written(cut_pieces(documents, tokenizer, capacity.tokens, with_ids), "pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(best_fit(counts, capacity), "length long, first long, pieces long, sequence long, offset long")
     # The number of runs depends on the capacities alone, so the plan may go to every task.
     placed = numbered(pieces, "length", ["doc_id", "piece"])
     inside = (placed["length"] == runs["length"]) & (placed["number"] >= runs["first"]) & (placed["number"] < runs["first"] + runs["pieces"])
-    return placed.join(F.broadcast(runs), inside).select("doc_id", "piece", "start", placed["length"], "ids_crc32", (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset")
+    return placed.join(F.broadcast(runs), inside).select("doc_id", "piece", "start", placed["length"], "ids_crc32", (F.col("sequence") + F.col("number") - F.col("first")).alias("sequence_id"), "offset", *["ids"] * with_ids)
