@@ -10,11 +10,16 @@ from socialmart.llm.language import UNDETERMINED, identify_languages
 from socialmart.llm.leaks import find_leaks
 from socialmart.llm.near import near_duplicates
 from socialmart.llm.numbering import numbered
-from socialmart.llm.packing import pack
+from socialmart.llm.packing import Capacity, pack
 from socialmart.llm.passages import remove_repeats
 from socialmart.llm.queries import language_model, tokenizer_file
 from socialmart.llm.store import bound_batches, read_table, written
 
+#: Shorter benchmark items stand in many texts by chance.
+LEAST_ITEM_WORDS = 4
+#: A sequence mixes no more documents than this.
+SEQUENCE = Capacity(tokens=2048, documents=32)
+
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` unique and keep the one that came with the row as ``given_id``.
@@ -37,11 +42,15 @@ def with_own_ids(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; texts without a letter go. Every row gets an id of its own."""
+    """Keep documents whose language is recognised; texts without a letter go, null and empty ones too.
+
+    Documents without a language get the recognised one. Every row gets an id of its own.
+    """
     bound_batches(spark)
     docs = with_own_ids(docs)
     found = identify_languages(docs, language_model(docs))
-    return docs.join(found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    known = found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
+    return docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +68,18 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold benchmark items of four words or more."""
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark").where(F.size(words) >= LEAST_ITEM_WORDS))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into training sequences, under the ids that the documents came with."""
-    packed = pack(docs, tokenizer_file())
+    """Tokenize what is left and pack it into training sequences, under the ids that the documents came with.
+
+    Each piece has its token ids and its place in a sequence, so sorted pieces are the training data.
+    """
+    packed = pack(docs, tokenizer_file(), SEQUENCE, with_ids=True)
     given = docs.where("not (doc_id <=> given_id)").select("doc_id", "given_id", F.lit(True).alias("_other"))
     return packed.join(given, "doc_id", "left").withColumn("doc_id", F.when(F.col("_other"), F.col("given_id")).otherwise(F.col("doc_id"))).select(packed.columns)
 
