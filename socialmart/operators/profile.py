@@ -32,3 +32,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns],
                                     "table_name string, column_name string")
     return columns.join(counts, key, "left").fillna(0)
+
+
+def filled_columns(name: str, df: DataFrame) -> DataFrame:
+    """One row per column of a table: its place, name and type, the table's rows and those with a value."""
+    counts = df.agg(F.count("*").alias("row_count"), *(F.count(f"`{c}`").alias(f"_{i}") for i, c in enumerate(df.columns)))
+    columns = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                        F.lit(f.dataType.simpleString()).alias("data_type"), F.col("row_count"), F.col(f"_{i}").alias("non_null"))
+               for i, f in enumerate(df.schema)]
+    return counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import at, engagement_order
 from socialmart.operators import engagement as eng
-from socialmart.operators import scd2
+from socialmart.operators import active, scd2
 from socialmart.operators.backfill import backfill
 from socialmart.operators.facts import fact_dedup, high_water_mark, incremental_rows, new_rows
-from socialmart.schemas import DIM_USERS, FACT_TABLES, STG_USERS, USER_SNAPSHOTS, USERS, conform
+from socialmart.schemas import APP_EVENTS, DIM_USERS, FACT_TABLES, STG_USERS, USER_ENGAGEMENT, USER_SNAPSHOTS, USERS, conform
 from socialmart.session import stamp, utc_instant
+from socialmart.sources.catalog import Catalog
 from socialmart.sources.files import Source, read_source_table
 from socialmart.sources.warehouse import Warehouse
 
@@ -402,3 +403,41 @@ def export_table(wh: Warehouse, table: str, target: Warehouse, mode: str = "over
         raise ValueError(f"export mode must be one of {EXPORT_MODES}")
     write = target.add_files if mode == "append" else target.overwrite
     return write(wh.read(table), table)
+
+
+# What the warehouse publishes by name. The app events are known as events there.
+PUBLISHED = {**{t: s for t, s in FACT_TABLES.items() if t != "app_events"}, "events": APP_EVENTS, "users_raw": USERS,
+             "stg_users": STG_USERS, "dim_users": DIM_USERS, ENGAGEMENT_TABLE: USER_ENGAGEMENT}
+
+
+def publish(spark: SparkSession, source: Source, catalog: Catalog, as_of: datetime | date | str,
+            location: str | None = None) -> list[str]:
+    """Create the declared tables in a catalog and fill them from the source; return their names.
+
+    Activity is added to what the tables hold, as a daily load does. The user history, the users
+    staged at ``as_of`` and the scores replace what was there. ``users_raw`` is only created: it
+    takes copies that are made by hand.
+    """
+    catalog.create_namespace(location)
+    for name, schema in PUBLISHED.items():
+        catalog.create(name, schema)
+    for table, schema in FACT_TABLES.items():
+        catalog.append(read_source_table(spark, source, table, schema), "events" if table == "app_events" else table)
+    catalog.overwrite(extract_at(spark, source, as_of), "stg_users")
+    catalog.overwrite(read_source_table(spark, source, "dim_users", DIM_USERS), "dim_users")
+    activities = eng.standard_activities(catalog.read("posts"), catalog.read("comments"), catalog.read("likes"))
+    catalog.overwrite(eng.user_engagement(catalog.read("dim_users"), activities, as_of, ordered=False), ENGAGEMENT_TABLE)
+    return list(PUBLISHED)
+
+
+# -- daily sketches of active users ------------------------------------------------------
+ACTIVE_TABLE = "active_users"
+
+
+def add_active_users(wh: Warehouse, tables: Sequence[DataFrame], run: str) -> None:
+    """Store a sketch of the users active on each day of newly loaded activity.
+
+    Nothing stored is read again. Rows of earlier days that arrive late just add another sketch
+    of their day. A repeated ``run`` takes the place of its first attempt.
+    """
+    wh.write_batch(active.daily_sketches(tables), ACTIVE_TABLE, f"run-{run}")

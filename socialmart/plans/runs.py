@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, weighted_score
 from socialmart.operators import engagement as eng
-from socialmart.operators import events, facts, history, influence, lockstep, scd2
-from socialmart.operators.profile import column_profile
+from socialmart.operators import active, audiences, events, facts, history, influence, lockstep, scd2
+from socialmart.operators.profile import column_profile, filled_columns
 from socialmart.operators.retention import user_retention as retention
+from socialmart.operators.trending import TrendRule, trending
 from socialmart.plans import jobs
 from socialmart.schemas import (
     APP_EVENTS, COMMENTS, DIM_USERS, FEED_LIKES, LIKES, POSTS, STG_USERS, USER_SNAPSHOTS, conform,
 )
 from socialmart.session import new_run_dir, stamp, use_utc
+from socialmart.sources.catalog import Catalog, Connector
 from socialmart.sources.files import Source, read_source_table
 from socialmart.sources.formats import TableFormat
 from socialmart.sources.jdbc import Database
@@ -424,6 +426,17 @@ def table_export(spark: SparkSession, source_root: str, table: str = "comments",
     return reduce(DataFrame.unionAll, out)
 
 
+def warehouse_publish(spark: SparkSession, source: Source, namespace: str | None = None, as_of: Instant = LAST_LOAD,
+                      connector: Connector = Connector()) -> DataFrame:
+    """Create the warehouse's tables in a catalog through a connector, fill them, and report
+    every column as read back by name. Without a ``namespace`` a new one is made."""
+    use_utc(spark)
+    folder = new_run_dir(spark, "warehouse_publish")
+    catalog = Catalog(spark, namespace or folder.rsplit("/", 1)[1].replace("-", "_"), connector)
+    tables = jobs.publish(spark, source, catalog, as_of, None if namespace else folder)
+    return reduce(DataFrame.unionAll, (filled_columns(t, catalog.read(t)) for t in tables))
+
+
 def table_scan(spark: SparkSession, source_root: str, table: str = "dim_users") -> DataFrame:
     """Read a stored warehouse table by name (the latest fully written snapshot)."""
     use_utc(spark)
@@ -526,6 +539,16 @@ def streaming_refresh(spark: SparkSession, source_root: str) -> DataFrame:
     return run(streams, wh, f"{wh.root}/_checkpoints/refresh", input_complete=True)
 
 
+def trending_posts(spark: SparkSession, source_root: str, rule: TrendRule = TrendRule(), delay: str | None = None) -> DataFrame:
+    """The posts that draw the most recent likes and comments, hour by hour, from streams of both."""
+    from socialmart.streaming.trending import ATTENTION_TABLE, follow_attention
+
+    wh = _warehouse(spark, "trending_posts")
+    follow_attention(_stream(spark, source_root, "likes"), _stream(spark, source_root, "comments"), wh,
+                     f"{wh.root}/_checkpoints/attention", rule, delay)
+    return trending(wh.read(ATTENTION_TABLE), rule)
+
+
 def engagement_incremental(spark: SparkSession, source_root: str, as_of: Instant = LAST_LOAD,
                            first_load: Instant = FIRST_LOAD) -> DataFrame:
     """Scores after two loads of new activity only: stored per-actor counts cover the rows up to
@@ -558,6 +581,16 @@ def user_retention(spark: SparkSession, source_root: str) -> DataFrame:
     return retention(source_table(spark, source_root, "dim_users"), tables)
 
 
+def rolling_active_users(spark: SparkSession, source_root: str, last_load: Instant = LAST_LOAD) -> DataFrame:
+    """Per day, the users active in the last 7 and 28 days and those who came back, from stored daily
+    sketches. Activity from ``last_load`` on comes in a load of its own, as a new day does."""
+    wh = _warehouse(spark, "rolling_active_users")
+    tables = [source_table(spark, source_root, t) for t in ("app_events", "likes")]
+    jobs.add_active_users(wh, [t.where(F.col("created_at") < at(last_load)) for t in tables], "earlier")
+    jobs.add_active_users(wh, [t.where(F.col("created_at") >= at(last_load)) for t in tables], stamp(last_load))
+    return active.rolling_users(wh.read(jobs.ACTIVE_TABLE))
+
+
 def event_funnel(spark: SparkSession, source_root: str, steps: Sequence[str] = events.FUNNEL, days: int = 7) -> DataFrame:
     """How far each user gets through viewing, liking and sharing posts within a week."""
     return events.funnel(source_table(spark, source_root, "app_events"), steps, days)
@@ -573,3 +606,9 @@ def lockstep_likes(spark: SparkSession, source_root: str,
                    rule: lockstep.LockstepRule = lockstep.LockstepRule()) -> DataFrame:
     """Groups of accounts that like the same posts within minutes of each other, on three posts or more."""
     return lockstep.lockstep_groups(source_table(spark, source_root, "feed_likes"), rule)
+
+
+def shared_audiences(spark: SparkSession, source_root: str,
+                     rule: audiences.AudienceRule = audiences.AudienceRule()) -> DataFrame:
+    """Pairs of posts that largely the same users like."""
+    return audiences.shared_audiences(source_table(spark, source_root, "likes"), rule)

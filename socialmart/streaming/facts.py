@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from socialmart.functions.columns import row_digest
 from socialmart.sources.warehouse import Warehouse
 from socialmart.streaming.sources import run_available
 
@@ -11,11 +12,11 @@ from socialmart.streaming.sources import run_available
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """Each distinct whole row once across all micro-batches (NULL equal to NULL).
 
-    The rows seen so far live in the state store, partitioned across tasks and saved
-    with the checkpoint. There is no watermark: late rows and rows with clock errors are
-    kept, as a rerun-safe load must keep them.
+    A digest of 32 bytes for each row seen so far lives in the state store, partitioned across
+    tasks and saved with the checkpoint; texts do not. There is no watermark: late rows and rows
+    with clock errors are kept, as a rerun-safe load must keep them.
     """
-    return stream.dropDuplicates()
+    return stream.withColumn("_row", row_digest(stream.schema)).dropDuplicates(["_row"]).drop("_row")
 
 
 def append_once(stream: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> None:

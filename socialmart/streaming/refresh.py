@@ -2,7 +2,7 @@
 
 All sources are read as streams and combined into one stream of tagged rows (``_table``
 names the source; columns of the same name have the same type in every table). Exact
-repeats are dropped in the state store, so each micro-batch carries only rows never
+repeats are dropped by digests in the state store, so each micro-batch carries only rows never
 seen before. Per batch: each activity table's new rows are appended under the batch id
 (replaced if the batch is replayed), the user extracts the batch completes are merged
 in ``as_of`` order, and the score table is rebuilt for the last merged day. Once the
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from socialmart.plans import jobs
 from socialmart.schemas import FACT_TABLES, USER_SNAPSHOTS
 from socialmart.sources.warehouse import Warehouse
+from socialmart.streaming.facts import distinct_stream
 from socialmart.streaming.history import applied_days, apply_extract_batch, flush
 from socialmart.streaming.sources import run_available
 
@@ -31,7 +32,7 @@ def tagged_stream(streams: Mapping[str, DataFrame]) -> DataFrame:
     out = tagged[0]
     for df in tagged[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
-    return out.dropDuplicates()
+    return distinct_stream(out)
 
 
 def refresh_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
