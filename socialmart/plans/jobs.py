@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import at, engagement_order
 from socialmart.operators import engagement as eng
-from socialmart.operators import active, scd2
+from socialmart.operators import active, drift, scd2
 from socialmart.operators.backfill import backfill
 from socialmart.operators.facts import fact_dedup, high_water_mark, incremental_rows, new_rows
 from socialmart.schemas import APP_EVENTS, DIM_USERS, FACT_TABLES, STG_USERS, USER_ENGAGEMENT, USER_SNAPSHOTS, USERS, conform
@@ -441,3 +441,16 @@ def add_active_users(wh: Warehouse, tables: Sequence[DataFrame], run: str) -> No
     of their day. A repeated ``run`` takes the place of its first attempt.
     """
     wh.write_batch(active.daily_sketches(tables), ACTIVE_TABLE, f"run-{run}")
+
+
+# -- summaries of loads --------------------------------------------------------------------
+LOAD_COUNTS, LOAD_VALUES = "load_counts", "load_values"
+
+
+def add_load_summaries(wh: Warehouse, tables: Mapping[str, DataFrame], run: str) -> None:
+    """Store what newly loaded whole days of activity look like, for comparison with other days.
+
+    Earlier activity is not read. A repeated ``run`` takes the place of its first attempt.
+    """
+    wh.write_batch(drift.load_values(tables), LOAD_VALUES, f"run-{run}")
+    wh.write_batch(drift.load_counts(tables), LOAD_COUNTS, f"run-{run}")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from socialmart.functions.columns import DEFAULT_WEIGHTS, at, weighted_score
 from socialmart.operators import engagement as eng
-from socialmart.operators import active, audiences, events, facts, history, influence, lockstep, scd2
+from socialmart.operators import active, audiences, drift, events, facts, history, influence, lockstep, scd2
 from socialmart.operators.profile import column_profile, filled_columns
 from socialmart.operators.retention import user_retention as retention
 from socialmart.operators.trending import TrendRule, trending
@@ -591,6 +591,16 @@ def rolling_active_users(spark: SparkSession, source_root: str, last_load: Insta
     return active.rolling_users(wh.read(jobs.ACTIVE_TABLE))
 
 
+def load_drift(spark: SparkSession, source_root: str, last_load: Instant = LAST_LOAD) -> DataFrame:
+    """Per day and column of the activity tables, how far values moved from the day before, from stored
+    summaries. Days from ``last_load`` on are summed up in a run of their own, as a new day is."""
+    wh = _warehouse(spark, "load_drift")
+    tables = {t: source_table(spark, source_root, t) for t in ("posts", "comments", "likes", "app_events")}
+    jobs.add_load_summaries(wh, {t: df.where(F.col("created_at") < at(last_load)) for t, df in tables.items()}, "earlier")
+    jobs.add_load_summaries(wh, {t: df.where(F.col("created_at") >= at(last_load)) for t, df in tables.items()}, stamp(last_load))
+    return drift.load_drift(wh.read(jobs.LOAD_COUNTS), wh.read(jobs.LOAD_VALUES))
+
+
 def event_funnel(spark: SparkSession, source_root: str, steps: Sequence[str] = events.FUNNEL, days: int = 7) -> DataFrame:
     """How far each user gets through viewing, liking and sharing posts within a week."""
     return events.funnel(source_table(spark, source_root, "app_events"), steps, days)
