@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -70,3 +71,31 @@ def bag_diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     if not only_a and not only_b:
         return ""
     return f"rows {len(a)} vs {len(b)}; only spark: {only_a}; only sql: {only_b}"
+
+
+@contextmanager
+def without_broadcasts(spark):
+    """Small tables are joined as large ones are."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {n: spark.conf.get(n, None) for n in names}
+    for n in names:
+        spark.conf.set(n, "-1")
+    try:
+        yield
+    finally:
+        for n, value in before.items():
+            spark.conf.unset(n) if value is None else spark.conf.set(n, value)
+
+
+def shuffled_rows(spark, work):
+    """What ``work`` returns, and how many rows were shuffled for it."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        found = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
+        return {s.stageId(): s.shuffleWriteRecords() for s in (found.apply(i) for i in range(found.size()))}
+
+    last = max(stages(), default=-1)
+    result = work()
+    return result, sum(rows for stage, rows in stages().items() if stage > last)

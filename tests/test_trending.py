@@ -1,13 +1,14 @@
 """Attention streamed in several batches, with made-up rows that repeat, come late or lack values."""
 
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 
 from socialmart.operators.trending import ATTENTION, TrendRule, trending
 from socialmart.schemas import COMMENTS, LIKES
 from socialmart.session import new_run_dir
 from socialmart.streaming.sources import read_stream
 from socialmart.streaming.trending import ATTENTION_TABLE, LATE_TABLE, follow_attention
-from tests.compare import spark_rows
+from tests.compare import shuffled_rows, spark_rows
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=timezone.utc)
 
@@ -52,3 +53,26 @@ def test_batches_and_their_order_change_nothing(spark, warehouse):
 
 def test_no_attention_gives_no_lists(spark):
     assert trending(spark.createDataFrame([], ATTENTION), TrendRule()).count() == 0
+
+
+def test_fading_posts_are_not_shuffled_again_for_every_hour(spark):
+    stored = spark.createDataFrame([(NOON, post, Decimal(post)) for post in range(1, 3001)], ATTENTION)
+    lists, rows = shuffled_rows(spark, lambda: trending(stored, TrendRule()).collect())
+    assert {(r.hour.timestamp() - lists[0].hour.timestamp()) % 3600 for r in lists} == {0} and len(lists) == 240
+    assert all(r.post_id == 3001 - r.rank for r in lists)
+    assert rows < 3 * 3000
+
+
+def test_quiet_hours_list_every_post_that_still_counts(spark):
+    rows = [(NOON + timedelta(hours=h), post, Decimal(points)) for h, post, points in [(0, 1, 8), (0, 2, 4), (3, 2, 1), (3, 3, 1), (5, 1, 1), (30, 4, 1)]]
+    rule = TrendRule(half_life=1, hours=6, k=3)
+    want = {}
+    for h in range(40):
+        left = {}
+        for at, post, points in rows:
+            age = h - (at - NOON) // timedelta(hours=1)
+            if 0 <= age < 6:
+                left[post] = left.get(post, 0) + float(points) / 2**age
+        want |= {(h, rank): item for rank, item in enumerate(sorted(left.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
+    got = trending(spark.createDataFrame(rows, ATTENTION), rule).collect()
+    assert {((r.hour.timestamp() - NOON.timestamp()) // 3600, r.rank): (r.post_id, r.score) for r in got} == want
