@@ -4,6 +4,7 @@ Two posts that share enough users also share one who is not among the most activ
 posts meet only through the users who are left once a few of the most active ones are set aside, and
 an account that likes everything brings no posts together. Users are ordered by activity in fine
 steps; counts per step tell how many may be set aside, so no audience is ever sorted or held in one place.
+Common users through whom posts meet are counted there; only those set aside are looked up afterwards.
 """
 
 from __future__ import annotations
@@ -44,16 +45,20 @@ def _ranked(likes: DataFrame) -> DataFrame:
     return written(pairs.join(users, "user_id"), "audiences")
 
 
-def _meeting(ranked: DataFrame, rule: AudienceRule) -> DataFrame:
-    """The users of every post through whom it can meet others, with the size of its audience and how
-    many of its users are at least as active (``rest``)."""
+def _least(rule: AudienceRule, size: Column) -> Column:
+    """A partner shares at least so many users; a little is taken off against rounding."""
+    return F.greatest(F.lit(rule.common), F.ceil(size * rule.overlap - 1e-6))
+
+
+def _split(ranked: DataFrame, rule: AudienceRule) -> DataFrame:
+    """The steps of every post's audience, each with the ``size`` of the audience, whether its users are
+    ``aside``, and the ``last`` step that is not."""
     steps = ranked.groupBy("post_id", "step").agg(F.count("*").alias("n"))
     # A post has at most some 160,000 steps, however many users like it.
-    down = Window.partitionBy("post_id").orderBy(F.desc("step"))
-    steps = steps.select("post_id", "step", F.sum("n").over(down).alias("rest"), F.sum("n").over(Window.partitionBy("post_id")).alias("size"))
-    # A partner shares at least so many users; a little is taken off against rounding.
-    least = F.greatest(F.lit(rule.common), F.ceil(F.col("size") * rule.overlap - 1e-6))
-    return ranked.join(steps.where(F.col("rest") >= least), ["post_id", "step"])
+    whole = Window.partitionBy("post_id")
+    steps = steps.select("post_id", "step", F.sum("n").over(whole.orderBy(F.desc("step"))).alias("rest"), F.sum("n").over(whole).alias("size"))
+    steps = steps.withColumn("aside", F.col("rest") < _least(rule, F.col("size")))
+    return steps.select("post_id", "step", "size", "aside", F.max(F.when(~F.col("aside"), F.col("step"))).over(whole).alias("last"))
 
 
 def shared_audiences(likes: DataFrame, rule: AudienceRule = AudienceRule()) -> DataFrame:
@@ -62,23 +67,31 @@ def shared_audiences(likes: DataFrame, rule: AudienceRule = AudienceRule()) -> D
     Repeated likes count once; likes without a post or a user are left out.
     """
     ranked = _ranked(likes)
+    users = written(ranked.join(_split(ranked, rule), ["post_id", "step"]).drop("step"), "audiences-split")
     # Audiences that overlap enough differ in size by 1 / overlap at most, so their classes of size are neighbours.
     width = -F.log2(F.lit(rule.overlap)) if rule.overlap < 0.5 else F.lit(1.0)
-    meeting = written(_meeting(ranked, rule).withColumn("class", F.floor(F.log2("size") / width)), "audiences-meeting")
-    small = meeting.select("user_id", "step", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("class"),
-                           F.col("post_id").alias("small"), F.col("size").alias("small_size"), F.col("rest").alias("small_rest"))
-    large = meeting.select("user_id", "class", F.col("post_id").alias("large"), F.col("size").alias("large_size"), F.col("rest").alias("large_rest"))
-    # The least active common user has all others among those at least as active.
+    meeting = users.where("not aside").withColumn("class", F.floor(F.log2("size") / width).cast("int"))
+    small = meeting.select("user_id", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("class"),
+                           F.col("post_id").alias("small"), F.col("size").alias("small_size"), F.col("last").alias("small_last"))
+    large = meeting.select("user_id", "class", F.col("post_id").alias("large"), F.col("size").alias("large_size"), F.col("last").alias("large_last"))
     needed = (F.col("small_size") + F.col("large_size")) * (rule.overlap / (1 + rule.overlap)) - 1e-6
-    pairs = (small.join(large, ["user_id", "class"])
-             .where((F.struct("small_size", "small") < F.struct("large_size", "large"))
-                    & (F.least("small_rest", "large_rest") >= needed))
-             .select("small", "large", "small_size", "large_size").distinct())
-    # Only the smaller audience of a pair is looked up in the larger one.
-    members = pairs.join(ranked.select(F.col("post_id").alias("small"), "user_id"), "small")
-    common = (members.join(ranked.select(F.col("post_id").alias("large"), "user_id"), ["large", "user_id"])
-              .groupBy("small", "large", "small_size", "large_size").agg(F.count("*").alias("common")))
-    either = F.col("small_size") + F.col("large_size") - F.col("common")
+    # Of two posts, one sets aside every common user through whom they do not meet.
+    first = F.col("small_last") <= F.col("large_last")
+    pair = ["small", "large", "small_size", "large_size"]
+    met = (small.join(large, ["user_id", "class"])
+           .where((F.struct("small_size", "small") < F.struct("large_size", "large")) & (F.col("small_size") >= needed))
+           .groupBy(*pair, first.alias("first")).agg(F.count("*").alias("met")))
+    most = F.col("met") + _least(rule, F.when(F.col("first"), F.col("small_size")).otherwise(F.col("large_size"))) - 1
+    # So only the few users that this one sets aside are looked up in the other.
+    met = written(met.where((most >= needed) & (most >= rule.common)), "audiences-met")
+    asked = (met.select(*pair, "met", F.when(F.col("first"), F.col("small")).otherwise(F.col("large")).alias("asks"),
+                     F.when(F.col("first"), F.col("large")).otherwise(F.col("small")).alias("post_id"))
+             .join(users.where("aside").select(F.col("post_id").alias("asks"), "user_id"), "asks"))
+    more = asked.join(ranked.select("post_id", "user_id"), ["post_id", "user_id"]).select(*pair, "met", F.lit(1).alias("more"))
+    either = F.col("small_size") + F.col("large_size")
+    sure = met.where(rule.enough(F.col("met"), either - F.col("met"))).select(*pair, "met", F.lit(0).alias("more"))
+    common = more.unionByName(sure).groupBy(*pair, "met").agg(F.sum("more").alias("more")).withColumn("common", F.col("met") + F.col("more"))
+    either = either - F.col("common")
     return common.where(rule.enough(F.col("common"), either)).select(
         F.least("small", "large").alias("post_a"), F.greatest("small", "large").alias("post_b"),
         "common", (F.col("common") / either).alias("overlap"))

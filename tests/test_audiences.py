@@ -8,6 +8,7 @@ import pytest
 
 from socialmart.operators.audiences import AudienceRule, shared_audiences
 from socialmart.schemas import LIKES
+from tests.compare import shuffled_rows, without_broadcasts
 
 
 def made_up_likes(seed):
@@ -40,3 +41,12 @@ def test_no_likes_and_rules_without_meaning(spark):
     for rule in ((0.0, 2), (1.1, 2), (0.2, 0)):
         with pytest.raises(ValueError):
             AudienceRule(*rule)
+
+
+def test_audiences_are_not_shuffled_for_every_pair(spark):
+    # Sixty posts share four users; thirty-six others like each.
+    likes = [(1, u if u < 4 else 1000 * post + u, post, None) for post in range(60) for u in range(40)]
+    with without_broadcasts(spark):
+        pairs, rows = shuffled_rows(spark, lambda: shared_audiences(spark.createDataFrame(likes, LIKES), AudienceRule(0.05, 1)).collect())
+    assert len(pairs) == 60 * 59 // 2 and {(r.common, r.overlap) for r in pairs} == {(4, 4 / 76)}
+    assert rows < 20 * len(pairs)
