@@ -6,7 +6,8 @@ passing on are repeated, each written before the next, until no influence change
 
 Plan shape: repeated likes are removed before they meet the posts, backers are summed before the
 shuffle by author, and posts or users with a large part of all rows are joined by broadcast, so neither
-a viral post nor a busy account is gathered in one task.
+a viral post nor a busy account is gathered in one task. Who backs whom is dealt by user once, and
+users stay dealt so; a round shuffles nothing but the influence that is passed on.
 """
 
 from __future__ import annotations
@@ -14,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.operators.skew import join_unique
+from socialmart.operators.buckets import dealt_tables
+from socialmart.operators.skew import SHARES, join_unique
 from socialmart.session import written
 
+#: About so many links share a bucket.
+BUCKET = 250_000
+
 
 def backings(posts: DataFrame, comments: DataFrame, likes: DataFrame) -> DataFrame:
     """Each pair of ``user_id`` and ``backed`` once: the user engaged with a post of the other.
@@ -49,15 +54,30 @@ def influence_rank(posts: DataFrame, comments: DataFrame, likes: DataFrame, damp
     users = users.join(backed, "user_id", "left").join(backers, "user_id", "left").fillna(0, ["backs", "backers"])
     users = written(users, "influence-users")
     n = users.count()
-    state = users.withColumn("influence", F.lit(1.0 / max(n, 1)))
-    for _ in range(most_rounds):
-        idle = state.where("backs = 0").agg(F.coalesce(F.sum("influence"), F.lit(0.0))).first()[0]
-        givers = state.where("backs > 0").select("user_id", "backs", (F.col("influence") / F.col("backs")).alias("part"))
-        passed = join_unique(links, givers, ["user_id"], "backs", total).groupBy("backed").agg(F.sum("part").alias("passed"))
-        new = (1 - damping + damping * idle) / max(n, 1) + damping * F.coalesce("passed", F.lit(0.0))
-        moved = state.join(passed, F.col("user_id") == F.col("backed"), "left")
-        moved = moved.select("user_id", "backs", "backers", new.alias("influence"), (F.abs(new - F.col("influence")) / new).alias("change"))
-        state = written(moved, "influence-round")
-        if (state.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
-            break
-    return state.select("user_id", "backers", "influence")
+    # Users without backers always have the same, lowest influence. So what they pass on is a fixed multiple of it.
+    lone = users.where("backs > 0 and backers = 0").select("user_id", "backs", (1 / F.col("backs")).alias("part"))
+    fixed = join_unique(links, lone, ["user_id"], "backs", total).groupBy(F.col("backed").alias("user_id")).agg(F.sum("part").alias("fixed"))
+    givers = users.where("backs > 0 and backers > 0").select("user_id", "backs")
+    most, buckets = total // SHARES, total // BUCKET + 1
+    busy = F.broadcast(givers.where(F.col("backs") > most).select("user_id"))
+    busy_links = written(links.join(busy, "user_id", "left_semi"), "busy-backings")
+    with dealt_tables(links.sparkSession, "user_id", buckets) as dealt:
+        links = dealt(links.join(givers.where(F.col("backs") <= most), "user_id", "left_semi").repartition(buckets, "user_id"), "backings")
+        state = users.join(fixed, "user_id", "left").fillna(0.0, ["fixed"]).withColumn("influence", F.lit(1.0 / max(n, 1)))
+        state = dealt(state.repartition(buckets, "user_id"), "influence")
+        lowest, idle = 1.0 / max(n, 1), users.where("backs = 0").count() / max(n, 1)
+        for _ in range(most_rounds):
+            parts = state.where("backs > 0 and backers > 0").select("user_id", "backs", (F.col("influence") / F.col("backs")).alias("part"))
+            passed = (links.join(parts.where(F.col("backs") <= most), "user_id").select("backed", "part")
+                      .unionByName(busy_links.join(F.broadcast(parts.where(F.col("backs") > most)), "user_id").select("backed", "part"))
+                      .groupBy(F.col("backed").alias("user_id")).agg(F.sum("part").alias("passed")))
+            shared = (1 - damping + damping * idle) / max(n, 1)
+            new = shared + damping * (F.coalesce("passed", F.lit(0.0)) + lowest * F.col("fixed"))
+            # A merge join leaves the users in their buckets.
+            moved = state.join(passed.repartition(buckets, "user_id").hint("merge"), "user_id", "left")
+            state = dealt(moved.select("user_id", "backs", "backers", "fixed", new.alias("influence"), (F.abs(new - F.col("influence")) / new).alias("change")), "influence")
+            lowest = shared
+            idle, change = state.agg(F.coalesce(F.sum(F.when(F.col("backs") == 0, F.col("influence"))), F.lit(0.0)), F.coalesce(F.max("change"), F.lit(0.0))).first()
+            if change <= tolerance:
+                break
+        return written(state.select("user_id", "backers", "influence"), "influence-rank")

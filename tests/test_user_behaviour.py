@@ -8,6 +8,7 @@ import pytest
 
 from socialmart.operators import events, influence, lockstep
 from socialmart.schemas import APP_EVENTS, COMMENTS, LIKES, POSTS
+from tests.compare import shuffled_rows, without_broadcasts
 
 START = datetime(2024, 3, 1)
 
@@ -69,6 +70,31 @@ def test_influence_equals_a_plain_power_iteration(spark):
     assert abs(sum(i for _, i in got.values()) - 1) < 1e-9
 
 
+def test_rounds_of_influence_shuffle_only_what_is_passed_on(spark):
+    rng = random.Random(6)
+    size = 6000
+    # Every user has one post, and some like far more than others.
+    likes = {(u, rng.randrange(size // 2)) for u in range(size) for _ in range(4 if u > 3 else 400)}
+    tables = [spark.createDataFrame(rows, schema) for rows, schema in (
+        ([(u, "x", u, START) for u in range(size)], POSTS), ([], COMMENTS), ([(1, u, p, START) for u, p in likes], LIKES))]
+    backs = [(u, p) for u, p in likes if u != p]
+    out = defaultdict(int)
+    for u, _ in backs:
+        out[u] += 1
+    rank = dict.fromkeys(range(size), 1 / size)
+    for _ in range(6):
+        new = dict.fromkeys(rank, (0.15 + 0.85 * sum(r for u, r in rank.items() if u not in out)) / size)
+        for u, v in backs:
+            new[v] += 0.85 * rank[u] / out[u]
+        rank = new
+    shuffled = {}
+    with without_broadcasts(spark):
+        for rounds in (2, 6):
+            got, shuffled[rounds] = shuffled_rows(spark, lambda: influence.influence_rank(*tables, most_rounds=rounds).collect())
+    assert len(got) == size and all(abs(r.influence / rank[r.user_id] - 1) < 1e-9 for r in got)
+    assert shuffled[6] - shuffled[2] < 2 * len(backs)
+
+
 def peeled(likes, window, others, posts):
     """The largest set by taking out accounts one by one, and its groups by all pairs."""
     accounts = {u for u, _, _ in likes}
