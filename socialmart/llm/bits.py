@@ -1,6 +1,6 @@
-"""A set of hashes as a bit table of fixed size, to drop rows before a shuffle.
+"""A set of hashes as a bit table of bounded size, to drop rows before a shuffle.
 
-The table has the same size whatever it holds, so it can be sent to every task. It may keep a row
+The table stays small enough to be sent to every task. It may keep a row
 that has no partner, more often the fuller it is, but never drops one that has; an exact join follows.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from socialmart.llm.words import mix
 
-BITS = 1 << 23
+BITS, MOST_BITS = 1 << 23, 1 << 27
 
 
 def bit_table(hashes: DataFrame, column: str, bits: int = BITS) -> np.ndarray:
@@ -33,11 +33,15 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def rows_near(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose long ``key`` is in the only column of ``ids``, and few others; nothing is shuffled."""
+def id_table(ids: DataFrame) -> np.ndarray:
+    """The bits set by the long ids in the only column of ``ids``: 16 or more for each id, as far as the size allows, so that few others pass."""
     (name,) = ids.columns
-    hashed = ids.select(F.xxhash64(name).alias("h"))
-    table = bit_table(hashed, "h")
+    bits = 1 << (16 * ids.count()).bit_length()
+    return bit_table(ids.select(F.xxhash64(name).alias("h")), "h", min(max(bits, BITS), MOST_BITS))
+
+
+def rows_near(df: DataFrame, key: str, table: np.ndarray) -> DataFrame:
+    """The rows of ``df`` whose long ``key`` is in the ``table`` of ids, and few others; nothing is shuffled."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,4 +52,4 @@ def rows_near(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
 
 def rows_of(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows of ``df`` whose long ``key`` is in the only column of ``ids``; most others never reach the shuffle."""
-    return rows_near(df, key, ids).join(ids.toDF(key).distinct(), key, "left_semi")
+    return rows_near(df, key, id_table(ids)).join(ids.toDF(key).distinct(), key, "left_semi")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.llm.bits import rows_near
+from socialmart.llm.bits import id_table, rows_near
 from socialmart.llm.store import written
 from socialmart.llm.words import Words, byte_hashes, mix, slices, word_tokens
 
@@ -142,11 +142,10 @@ def _level(evidence: np.ndarray) -> np.ndarray:
 
 
 def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 10) -> DataFrame:
-    """Labelled texts without near copies of others, whose words would pass for independent evidence.
+    """The labels in ``known`` without those of near copies of other texts, whose words would pass for independent evidence.
 
     A text goes only if more than half of its ``prints`` least shingle hashes are those of one labelled text with a smaller
-    id, so if about half of all its shingles are. Copies are told by these hashes alone, so only the texts
-    that stay are shuffled, once, to meet their labels.
+    id, so if about half of all its shingles are. Copies are told by these hashes alone; no text is shuffled.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,13 +160,30 @@ def _one_of_copies(texts: DataFrame, known: DataFrame, prints: int = 10) -> Data
                 yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(own)), lists], ["doc_id", "prints"])
 
     ids = known.select("doc_id").distinct()
-    signed = rows_near(texts, "doc_id", ids).mapInArrow(sign, "doc_id long, prints array<long>").join(ids, "doc_id", "left_semi")
+    signed = rows_near(texts, "doc_id", id_table(ids)).mapInArrow(sign, "doc_id long, prints array<long>").join(ids, "doc_id", "left_semi")
     signed = written(signed, "labelled-prints").select("doc_id", F.explode("prints").alias("print"))
     first = signed.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     shared = signed.join(first, "print").where("doc_id > first").groupBy("doc_id", "first").count()
     copies = shared.where(F.col("count") > prints / 2).select("doc_id").distinct()
-    chosen = written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
-    return written(rows_near(texts, "doc_id", chosen.select("doc_id")).join(chosen, "doc_id"), "distinct-labelled")
+    return written(known.join(copies, "doc_id", "left_anti"), "distinct-labels")
+
+
+def _with_weights(texts: DataFrame, labels: DataFrame, table: np.ndarray) -> DataFrame:
+    """Texts with weights ``other`` and ``toxic``: summed over these rows, anything counts as often as the texts with that label have it.
+
+    Every text whose id is in the ``table`` of labelled ids counts as one of the commoner label where it lies. Those for
+    which that is wrong, of the rarer label or without any, come a second time with weights that set it
+    right. Only these texts are shuffled.
+    """
+    is_toxic = (F.col("toxic") > 0).cast("long")
+    usual = int((labels.agg(F.avg(is_toxic)).first()[0] or 0) > 0.5)
+    counted = {"other": F.lit(1 - usual).cast("long"), "toxic": F.lit(usual).cast("long")}
+    true = labels.groupBy("doc_id").agg(F.sum(1 - is_toxic).alias("other"), F.sum(is_toxic).alias("toxic"))
+    ids = rows_near(texts.select("doc_id"), "doc_id", table).distinct()
+    wrong = ids.join(true, "doc_id", "left").select("doc_id", *((F.coalesce(n, F.lit(0)) - c).alias(n) for n, c in counted.items()))
+    wrong = written(wrong.where("other != 0 or toxic != 0"), "label-corrections")
+    again = rows_near(texts, "doc_id", id_table(wrong.select("doc_id"))).join(wrong, "doc_id")
+    return rows_near(texts, "doc_id", table).withColumns(counted).unionByName(again)
 
 
 def _fitted(other: np.ndarray, toxic: np.ndarray, rule: ToxicRule) -> ToxicModel:
@@ -188,24 +204,28 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
     every text gets one probability.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    weighed = (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).cast("int")
-    texts = _one_of_copies(texts, known).withColumn("weighed", weighed)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null and doc_id is not null")
+    chosen = _one_of_copies(texts, known)
+    table = id_table(chosen.select("doc_id"))
+    texts = texts.withColumn("weighed", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).cast("int"))
     names = ["other", "toxic", "other_weighed", "toxic_weighed"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((4, TOKENS), np.int64)
+        total = np.zeros((4, TOKENS))
         for batch in batches:
             for part in slices(batch, "text"):
                 words = word_tokens(part.column("text"))
-                token = np.unique(words.owner()[:, None] * TOKENS + _classes(words))
-                kind = (part.column("toxic").to_numpy() > 0) + 2 * part.column("weighed").to_numpy()
-                for k in range(4):
-                    total[k] += np.bincount(token[kind[token // TOKENS] == k] % TOKENS, minlength=TOKENS)
+                text, token = np.divmod(np.unique(words.owner()[:, None] * TOKENS + _classes(words)), TOKENS)
+                weighed = part.column("weighed").to_numpy()
+                for k, name in enumerate(names):
+                    weight = part.column(name.removesuffix("_weighed")).to_numpy() * (weighed == k // 2)
+                    if weight.any():
+                        total[k] += np.bincount(token, weight[text], TOKENS)
         at = np.flatnonzero(total.any(0))
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(t[at]) for t in total)], ["token", *names])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(t[at].astype(np.int64)) for t in total)], ["token", *names])
 
-    sums = texts.mapInArrow(count, "token long, " + ", ".join(f"{n} long" for n in names)).groupBy("token").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+    counts = _with_weights(texts, chosen, table).mapInArrow(count, "token long, " + ", ".join(f"{n} long" for n in names))
+    sums = counts.groupBy("token").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
     total = np.zeros((4, TOKENS))
     total[:, sums["token"].to_numpy()] = [sums[n].to_numpy() for n in names]
     model = _fitted(total[0], total[1], rule)
@@ -214,10 +234,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, rule: ToxicRule = To
         for batch in batches:
             for part in slices(batch, "text"):
                 evidence, _ = _evidence(word_tokens(part.column("text")), model)
-                yield pa.RecordBatch.from_arrays([pa.array(_level(evidence)), part.column("toxic")], ["level", "toxic"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(_level(evidence))], ["doc_id", "level"])
 
     seen = np.zeros((LEVELS, 2))
-    for r in texts.where("weighed = 1").mapInArrow(weigh, "level long, toxic int").groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
+    levels = rows_near(texts.where("weighed = 1"), "doc_id", table).mapInArrow(weigh, "doc_id long, level long").join(chosen, "doc_id")
+    for r in levels.groupBy("level").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic")).collect():
         seen[r.level] = r.n, r.toxic
     return replace(_fitted(total[0] + total[2], total[1] + total[3], rule), levels=_rising(seen))
 

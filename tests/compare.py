@@ -87,14 +87,14 @@ def without_broadcasts(spark):
             spark.conf.unset(n) if value is None else spark.conf.set(n, value)
 
 
-def shuffled_rows(spark, work):
-    """What ``work`` returns, and how many rows were shuffled for it."""
+def shuffled_rows(spark, work, unit="Records"):
+    """What ``work`` returns, and how many rows (or, as ``unit``, "Bytes") were shuffled for it."""
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def stages():
         context.listenerBus().waitUntilEmpty()
         found = context.statusStore().stageList(None, False, False, gateway.new_array(gateway.jvm.double, 0), None)
-        return {s.stageId(): s.shuffleWriteRecords() for s in (found.apply(i) for i in range(found.size()))}
+        return {s.stageId(): getattr(s, f"shuffleWrite{unit}")() for s in (found.apply(i) for i in range(found.size()))}
 
     last = max(stages(), default=-1)
     result = work()

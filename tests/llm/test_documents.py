@@ -11,7 +11,9 @@ import pyarrow as pa
 import pytest
 
 from socialmart.llm import language, leaks, licences, near, packing, passages, quality, sharding, toxicity
+from socialmart.llm.bits import id_table
 from socialmart.llm.licence_texts import LICENCES
+from tests.compare import shuffled_rows, without_broadcasts
 
 SCHEMA = "doc_id long, text string, lang string, source string, bucket string, hash long"
 SPACE = re.compile(r"[ \t-\r]+")
@@ -279,6 +281,30 @@ def test_toxicity_learns_words(spark):
     assert all((got[i] >= 0.3) == (toxic == 1) for i, _, toxic in rows) and got[9000] < 0.3 and got[9001] < 0.3
 
 
+@pytest.mark.parametrize("most", [0, 1])
+def test_weights_count_texts_as_their_labels_do(spark, most):
+    # Made-up ids and labels: repeated and null ids, ids with both labels, labels without a text, and ids without a label.
+    rng = random.Random(8)
+    ids = [*range(300), *range(0, 300, 7), None]
+    labels = {(rng.randrange(400), most if rng.random() < 0.8 else 1 - most) for _ in range(250)}
+    texts = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
+    # With every bit set, each text passes for a labelled one.
+    for table in (id_table(spark.createDataFrame([(i,) for i, _ in labels], "doc_id long")), np.full(1, -1).view(np.uint64)):
+        rows = toxicity._with_weights(texts.where("doc_id is not null"), spark.createDataFrame(list(labels), "doc_id long, toxic int"), table).groupBy("doc_id").agg({"other": "sum", "toxic": "sum"}).collect()
+        got = {(r.doc_id, k): r[f"sum({n})"] for r in rows for k, n in enumerate(("other", "toxic")) if r[f"sum({n})"]}
+        assert got == {(i, k): ids.count(i) for i, k in labels if i in ids}
+
+
+def test_toxicity_is_learned_without_shuffling_the_texts(spark):
+    # Made-up texts of one long random word each; one in fifty is labelled toxic.
+    rng = random.Random(9)
+    rows = [(i, f"{rng.getrandbits(16_000):x}", int(i % 50 == 0)) for i in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    with without_broadcasts(spark):
+        _, size = shuffled_rows(spark, lambda: toxicity.learn_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic")), "Bytes")
+    assert size < sum(len(text) for _, text, _ in rows) / 4
+
+
 def test_licences_are_found_in_texts(spark):
     line = "Released under the MIT License."
     rows = [(1, f"some words\n{line}\nmore"), (2, "x " + LICENCES["ISC"].upper() + " y"), (3, "the use of the work"), (4, None), (5, "")]
