@@ -197,6 +197,8 @@ def merge_staged_users(wh: Warehouse, as_of: datetime | date | str, null_safe: b
         return cur[2]
     dim = wh.read("dim_users")
     staged = wh.read("stg_users")
+    if close_missing:
+        scd2.require_users(staged)
     result = scd2.scd2_merge(dim, staged, as_of, null_safe=null_safe,
                              close_missing=close_missing)
     return store_history(wh, result, as_of, label)

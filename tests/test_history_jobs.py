@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from socialmart.operators import scd2
 from socialmart.plans import jobs, runs
+from socialmart.schemas import DIM_USERS, STG_USERS
 from socialmart.sources.files import read_source_table
 from tests import bruteforce
 
@@ -233,3 +234,10 @@ def test_a_load_stopped_before_its_marks_counts_nothing_twice(spark, sf0001, war
     assert warehouse.get_value("likes.id.mark") is not None
     want = runs.user_engagement(spark, sf0001)
     assert sorted(jobs.read_engagement(warehouse).collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_a_stored_extract_without_users_closes_nobody(spark, warehouse):
+    warehouse.overwrite(spark.createDataFrame([], DIM_USERS), "dim_users", "seed")
+    warehouse.overwrite(spark.createDataFrame([(None, "x", "X", None)], STG_USERS), "stg_users", "day")
+    with pytest.raises(scd2.MergeRejected):
+        jobs.merge_staged_users(warehouse, runs.FIRST_LOAD, close_missing=True)

@@ -6,7 +6,7 @@ Names and values are made up for the tests.
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from socialmart.operators import scd2
@@ -36,6 +36,7 @@ def _py(rows):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(day1=EXTRACT, day2=EXTRACT, null_safe=st.booleans(), close_missing=st.booleans())
+@example(day1=[(1, "a", "a", T0)], day2=[(None, "a", "a", T0)], null_safe=False, close_missing=True)
 def test_merge_matches_rules(spark, day1, day2, null_safe, close_missing):
     t1, t2 = T0 + timedelta(days=10), T0 + timedelta(days=11)
     empty = spark.createDataFrame([], DIM_USERS)
