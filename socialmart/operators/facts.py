@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from socialmart.functions.columns import row_digest
 from socialmart.schemas import ACTOR_COLUMN
@@ -24,16 +25,29 @@ def fact_dedup(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def new_rows(source: DataFrame, stored: DataFrame) -> DataFrame:
+#: Fixed-width types whose values are equal only if their texts are, unlike 0.0 and -0.0.
+_FIXED = {T.LongType(), T.TimestampType(), T.BooleanType()}
+
+
+def new_rows(source: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Distinct source rows that have no equal row in ``stored`` (NULL equal to NULL).
 
-    Rows are compared by a digest of all their columns, so of the stored table, which only
-    grows, 32 bytes a row are shuffled and never a text. Appending the result makes a load
-    rerun-safe. Both sides need the same column types.
+    Rows with texts are compared by a digest of all their columns, so of the stored table,
+    which only grows, 32 bytes a row are shuffled and never a text. Rows of ids and times are
+    shorter than a digest once compressed and are compared as they are. Appending the result
+    makes a load rerun-safe. Both sides need the same column types; ``stored`` is None if
+    nothing is stored yet.
     """
+    types = {f.dataType for f in source.schema}
+    if stored is None and types <= {*_FIXED, T.StringType()}:
+        return fact_dedup(source)
+    if stored is not None and types <= _FIXED:
+        return source.subtract(stored.select(*source.columns))
     keyed = source.withColumn("_row", row_digest(source.schema))
-    known = stored.select(*source.columns).select(row_digest(source.schema).alias("_row"))
-    return keyed.join(known, "_row", "left_anti").dropDuplicates(["_row"]).drop("_row")
+    if stored is not None:
+        known = stored.select(*source.columns).select(row_digest(source.schema).alias("_row"))
+        keyed = keyed.join(known, "_row", "left_anti")
+    return keyed.dropDuplicates(["_row"]).drop("_row")
 
 
 def incremental_rows(df: DataFrame, mark: int, key: str = "id") -> DataFrame:

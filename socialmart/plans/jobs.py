@@ -61,8 +61,8 @@ def load_fact_table(spark: SparkSession, source: Source, wh: Warehouse, table: s
     schema = wh.declared[table]
     src = read_source_table(spark, source, table, schema)
     if mode == "once":
-        stored = wh.read(table) if wh.exists(table) else spark.createDataFrame([], schema)
-        return wh.append(new_rows(src, conform(stored, schema)), table)
+        stored = conform(wh.read(table), schema) if wh.exists(table) else None
+        return wh.append(new_rows(src, stored), table)
     if run is not None:
         return wh.write_batch(src, table, f"run-{run}")
     return wh.append(src, table)

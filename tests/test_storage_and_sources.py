@@ -10,13 +10,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from socialmart.operators import facts
 from socialmart.plans import jobs, runs
-from socialmart.schemas import POSTS
+from socialmart.schemas import COMMENTS, LIKES, POSTS
 from socialmart.sources.files import read_source_table
 from socialmart.session import new_run_dir
 from socialmart.sources import storage
 from socialmart.sources.formats import TableFormat
 from socialmart.sources.jdbc import Database, RangeSplit, range_predicates
 from socialmart.sources.warehouse import TableNotFound, Warehouse
+from tests.compare import shuffled_rows
 
 
 def test_failed_overwrite_leaves_previous_snapshot(spark, sf0001, warehouse):
@@ -180,6 +181,34 @@ def test_new_rows_shuffle_no_stored_text(spark):
     assert sorted(fresh.collect(), key=str) == sorted([(1, None), (3, "y"), (None, None)], key=str)
 
 
+def test_new_rows_of_ids_and_times_are_compared_as_they_are(spark):
+    # Made-up likes with missing values and repeats.
+    noon = datetime(2024, 5, 1, 12)
+    stored = spark.createDataFrame([(1, 2, 3, noon), (None, None, None, None), (4, 5, None, noon)], LIKES)
+    source = spark.createDataFrame([(1, 2, 3, noon), (1, 2, 3, None), (1, 2, 3, None), (None, None, None, None),
+                                    (4, 5, None, noon), (4, None, 5, noon)], LIKES)
+    fresh = facts.new_rows(source, stored)
+    assert sorted(fresh.collect(), key=str) == sorted([(1, 2, 3, None), (4, None, 5, noon)], key=str)
+    assert "sha2" not in fresh._jdf.queryExecution().toString()
+
+
+def test_first_load_shuffles_repeats_once(spark, tmp_path, warehouse):
+    # Made-up comments: two rows, five hundred copies of each.
+    rows = [(1, "x", 2, None, None), (None, None, None, None, None)] * 500
+    spark.createDataFrame(rows, COMMENTS).coalesce(1).write.parquet(f"{tmp_path}/comments.parquet")
+    _, shuffled = shuffled_rows(spark, lambda: jobs.load_fact_table(spark, str(tmp_path), warehouse, "comments", mode="once"))
+    assert shuffled == 2
+    jobs.load_fact_table(spark, str(tmp_path), warehouse, "comments", mode="once")
+    assert sorted(warehouse.read("comments").collect(), key=str) == sorted(set(rows), key=str)
+
+
+def test_values_with_different_texts_stay_apart_in_every_load(spark):
+    source = spark.createDataFrame([(0.0, "x"), (-0.0, "x"), (0.0, "x")], "value double, content string")
+    first = facts.new_rows(source, None)
+    assert sorted(str(r.value) for r in first.collect()) == ["-0.0", "0.0"]
+    assert facts.new_rows(source, first).count() == 0
+
+
 def test_written_text_replaces_the_earlier_one(spark, tmp_path):
     storage.write_text(spark, f"{tmp_path}/mark", "1")
     storage.write_text(spark, f"{tmp_path}/mark", "22")
