shared_audiences: drop pairs of posts that share too few users before the shuffle

Symptom: Finding posts with shared audiences (shared_audiences) shuffled 24 MB for 0.1 GB-scale tables and 266 MB for ten times the likes, of which the file holds about 22 MB.
Evidence: 2.8 million pairs of posts met at some user and were shuffled to be counted; 1.1 million were looked up and 55 thousand reported. Likes were also shuffled three times to meet each other and once more by post and step.
Fix: Each post carries 64 marks of its users. They bound how many users two posts can share, so most pairs are dropped inside the join. Likes join one row a post, and the join of likes with themselves reads one shuffled table twice.
Effect: at 1 GB of input CPU 543 -> 432 s, shuffle 2.71 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.57 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 252 MB; at 6 GB of input CPU 1947 -> 1306 s, shuffle 16.60 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.33 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -4,7 +4,9 @@ Two posts that share enough users also share one who is not among the most activ
 posts meet only through the users who are left once a few of the most active ones are set aside, and
 an account that likes everything brings no posts together. Users are ordered by activity in fine
 steps; counts per step tell how many may be set aside, so no audience is ever sorted or held in one place.
-Common users through whom posts meet are counted there; only those set aside are looked up afterwards.
+Marks of both audiences bound how many users they can share, so most pairs that share too few are dropped
+where they meet. Common users through whom posts meet are counted there; only those set aside are looked up
+afterwards.
 """
 
 from __future__ import annotations
@@ -50,15 +52,23 @@ def _least(rule: AudienceRule, size: Column) -> Column:
     return F.greatest(F.lit(rule.common), F.ceil(size * rule.overlap - 1e-6))
 
 
+def _needed(rule: AudienceRule, size: Column, other: Column) -> Column:
+    """Two posts with audiences of these sizes share at least so many users, less a little against rounding."""
+    return F.greatest(F.lit(rule.common), (size + other) * (rule.overlap / (1 + rule.overlap)) - 1e-6)
+
+
 def _split(ranked: DataFrame, rule: AudienceRule) -> DataFrame:
-    """The steps of every post's audience, each with the ``size`` of the audience, whether its users are
-    ``aside``, and the ``last`` step that is not."""
-    steps = ranked.groupBy("post_id", "step").agg(F.count("*").alias("n"))
+    """Every post that can have a partner: the ``size`` of its audience, the ``last`` step that is not set aside,
+    and its ``marks``: 64 bits, of which every user sets one."""
+    mark = F.expr("shiftleft(1L, cast(pmod(xxhash64(user_id), 64) as int))")
+    steps = ranked.groupBy("post_id", "step").agg(F.count("*").alias("n"), F.bit_or(mark).alias("marks"))
     # A post has at most some 160,000 steps, however many users like it.
     whole = Window.partitionBy("post_id")
-    steps = steps.select("post_id", "step", F.sum("n").over(whole.orderBy(F.desc("step"))).alias("rest"), F.sum("n").over(whole).alias("size"))
-    steps = steps.withColumn("aside", F.col("rest") < _least(rule, F.col("size")))
-    return steps.select("post_id", "step", "size", "aside", F.max(F.when(~F.col("aside"), F.col("step"))).over(whole).alias("last"))
+    steps = steps.select("post_id", "step", "n", F.sum("n").over(whole.orderBy(F.desc("step"))).alias("rest"),
+                         F.sum("n").over(whole).alias("size"), F.bit_or("marks").over(whole).alias("marks"))
+    least = _least(rule, F.col("size"))
+    steps = steps.where((F.col("rest") >= least) & (F.col("rest") - F.col("n") < least))
+    return steps.select("post_id", "size", F.col("step").alias("last"), "marks")
 
 
 def shared_audiences(likes: DataFrame, rule: AudienceRule = AudienceRule()) -> DataFrame:
@@ -67,31 +77,31 @@ def shared_audiences(likes: DataFrame, rule: AudienceRule = AudienceRule()) -> D
     Repeated likes count once; likes without a post or a user are left out.
     """
     ranked = _ranked(likes)
-    users = written(ranked.join(_split(ranked, rule), ["post_id", "step"]).drop("step"), "audiences-split")
-    # Audiences that overlap enough differ in size by 1 / overlap at most, so their classes of size are neighbours.
-    width = -F.log2(F.lit(rule.overlap)) if rule.overlap < 0.5 else F.lit(1.0)
-    meeting = users.where("not aside").withColumn("class", F.floor(F.log2("size") / width).cast("int"))
-    small = meeting.select("user_id", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("class"),
-                           F.col("post_id").alias("small"), F.col("size").alias("small_size"), F.col("last").alias("small_last"))
-    large = meeting.select("user_id", "class", F.col("post_id").alias("large"), F.col("size").alias("large_size"), F.col("last").alias("large_last"))
-    needed = (F.col("small_size") + F.col("large_size")) * (rule.overlap / (1 + rule.overlap)) - 1e-6
-    # Of two posts, one sets aside every common user through whom they do not meet.
-    first = F.col("small_last") <= F.col("large_last")
-    pair = ["small", "large", "small_size", "large_size"]
-    met = (small.join(large, ["user_id", "class"])
-           .where((F.struct("small_size", "small") < F.struct("large_size", "large")) & (F.col("small_size") >= needed))
-           .groupBy(*pair, first.alias("first")).agg(F.count("*").alias("met")))
-    most = F.col("met") + _least(rule, F.when(F.col("first"), F.col("small_size")).otherwise(F.col("large_size"))) - 1
+    # Written first, so that the join can deal the likes of a very popular post to several tasks.
+    posts = written(_split(ranked, rule), "audiences-posts")
+    users = written(ranked.join(posts, "post_id").withColumn("aside", F.col("step") > F.col("last")).drop("step"), "audiences-split")
+    # Both sides of the join are one shuffled table.
+    meeting = users.where("not aside").select("user_id", "post_id", "size", "last", "marks")
+    x, y = meeting.alias("x"), meeting.alias("y")
+    # Of two posts, the one that asks sets aside every common user through whom they do not meet.
+    asks = F.struct("x.last", "x.post_id") < F.struct("y.last", "y.post_id")
+    needed = _needed(rule, F.col("x.size"), F.col("y.size"))
+    # Common users set common marks, and an audience has only so many users who share a mark with another.
+    hidden = F.least(F.col("x.size") - F.bit_count("x.marks"), F.col("y.size") - F.bit_count("y.marks"))
+    most = F.bit_count(F.col("x.marks").bitwiseAND(F.col("y.marks"))) + hidden
+    met = x.join(y, (F.col("x.user_id") == F.col("y.user_id")) & asks & (F.least("x.size", "y.size", most) >= needed))
+    pair = ["asks", "post_id", "asks_size", "size"]
+    met = met.groupBy(F.col("x.post_id").alias("asks"), F.col("y.post_id").alias("post_id"),
+                      F.col("x.size").alias("asks_size"), F.col("y.size").alias("size")).agg(F.count("*").alias("met"))
     # So only the few users that this one sets aside are looked up in the other.
-    met = written(met.where((most >= needed) & (most >= rule.common)), "audiences-met")
-    asked = (met.select(*pair, "met", F.when(F.col("first"), F.col("small")).otherwise(F.col("large")).alias("asks"),
-                     F.when(F.col("first"), F.col("large")).otherwise(F.col("small")).alias("post_id"))
-             .join(users.where("aside").select(F.col("post_id").alias("asks"), "user_id"), "asks"))
+    most = F.col("met") + _least(rule, F.col("asks_size")) - 1
+    met = written(met.where(most >= _needed(rule, F.col("asks_size"), F.col("size"))), "audiences-met")
+    asked = met.join(users.where("aside").select(F.col("post_id").alias("asks"), "user_id"), "asks")
     more = asked.join(ranked.select("post_id", "user_id"), ["post_id", "user_id"]).select(*pair, "met", F.lit(1).alias("more"))
-    either = F.col("small_size") + F.col("large_size")
+    either = F.col("asks_size") + F.col("size")
     sure = met.where(rule.enough(F.col("met"), either - F.col("met"))).select(*pair, "met", F.lit(0).alias("more"))
     common = more.unionByName(sure).groupBy(*pair, "met").agg(F.sum("more").alias("more")).withColumn("common", F.col("met") + F.col("more"))
     either = either - F.col("common")
     return common.where(rule.enough(F.col("common"), either)).select(
-        F.least("small", "large").alias("post_a"), F.greatest("small", "large").alias("post_b"),
+        F.least("asks", "post_id").alias("post_a"), F.greatest("asks", "post_id").alias("post_b"),
         "common", (F.col("common") / either).alias("overlap"))

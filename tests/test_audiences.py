@@ -50,3 +50,23 @@ def test_audiences_are_not_shuffled_for_every_pair(spark):
         pairs, rows = shuffled_rows(spark, lambda: shared_audiences(spark.createDataFrame(likes, LIKES), AudienceRule(0.05, 1)).collect())
     assert len(pairs) == 60 * 59 // 2 and {(r.common, r.overlap) for r in pairs} == {(4, 4 / 76)}
     assert rows < 20 * len(pairs)
+
+
+def test_pairs_that_share_too_few_users_are_not_shuffled(spark):
+    # Ten thousand posts in a square: those of a row share one user, those of a column another, and each has one of its own.
+    likes = [(1, user, 100 * row + column, None) for row in range(100) for column in range(100)
+             for user in (row, 1000 + column, 10_000 + 100 * row + column)]
+    with without_broadcasts(spark):
+        pairs, rows = shuffled_rows(spark, lambda: shared_audiences(spark.createDataFrame(likes, LIKES)).collect())
+    assert not pairs
+    assert rows < 15 * len(likes)
+
+
+@pytest.mark.parametrize("crowd", [70, 300])
+def test_audiences_with_more_users_than_marks(spark, crowd):
+    # Of two posts' users, exactly a fifth like both; a third post falls one user short.
+    half, both = 3 * crowd, range(crowd)
+    likes = [(1, u, 1, None) for u in range(half)] + [(1, u, 2, None) for u in [*both, *range(half, 2 * half)][:half]]
+    likes += [(1, u, 3, None) for u in [*range(crowd - 1), *range(3 * half, 4 * half)][:half]]
+    got = {(r.post_a, r.post_b): (r.common, r.overlap) for r in shared_audiences(spark.createDataFrame(likes, LIKES)).collect()}
+    assert got[1, 2] == (crowd, 0.2) and (1, 3) not in got
