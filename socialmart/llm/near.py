@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialmart.llm.bits import rows_of
@@ -172,8 +172,8 @@ def near_duplicates(documents: DataFrame, rule: NearRule = NearRule()) -> DataFr
     alone = written(signed.where("doc_id = class_id").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits", "bands"), "distinct-sets")
 
     banded = alone.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    banded = written(banded.join(shared, "band"), "bands")
+    # Counted where they meet: most bands are of one document, and to count them apart would shuffle them twice.
+    banded = written(banded.withColumn("size", F.count("*").over(Window.partitionBy("band"))).where("size > 1"), "bands")
     fame = banded.groupBy("id").agg(F.sum("size").alias("fame"))
     pivots = banded.join(fame, "id").groupBy("band").agg(F.max(F.struct("fame", (-F.col("id")).alias("lowest"))).alias("top")).select("band", (-F.col("top.lowest")).alias("pivot"))
     near_pivot = written(banded.join(pivots, "band").select("pivot", "id").distinct(), "pivots")

@@ -106,6 +106,15 @@ def test_near_duplicates_link_as_all_pairs_do(documents, texts, rule):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_bands_of_single_documents_are_shuffled_once(spark):
+    # Made-up texts without a common word: none of their 36 bands is shared.
+    alone = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(8))) for i in range(400)], "doc_id long, text string")
+    with without_broadcasts(spark):
+        found, rows = shuffled_rows(spark, lambda: near.near_duplicates(alone).where("kept").count())
+    assert found == 400
+    assert rows < 2 * 36 * 400
+
+
 def byte_tokenizer(path):
     """A tokenizer file with one merge for each pair in a short list, after the 256 bytes."""
     letters = {b: c for c, b in __import__("socialmart.llm.tokens", fromlist=["x"])._bytes_of_letters().items()}
