@@ -191,7 +191,8 @@ def near_duplicates(documents: DataFrame, rule: NearRule = NearRule()) -> DataFr
     open_ = written(group.alias("x").join(group.alias("y"), apart, "left_semi"), "apart")
     open_ = open_.join(_sets(written(rows_of(texts, "doc_id", open_.select("id")), "apart-texts"), rule), "id")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    linked = apart & (F.col("x.group") < F.col("y.group")) & (100 * common >= rule.percent * (F.col("x.n") + F.col("y.n") - common))
+    # The share of all shingles, written so that the sets of a pair are intersected once.
+    linked = apart & (F.col("x.group") < F.col("y.group")) & ((100 + rule.percent) * common >= rule.percent * (F.col("x.n") + F.col("y.n")))
     more = written(open_.alias("x").join(open_.alias("y"), linked).select(F.col("x.group").alias("a"), F.col("y.group").alias("b")).distinct(), "links-between")
     if not more.isEmpty():
         reached = components(reached.toDF("a", "b").unionByName(more))
